@@ -72,3 +72,31 @@ def namespace_page_counts(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
         F.coalesce("redirects", F.lit(0)).alias("redirects"),
         F.coalesce("articles", F.lit(0)).alias("articles"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for tests.
+SELECT_ARTICLES_SQL = """
+SELECT page_id, title, wikitext AS text
+FROM wiki_pages
+WHERE ns = '0' AND redirect IS NULL AND wikitext IS NOT NULL AND wikitext <> ''
+"""
+
+TITLE_COLLISIONS_SQL = """
+SELECT title, list_sort(array_agg(DISTINCT page_id)) AS page_ids, count(DISTINCT page_id) AS pages
+FROM wiki_pages
+GROUP BY title
+HAVING count(DISTINCT page_id) > 1
+"""
+
+NAMESPACE_PAGE_COUNTS_SQL = """
+WITH c AS (
+  SELECT ns, count(*) AS pages, count(redirect) AS redirects,
+         sum(CASE WHEN ns = '0' AND redirect IS NULL AND wikitext IS NOT NULL AND wikitext <> ''
+                  THEN 1 ELSE 0 END) AS articles
+  FROM wiki_pages GROUP BY ns
+)
+SELECT coalesce(n.ns_key, try_cast(c.ns AS INTEGER)) AS ns_key, n.name,
+       coalesce(c.pages, 0) AS pages, coalesce(c.redirects, 0) AS redirects,
+       CAST(coalesce(c.articles, 0) AS BIGINT) AS articles
+FROM namespaces n FULL OUTER JOIN c ON CAST(n.ns_key AS VARCHAR) = c.ns
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX
-from linkcorpus.operators import cleaning, links, pages as pg, redirects as rd
+from linkcorpus.operators import audit, cleaning, edits, graph, links, sketches
+from linkcorpus.operators import pages as pg
+from linkcorpus.operators import redirects as rd
 from linkcorpus.plans import corpus
 from linkcorpus.sources.tables import read_table
 
@@ -200,3 +202,152 @@ def double_redirects(spark: SparkSession, folder: str) -> DataFrame:
 def broken_redirects(spark: SparkSession, folder: str) -> DataFrame:
     """Redirects pointing at missing titles."""
     return rd.broken_redirects(redirect_table(spark, folder), _wiki(spark, folder), P)
+
+
+# ---------------------------------------------------------------- dump rows and audits
+
+
+def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed pages from the dump's page-element rows; unusable rows left out."""
+    from linkcorpus.sources.dump import parse_pages as parse
+
+    return parse(read_table(spark, folder, "dump_pages"), mode="permissive")
+
+
+def page_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump rows that cannot be parsed into pages."""
+    return audit.page_parse_quarantine(read_table(spark, folder, "dump_pages"))
+
+
+def dump_shard_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump download checked against its shard list."""
+    return audit.dump_shard_audit(read_table(spark, folder, "dump_shards"), read_table(spark, folder, "dump_pages"))
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages added, removed or changed between the dump and the later snapshot."""
+    old = audit.dump_pages_table(read_table(spark, folder, "dump_pages"))
+    return audit.snapshot_diff(old, _wiki(spark, folder))
+
+
+def _raw_and_built(spark: SparkSession, folder: str) -> DataFrame:
+    arts = _raw_articles(spark, folder).withColumn("raw", F.col("text"))
+    return cleaning.annotate(arts, "text", P)
+
+
+def article_text_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and clean length and link counts per article."""
+    return audit.article_text_stats(_raw_and_built(spark, folder), P)
+
+
+def empty_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose text cleans to nothing."""
+    return audit.empty_articles(_raw_and_built(spark, folder))
+
+
+def markup_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles with unclosed templates or embeds."""
+    return audit.markup_anomalies(_raw_articles(spark, folder))
+
+
+def corpus_language_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Interlanguage links dropped from the ends of articles."""
+    return audit.corpus_language_links(_raw_articles(spark, folder))
+
+
+# ---------------------------------------------------------------- link graph
+
+
+def link_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-to-page edges of the resolved links."""
+    return graph.link_graph_edges(_resolved(spark, folder), _wiki(spark, folder), P)
+
+
+def article_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of articles."""
+    return graph.article_pagerank(_raw_articles(spark, folder), link_graph_edges(spark, folder))
+
+
+def link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Weakly connected components of articles."""
+    return graph.link_components(_raw_articles(spark, folder), link_graph_edges(spark, folder))
+
+
+def orphan_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles no other article links to."""
+    return graph.orphan_articles(_raw_articles(spark, folder), link_graph_edges(spark, folder))
+
+
+def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of pages linking to each other."""
+    return graph.reciprocal_links(link_graph_edges(spark, folder))
+
+
+def self_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages linking to themselves."""
+    return graph.self_links(link_graph_edges(spark, folder))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct resolved targets."""
+    return sketches.approx_distinct_targets(_resolved(spark, folder), P)
+
+
+def approx_heavy_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets taking a large share of all mentions."""
+    return sketches.approx_heavy_targets(_resolved(spark, folder))
+
+
+def article_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of clean length and links per article."""
+    return sketches.article_length_quantiles(build_articles(spark, folder))
+
+
+def sample_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of articles."""
+    return sketches.sample_articles(build_articles(spark, folder), 0.01, 42)
+
+
+# ---------------------------------------------------------------- edit log
+
+
+def _edits(spark: SparkSession, folder: str) -> DataFrame:
+    return edits.edit_dedup(read_table(spark, folder, "page_edits"))
+
+
+def edit_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The edit log with repeated deliveries removed."""
+    return _edits(spark, folder)
+
+
+def latest_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table after applying the edit log."""
+    return edits.latest_page_state(_wiki(spark, folder), _edits(spark, folder))
+
+
+def title_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Title validity intervals per page."""
+    return edits.title_versions(_wiki(spark, folder), _edits(spark, folder))
+
+
+def late_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Events logged more than an hour late."""
+    return edits.late_edits(_edits(spark, folder))
+
+
+def most_edited_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most revised pages."""
+    return edits.most_edited_pages(_edits(spark, folder), 20)
+
+
+def revision_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions whose parent is not the previous revision."""
+    return edits.revision_chain_breaks(_wiki(spark, folder), _edits(spark, folder))
+
+
+def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved corpus of the pages as they are after the edit log."""
+    return corpus.page_table_to_corpus(latest_page_state(spark, folder), P)
