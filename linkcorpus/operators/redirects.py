@@ -36,11 +36,11 @@ def redirect_closure(redirects: DataFrame) -> DataFrame:
         F.col("__s").isNull().alias("done"),
     )
     state = _checkpointed(state)
-    rounds = 0
-    while True:
-        pending = state.where(~F.col("done")).count()
-        if pending == 0 or (1 << rounds) > pending:
-            break
+    # Stop when a round finishes no chain: a chain that is still open then can
+    # never finish (after round r every node within 2^r hops of a chain end is
+    # finished, so an open finite chain always finishes one more node per round).
+    pending = state.where(~F.col("done")).count()
+    while pending > 0:
         nxt = state.select(
             F.col("source").alias("__s"), F.col("cur").alias("__cur"), F.col("hops").alias("__h"), F.col("done").alias("__d")
         )
@@ -48,7 +48,10 @@ def redirect_closure(redirects: DataFrame) -> DataFrame:
             "source", F.col("__cur").alias("cur"), (F.col("hops") + F.col("__h")).alias("hops"), F.col("__d").alias("done")
         )
         state = _checkpointed(state.where(F.col("done")).unionByName(open_rows))
-        rounds += 1
+        still = state.where(~F.col("done")).count()
+        if still == pending:
+            break
+        pending = still
     return state.select(
         "source",
         F.when(F.col("done"), F.col("cur")).alias("final_target"),
