@@ -34,3 +34,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the checkpoint folder for one run's staged data."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread rows over all cores before CPU-heavy per-row work when the input has fewer partitions.
+
+    Meant for a DataFrame read straight from files, whose partition count is
+    known from the file splits without running anything. A large input already
+    has many more partitions than cores and is returned unchanged; a small one
+    (a single Parquet split, say) is dealt round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

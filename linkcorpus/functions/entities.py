@@ -29,28 +29,25 @@ def _code_point_char(n: Column) -> Column:
 
 def _decode_piece(p: Column, keep: tuple[int, ...]) -> Column:
     """Decode the reference at the start of ``p`` (text after an ``&``), re-adding the ``&`` otherwise."""
-    hex_digits = F.regexp_extract(p, r"^#x(?:0[xX])?([0-9a-fA-F]+);", 1)
-    dec_digits = F.regexp_extract(p, r"^#([0-9]+);", 1)
-    name = F.regexp_extract(p, r"^([A-Za-z0-9_]+);", 1)
-
-    def numeric(digits: Column, base: int, max_len: int) -> Column:
-        trimmed = F.regexp_replace(digits, "^0+(?=.)", "")
-        value = F.conv(trimmed, base, 10).cast("int")
-        ok = (F.length(trimmed) <= max_len) & (value <= 0x10FFFF) & ~value.between(0xD800, 0xDFFF)
-        if keep:
-            ok = ok & ~value.isin(*keep)
-        return F.when(ok, value)
-
-    hex_value = numeric(hex_digits, 16, 6)
-    dec_value = numeric(dec_digits, 10, 7)
-    tail = F.substring(p, F.instr(p, ";") + 1, 1 << 30)
-    named = F.try_element_at(_entity_map(), name)
-    return (
-        F.when((hex_digits != "") & hex_value.isNotNull(), F.concat(_code_point_char(hex_value), tail))
-        .when((dec_digits != "") & dec_value.isNotNull(), F.concat(_code_point_char(dec_value), tail))
-        .when((name != "") & named.isNotNull(), F.concat(named, tail))
-        .otherwise(F.concat(F.lit("&"), p))
+    ref = F.regexp_extract(p, r"^(#x(?:0[xX])?[0-9a-fA-F]+|#[0-9]+|[A-Za-z0-9_]+);", 1)
+    tail = F.substring(p, F.length(ref) + 2, 1 << 30)
+    is_hex = F.startswith(ref, F.lit("#x"))
+    digits = F.when(is_hex, F.regexp_replace(F.substring(ref, 3, 1 << 30), "^0[xX]", "")).otherwise(
+        F.substring(ref, 2, 1 << 30)
+    )
+    trimmed = F.regexp_replace(digits, "^0+(?=.)", "")
+    value = F.when(is_hex, F.conv(trimmed, 16, 10)).otherwise(trimmed).try_cast("int")
+    fits = F.length(trimmed) <= F.when(is_hex, F.lit(6)).otherwise(F.lit(7))
+    ok = fits & (value <= 0x10FFFF) & ~value.between(0xD800, 0xDFFF)
+    if keep:
+        ok = ok & ~value.isin(*keep)
+    named = F.try_element_at(_entity_map(), ref)
+    decoded = (
+        F.when(ref == "", F.lit(None))
+        .when(F.startswith(ref, F.lit("#")), F.when(ok, _code_point_char(value)))
+        .otherwise(named)
     )
+    return F.when(decoded.isNotNull(), F.concat(decoded, tail)).otherwise(F.concat(F.lit("&"), p))
 
 
 def decode_entities_col(col: Column, keep: tuple[int, ...] = ()) -> Column:

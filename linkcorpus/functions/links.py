@@ -30,53 +30,66 @@ def _normalise_marks(col: Column) -> Column:
     return F.regexp_replace(col, r"[\x{01}-\x{03}]", "")
 
 
-def _split_marked(col: Column) -> tuple[Column, Column]:
-    """Split normalised text into the text before the first link and (target, anchor, tail) pieces."""
-    parts = F.split(col, "\x04", -1)
-    head = F.get(parts, 0)
-    pieces = F.transform(
-        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
-        lambda p: F.struct(
-            F.substring_index(p, "\x05", 1).alias("target"),
-            F.substring_index(F.substring_index(p, "\x06", 1), "\x05", -1).alias("anchor"),
-            F.substring_index(p, "\x06", -1).alias("tail"),
-        ),
-    )
-    return head, pieces
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (which may use it many times)."""
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
+
+
+def prefix_sums(lengths: Column, max_doublings: int = 24) -> Column:
+    """Inclusive running sums of an int array in O(n log n) element steps.
+
+    Each round adds the element ``d`` places back (d = 1, 2, 4, ...); rounds with
+    ``d`` at or beyond the array size are skipped, so short arrays cost a few
+    passes. Arrays up to 2^max_doublings elements are summed exactly.
+    """
+
+    def add_back(d: int):
+        def step(a: Column) -> Column:
+            shifted = F.transform(a, lambda v, i: v + F.when(i >= d, F.get(a, i - d)).otherwise(F.lit(0)))
+            return F.when(F.size(a) > d, shifted).otherwise(a)
 
+        return step
 
-def spans_from_pieces(head: Column, pieces: Column, target_fn) -> Column:
-    """Build ``struct(text, links)`` from the head text and (target, anchor, tail) pieces."""
-    init = F.struct(
-        F.length(head).alias("pos"),
-        F.array().cast(LINK_TYPE).alias("links"),
+    x = lengths
+    for k in range(max_doublings):
+        x = let(x, add_back(1 << k))
+    return x
+
+
+def annotate_normalised(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column:
+    """``struct(text, links)`` from text whose links are ``\\x04 T \\x05 A \\x06``.
+
+    Text and targets come from compiled regular expressions; the offsets are
+    running sums over the lengths of the pieces between marks.
+    """
+    targets = F.regexp_extract_all(col, F.lit(r"\x{04}([^\x{05}]*)\x{05}"), F.lit(1))
+    text = F.regexp_replace(col, r"\x{04}[^\x{05}]*\x{05}|\x{06}", "")
+    # pieces alternate: text before the first link, its anchor, the gap, the next anchor, ...
+    lengths = F.transform(
+        F.split(F.regexp_replace(col, r"\x{04}[^\x{05}]*\x{05}", "\x04"), r"[\x{04}\x{06}]", -1), lambda s: F.length(s)
     )
-    acc = F.aggregate(
-        pieces,
-        init,
-        lambda a, p: F.struct(
-            (a["pos"] + F.length(p["anchor"]) + F.length(p["tail"])).alias("pos"),
-            F.concat(
-                a["links"],
-                F.array(
-                    F.struct(
-                        target_fn(p["target"]).alias("target"),
-                        a["pos"].alias("start"),
-                        (a["pos"] + F.length(p["anchor"])).alias("stop"),
-                    )
-                ),
-            ).alias("links"),
+    links = let(
+        prefix_sums(lengths),
+        lambda ends: F.transform(
+            targets,
+            lambda t, i: F.struct(
+                canonical_target(t, link_prefix).alias("target"),
+                F.get(ends, i * 2).alias("start"),
+                F.get(ends, i * 2 + 1).alias("stop"),
+            ),
         ),
     )
-    text = F.concat(head, F.array_join(F.transform(pieces, lambda p: F.concat(p["anchor"], p["tail"])), ""))
-    return F.struct(text.alias("text"), acc["links"].alias("links"))
+    return F.struct(text.alias("text"), links.cast(LINK_TYPE).alias("links"))
+
+
+def normalise_marks(col: Column) -> Column:
+    """Marked text to the ``\\x04 T \\x05 A \\x06`` form (see ``_normalise_marks``)."""
+    return _normalise_marks(col)
 
 
 def annotate_marked(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column:
     """Replace marked links by their anchors and return ``struct(text, links)``."""
-    normalised = _normalise_marks(col)
-    head, pieces = _split_marked(normalised)
-    return spans_from_pieces(head, pieces, lambda t: canonical_target(t, link_prefix))
+    return annotate_normalised(_normalise_marks(col), link_prefix)
 
 
 def annotate_html(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column:
@@ -87,5 +100,4 @@ def annotate_html(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column
     """
     clean = F.regexp_replace(col, r"[\x{04}-\x{06}]", "")
     marked = F.regexp_replace(clean, r"(?d)<a href=\"(.+?)\">(.+?)</a>", "\x04$1\x05$2\x06")
-    head, pieces = _split_marked(marked)
-    return spans_from_pieces(head, pieces, lambda t: canonical_target(t, link_prefix))
+    return annotate_normalised(marked, link_prefix)

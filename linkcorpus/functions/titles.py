@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX
 
-# Unicode white space as the cleaner's trim understands it: Java's White_Space
-# property plus the ASCII information separators and the Mongolian vowel separator.
-WS_CLASS = r"\s\x{1C}-\x{1F}\x{180E}"
+# Unicode white space as the cleaner's trim understands it: ASCII controls
+# tab to carriage return and the information separators, space, next line,
+# no-break space, ogham space, Mongolian vowel separator, the en quad to hair
+# space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u180e"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column) -> Column:
-    """Trim Unicode white space at both ends (only runs starting at a boundary are tried)."""
-    return F.regexp_replace(col, rf"(?U)^[{WS_CLASS}]++|(?<![{WS_CLASS}])[{WS_CLASS}]++\z", "")
+    """Trim Unicode white space at both ends."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def upper_first_if_lower(col: Column) -> Column:
@@ -27,8 +34,7 @@ def upper_first_if_lower(col: Column) -> Column:
 
 def canonical_title(col: Column) -> Column:
     """Title rule: spaces to _, outer _ trimmed, outer white space trimmed, first letter upper-cased."""
-    s = F.translate(col, " ", "_")
-    s = F.regexp_replace(s, r"^_+|_+$", "")
+    s = F.btrim(F.translate(col, " ", "_"), F.lit("_"))
     s = strip_ws(s)
     return upper_first_if_lower(s)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX
+from linkcorpus.config import DEFAULT_LINK_PREFIX, spread
 from linkcorpus.operators import audit, cleaning, edits, graph, links, sketches
 from linkcorpus.operators import pages as pg
 from linkcorpus.operators import redirects as rd
@@ -24,8 +24,13 @@ def _wiki(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "wiki_pages")
 
 
+def _wiki_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The page snapshot for text cleaning, spread over all cores when its files give fewer splits."""
+    return spread(_wiki(spark, folder))
+
+
 def _raw_articles(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.select_articles(_wiki(spark, folder))
+    return pg.select_articles(_wiki_text(spark, folder))
 
 
 # ---------------------------------------------------------------- page table
@@ -109,7 +114,7 @@ def annotate_html_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated articles with unresolved, canonical targets."""
-    return corpus.build_articles(_wiki(spark, folder), P)
+    return corpus.build_articles(_wiki_text(spark, folder), P)
 
 
 def to_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +128,7 @@ def link_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, folder: str, anchors: bool = False) -> DataFrame:
-    wiki = _wiki(spark, folder)
+    wiki = _wiki_text(spark, folder)
     mentions = links.link_mentions(corpus.build_articles(wiki, P), anchors=anchors)
     return links.resolve_redirects(mentions, pg.redirect_table(wiki, P))
 
@@ -140,17 +145,17 @@ def collect_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_links_keep_unlinked(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved corpus keeping articles without links."""
-    return corpus.page_table_to_corpus(_wiki(spark, folder), P, keep_unlinked=True)
+    return corpus.page_table_to_corpus(_wiki_text(spark, folder), P, keep_unlinked=True)
 
 
 def page_table_to_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The redirect-resolved corpus of the page snapshot."""
-    return corpus.page_table_to_corpus(_wiki(spark, folder), P)
+    return corpus.page_table_to_corpus(_wiki_text(spark, folder), P)
 
 
 def multi_hop_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with targets followed to their final destination."""
-    return corpus.multi_hop_corpus(_wiki(spark, folder), P)
+    return corpus.multi_hop_corpus(_wiki_text(spark, folder), P)
 
 
 # ---------------------------------------------------------------- link statistics

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcorpus.config import spread
+
 PAGE_SCHEMA = (
     "title string, ns string, id string, redirect struct<_title:string>, "
     "revision array<struct<text:string>>, _corrupt_record string"
@@ -131,7 +133,7 @@ def read_pages(
     With a ``quarantine_path``, unusable elements are written there as Parquet
     (``shard, offset, reason``) before the pages are returned.
     """
-    parsed = parse_elements(scan_dump(spark, path, name_glob))
+    parsed = parse_elements(spread(scan_dump(spark, path, name_glob)))
     if quarantine_path:
         quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
     if mode.lower() == FAILFAST:

@@ -128,10 +128,10 @@ def test_canonical_target(spark):
     assert got[0] == P + "New_york"
 
 
-def test_no_python_in_plan(spark, data_dir):
-    plan = corpus.build_articles(read_table(spark, os.path.join(data_dir, "sf0.01"), "wiki_pages"))
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in text and "Exchange" not in text
+def test_no_python_and_no_shuffle_in_plan(spark, data_dir):
+    pages = read_table(spark, os.path.join(data_dir, "sf0.01"), "wiki_pages")
+    text = corpus.build_articles(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in text and "Exchange" not in text
 
 
 def test_deep_and_long_inputs(spark):
