@@ -356,3 +356,20 @@ def revision_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The resolved corpus of the pages as they are after the edit log."""
     return corpus.page_table_to_corpus(latest_page_state(spark, folder), P)
+
+
+# ---------------------------------------------------------------- models on the corpus
+
+
+def article_topic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic mixture per article from an LDA model fitted on the cleaned texts."""
+    from linkcorpus.operators import models
+
+    return models.article_topic_model(build_articles(spark, folder))
+
+
+def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Word embeddings trained on the cleaned corpus text."""
+    from linkcorpus.operators import models
+
+    return models.word_vectors(build_articles(spark, folder))
