@@ -2,10 +2,11 @@
 
 ``build_articles`` is a narrow plan (no shuffle). Resolving redirects adds the
 three shuffles the job inherently needs: mentions to redirect sources, mentions
-back to their article, and one shuffle of the articles by page id. The articles
-are hash-partitioned by page id once; the mention branch and the join back both
-read that one exchange, so the cleaning runs once and the final join needs no
-further shuffle of the text.
+back to their article, and one shuffle of the articles by page id. The cleaned
+articles are hash-partitioned by page id and materialised once (checkpointed to
+the shared checkpoint folder, or persisted when the caller manages the
+lifetime); the mention branch and the join back both read that copy, so each
+article is cleaned once and the final join needs no further shuffle of the text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX, DEFAULT_TEMPLATE_DEPTH
+from linkcorpus.config import DEFAULT_LINK_PREFIX, DEFAULT_TEMPLATE_DEPTH, checkpoint_dir
 from linkcorpus.operators.cleaning import annotate
 from linkcorpus.operators.links import attach_links, collect_links, link_mentions, resolve_redirects
 from linkcorpus.operators.pages import redirect_table, select_articles
@@ -28,13 +29,31 @@ def build_articles(
     )
 
 
-def resolve_articles(articles: DataFrame, redirects: DataFrame, keep_unlinked: bool = False) -> DataFrame:
+def page_partitioned(articles: DataFrame) -> DataFrame:
+    """Hash-partition articles by page id into the session's shuffle partition count.
+
+    The count is given explicitly so that adaptive execution keeps it, and the
+    later aggregation and join by page id line up with it without a shuffle.
+    """
+    n = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return articles.repartition(n, "page_id")
+
+
+def resolve_articles(
+    articles: DataFrame, redirects: DataFrame, keep_unlinked: bool = False, reuse: str = "checkpoint"
+) -> DataFrame:
     """Rewrite every article's link targets one hop through ``redirects``.
 
     Text and offsets are unchanged. Articles without links are dropped unless
-    ``keep_unlinked``.
+    ``keep_unlinked``. ``reuse`` says how the articles are kept for their two
+    readers: ``"checkpoint"`` hash-partitions them by page id and checkpoints
+    them eagerly (reliable, lineage cut); ``"none"`` reads ``articles`` as given,
+    for a caller that has already persisted or checkpointed them.
     """
-    by_page = articles.repartition("page_id")
+    by_page = articles
+    if reuse == "checkpoint":
+        checkpoint_dir(articles.sparkSession)
+        by_page = page_partitioned(articles).checkpoint(eager=True)
     resolved = resolve_redirects(link_mentions(by_page), redirects)
     return attach_links(by_page, collect_links(resolved), keep_unlinked)
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX
 from linkcorpus.operators.pages import redirect_table
-from linkcorpus.plans.corpus import build_articles, resolve_articles
+from linkcorpus.plans.corpus import build_articles, page_partitioned, resolve_articles
 from linkcorpus.sources.corpus import write_corpus
 from linkcorpus.sources.dump import FAILFAST, drop_repeats, read_pages
 
@@ -40,13 +39,23 @@ def process_dump(
     """Convert the dump shards under ``src`` into the gzipped JSON-lines corpus at ``dst``.
 
     The parsed pages are persisted because the articles and the redirect table
-    both read them; each shard is therefore decompressed and parsed once.
+    both read them, so each shard is decompressed and parsed once; when
+    resolving, the cleaned articles are persisted hash-partitioned by page id
+    because the link resolution and the join back both read them, so each
+    article is cleaned once. Both are released after the write.
     """
     pages = read_pages(spark, src, mode, name_glob, quarantine_path).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [pages]
     try:
-        write_corpus(dump_articles(pages, resolve, link_prefix), dst, overwrite)
+        articles = build_articles(pages, link_prefix)
+        if resolve:
+            by_page = page_partitioned(articles).persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(by_page)
+            articles = resolve_articles(by_page, redirect_table(pages, link_prefix), reuse="none")
+        write_corpus(articles, dst, overwrite)
     finally:
-        pages.unpersist()
+        for df in kept:
+            df.unpersist()
 
 
 def dump_to_page_table(
