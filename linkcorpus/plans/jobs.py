@@ -354,8 +354,14 @@ def revision_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The resolved corpus of the pages as they are after the edit log."""
-    return corpus.page_table_to_corpus(latest_page_state(spark, folder), P)
+    """The resolved corpus after the edit log, refreshed incrementally from the snapshot's corpus."""
+    from linkcorpus.plans.refresh import refresh_corpus
+
+    wiki = _wiki_text(spark, folder)
+    articles = corpus.build_articles(wiki, P)
+    base = corpus.page_table_to_corpus(wiki, P)
+    _, _, refreshed = refresh_corpus(wiki, _edits(spark, folder), articles, base, P)
+    return refreshed
 
 
 # ---------------------------------------------------------------- models on the corpus

@@ -120,3 +120,15 @@ def test_edit_jobs_match_sql(tables, sql, job):
         tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in job(pages, events).collect()
     )
     assert got == want
+
+
+def test_incremental_refresh_equals_full_rebuild(tables):
+    from linkcorpus.plans import corpus
+    from linkcorpus.plans.refresh import refresh_corpus
+
+    _, pages, events = tables
+    articles = corpus.build_articles(pages)
+    base = corpus.page_table_to_corpus(pages)
+    current, _, refreshed = refresh_corpus(pages, events, articles, base)
+    full = corpus.page_table_to_corpus(current)
+    assert sorted(refreshed.collect()) == sorted(full.collect())
