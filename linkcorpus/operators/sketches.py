@@ -23,16 +23,12 @@ def approx_heavy_targets(resolved: DataFrame, share: float = 0.005) -> DataFrame
 
     Counts are partially aggregated in every task (bounded memory per task,
     spilling if needed) and only targets above the report threshold
-    (three quarters of ``share``) leave the aggregation; the threshold is a
-    fraction of the total taken from the same aggregation's input.
+    (three quarters of ``share`` of all mentions) are returned. The total is
+    one number read on the driver before the counting job.
     """
-    total = resolved.agg(F.count(F.lit(1)).alias("m"))
+    total = resolved.count()
     counts = resolved.groupBy("target").agg(F.count(F.lit(1)).alias("est_mentions"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_mentions") >= F.col("m") * (share * 0.75))
-        .select("target", "est_mentions")
-    )
+    return counts.where(F.col("est_mentions") >= F.lit(total * share * 0.75)).select("target", "est_mentions")
 
 
 def article_length_quantiles(

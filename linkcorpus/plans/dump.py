@@ -9,7 +9,7 @@ from linkcorpus.config import DEFAULT_LINK_PREFIX
 from linkcorpus.operators.pages import redirect_table
 from linkcorpus.plans.corpus import build_articles, page_partitioned, resolve_articles
 from linkcorpus.sources.corpus import write_corpus
-from linkcorpus.sources.dump import FAILFAST, drop_repeats, read_pages
+from linkcorpus.sources.dump import FAILFAST, drop_repeats, parse_dump, quarantine, usable_pages
 
 
 def dump_articles(pages: DataFrame, resolve: bool = True, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
@@ -38,15 +38,19 @@ def process_dump(
 ) -> None:
     """Convert the dump shards under ``src`` into the gzipped JSON-lines corpus at ``dst``.
 
-    The parsed pages are persisted because the articles and the redirect table
-    both read them, so each shard is decompressed and parsed once; when
-    resolving, the cleaned articles are persisted hash-partitioned by page id
-    because the link resolution and the join back both read them, so each
-    article is cleaned once. Both are released after the write.
+    The parsed elements are persisted because the quarantine, the
+    de-duplication, the articles and the redirect table all read them, so each
+    shard is decompressed and parsed once; when resolving, the cleaned articles
+    are persisted hash-partitioned by page id because the link resolution and
+    the join back both read them, so each article is cleaned once. Both are
+    released after the write.
     """
-    pages = read_pages(spark, src, mode, name_glob, quarantine_path).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = [pages]
+    parsed = parse_dump(spark, src, name_glob).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [parsed]
     try:
+        if quarantine_path:
+            quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
+        pages = usable_pages(parsed, mode)
         articles = build_articles(pages, link_prefix)
         if resolve:
             by_page = page_partitioned(articles).persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,10 +76,15 @@ def dump_to_page_table(
     Identical elements count once; when different elements share a page id the
     later one in (shard, offset) order is kept.
     """
-    pages = read_pages(spark, src, mode, name_glob, quarantine_path)
-    pages = drop_repeats(pages, ["page_id"], ["shard", "offset"], keep="last")
-    (
-        pages.select("page_id", "title", "ns", "redirect", "wikitext")
-        .write.mode("overwrite" if overwrite else "errorifexists")
-        .parquet(dst)
-    )
+    parsed = parse_dump(spark, src, name_glob).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
+        pages = drop_repeats(usable_pages(parsed, mode), ["page_id"], ["shard", "offset"], keep="last")
+        (
+            pages.select("page_id", "title", "ns", "redirect", "wikitext")
+            .write.mode("overwrite" if overwrite else "errorifexists")
+            .parquet(dst)
+        )
+    finally:
+        parsed.unpersist()

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX
+from linkcorpus.config import DEFAULT_LINK_PREFIX, spread
 from linkcorpus.plans.corpus import build_articles
 from linkcorpus.sources.corpus import RECORD_SCHEMA
-from linkcorpus.sources.dump import FAILFAST, drop_repeats, parse_elements, scan_dump
+from linkcorpus.sources.dump import FAILFAST, parse_elements, scan_dump, usable_pages
 from linkcorpus.streaming.versions import list_children, path_exists, touch
 
 
@@ -67,15 +68,14 @@ def process_dump_resumable(
             break
         batch = pending[i : i + batch_size]
         for shard in batch:
-            parsed = parse_elements(scan_dump(spark, files[shard]).withColumn("shard", F.lit(shard)))
-            if mode.lower() == FAILFAST:
-                parsed = parsed.withColumn(
-                    "reason",
-                    F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparsable page: "), F.col("reason")))),
-                )
-            pages = drop_repeats(parsed.where(F.col("reason").isNull()), ["xml_hash"], ["shard", "offset"])
-            records = build_articles(pages, link_prefix).select("title", "text", "links")
-            records.write.mode("overwrite").option("compression", "gzip").json(_shard_dir(dst, shard))
+            # Persisted so the shard is decompressed and parsed once for its two readers.
+            parsed = parse_elements(spread(scan_dump(spark, files[shard])).withColumn("shard", F.lit(shard)))
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                records = build_articles(usable_pages(parsed, mode), link_prefix).select("title", "text", "links")
+                records.write.mode("overwrite").option("compression", "gzip").json(_shard_dir(dst, shard))
+            finally:
+                parsed.unpersist()
         for shard in batch:
             touch(spark, _done_marker(dst, shard))
         processed += batch

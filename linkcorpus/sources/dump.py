@@ -121,6 +121,25 @@ def drop_repeats(df: DataFrame, key: list[str], order: list[str], keep: str = "f
     return df.join(losers, order, "left_anti")
 
 
+def usable_pages(parsed: DataFrame, mode: str = FAILFAST) -> DataFrame:
+    """Parsed elements to pages: unusable ones fail the job (``failfast``) or are left out; identical ones once.
+
+    ``parsed`` is read twice (the small winner computation and the rows), so
+    callers persist it when it comes from an expensive scan.
+    """
+    if mode.lower() == FAILFAST:
+        parsed = parsed.withColumn(
+            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparsable page: "), F.col("reason"))))
+        )
+    pages = drop_repeats(parsed.where(F.col("reason").isNull()), ["xml_hash"], ["shard", "offset"])
+    return pages.select("page_id", "title", "ns", "redirect", "wikitext", "shard", "offset")
+
+
+def parse_dump(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
+    """Scan and parse the dump files under ``path`` (spread over all cores when the files are few)."""
+    return parse_elements(spread(scan_dump(spark, path, name_glob)))
+
+
 def read_pages(
     spark: SparkSession,
     path: str,
@@ -131,15 +150,11 @@ def read_pages(
     """Scan and parse dump files into pages, identical repeated elements once.
 
     With a ``quarantine_path``, unusable elements are written there as Parquet
-    (``shard, offset, reason``) before the pages are returned.
+    (``shard, offset, reason``) before the pages are returned. The result reads
+    the files more than once; the dump jobs use ``parse_dump`` with a persisted
+    parse instead.
     """
-    parsed = parse_elements(spread(scan_dump(spark, path, name_glob)))
+    parsed = parse_dump(spark, path, name_glob)
     if quarantine_path:
         quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
-    if mode.lower() == FAILFAST:
-        parsed = parsed.withColumn(
-            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparsable page: "), F.col("reason"))))
-        )
-    pages = parsed.where(F.col("reason").isNull())
-    pages = drop_repeats(pages, ["xml_hash"], ["shard", "offset"])
-    return pages.select("page_id", "title", "ns", "redirect", "wikitext", "shard", "offset")
+    return usable_pages(parsed, mode)
