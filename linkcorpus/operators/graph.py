@@ -56,7 +56,7 @@ def article_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    e = article_edges(edges, articles)
+    e = _checkpointed(article_edges(edges, articles))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _checkpointed(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     has_out = outdeg.select(F.col("src").alias("page_id"), F.lit(True).alias("has_out"))

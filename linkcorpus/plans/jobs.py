@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX, spread
+from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir, spread
 from linkcorpus.operators import audit, cleaning, edits, graph, links, sketches
 from linkcorpus.operators import pages as pg
 from linkcorpus.operators import redirects as rd
@@ -358,8 +358,9 @@ def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
     from linkcorpus.plans.refresh import refresh_corpus
 
     wiki = _wiki_text(spark, folder)
-    articles = corpus.build_articles(wiki, P)
-    base = corpus.page_table_to_corpus(wiki, P)
+    checkpoint_dir(spark)
+    articles = corpus.page_partitioned(corpus.build_articles(wiki, P)).checkpoint(eager=True)
+    base = corpus.resolve_articles(articles, pg.redirect_table(wiki, P), reuse="none")
     _, _, refreshed = refresh_corpus(wiki, _edits(spark, folder), articles, base, P)
     return refreshed
 

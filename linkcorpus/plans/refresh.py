@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX
+from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir
 from linkcorpus.operators.edits import latest_page_state
 from linkcorpus.operators.links import link_mentions
 from linkcorpus.operators.pages import redirect_table
@@ -47,7 +47,9 @@ def refresh_corpus(
     current = latest_page_state(snapshot, events)
     touched = events.select("page_id").distinct()
     fresh = build_articles(current.join(touched, "page_id", "left_semi"), link_prefix)
-    new_articles = articles.join(touched, "page_id", "left_anti").unionByName(fresh)
+    # Read twice below (affected pages and their resolution): checkpoint so touched pages are cleaned once.
+    checkpoint_dir(snapshot.sparkSession)
+    new_articles = articles.join(touched, "page_id", "left_anti").unionByName(fresh).checkpoint(eager=True)
 
     new_redirects = redirect_table(current, link_prefix)
     changed = changed_redirect_sources(redirect_table(snapshot, link_prefix), new_redirects)
