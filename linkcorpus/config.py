@@ -42,9 +42,10 @@ def spread(df):
     Meant for a DataFrame read straight from files, whose partition count is
     known from the file splits without running anything. A large input already
     has many more partitions than cores and is returned unchanged; a small one
-    (a single Parquet split, say) is dealt round-robin.
+    (a single Parquet split, say) is dealt round-robin into four partitions per
+    core, so a few very long pages do not leave most cores idle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(4 * cores)
     return df

@@ -92,12 +92,15 @@ def annotate_marked(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Colu
     return annotate_normalised(_normalise_marks(col), link_prefix)
 
 
-def annotate_html(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column:
-    """Read one-line ``<a href="T">A</a>`` elements (T and A non-empty, shortest match) as links.
+def mark_html_anchors(col: Column) -> Column:
+    """Mark one-line ``<a href="T">A</a>`` elements (T and A non-empty, shortest match) as links.
 
-    Each element is replaced by its anchor; everything else is left as it is.
     Existing control characters in the input are reserved marks and are removed first.
     """
     clean = F.regexp_replace(col, r"[\x{04}-\x{06}]", "")
-    marked = F.regexp_replace(clean, r"(?d)<a href=\"(.+?)\">(.+?)</a>", "\x04$1\x05$2\x06")
-    return annotate_normalised(marked, link_prefix)
+    return F.regexp_replace(clean, r"(?d)<a href=\"(.+?)\">(.+?)</a>", "\x04$1\x05$2\x06")
+
+
+def annotate_html(col: Column, link_prefix: str = DEFAULT_LINK_PREFIX) -> Column:
+    """Replace one-line HTML anchors by their anchor text and return ``struct(text, links)``."""
+    return annotate_normalised(mark_html_anchors(col), link_prefix)

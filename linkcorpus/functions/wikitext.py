@@ -46,7 +46,7 @@ def remove_marks(col: Column) -> Column:
 
 
 def language_links(col: Column) -> Column:
-    """R1: drop the run of ``[[xx:Title]]`` lines that ends the page."""
+    """Drop the run of ``[[xx:Title]]`` lines that ends the page."""
     return F.regexp_replace(col, r"(?U)(?d)(?:\n\[\[[a-z][a-z][\w-]*+:[^:\]]++\]\])+$", "")
 
 
@@ -64,12 +64,12 @@ def template_pattern(max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> str:
 
 
 def templates(col: Column, max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:
-    """R2: remove templates at any nesting depth up to ``max_depth``; an unclosed one drops the rest."""
+    """Remove templates at any nesting depth up to ``max_depth``; an unclosed one drops the rest."""
     return F.regexp_replace(col, template_pattern(max_depth), "")
 
 
 def box_bar(col: Column) -> Column:
-    """R3: the box-drawing bar U+2502 becomes an ASCII pipe."""
+    """The box-drawing bar U+2502 becomes an ASCII pipe."""
     return F.translate(col, "│", "|")
 
 
@@ -89,7 +89,7 @@ def _embeds(col: Column, word: str) -> Column:
 
 
 def captions(col: Column) -> Column:
-    """R4: replace File: then Image: embeds by their caption as a sentence.
+    """Replace File: then Image: embeds by their caption as a sentence.
 
     The caption follows the last pipe before any inner bracket and runs to the
     closing ``]]``; inner links stay. Embeds without a pipe or without a closing
@@ -102,7 +102,7 @@ def captions(col: Column) -> Column:
 
 
 def comments(col: Column) -> Column:
-    """R5: drop ``<!-- ... -->``, shortest match, across lines."""
+    """Drop ``<!-- ... -->``, shortest match, across lines."""
     return F.regexp_replace(col, r"(?s)<!--.*?-->", "")
 
 
@@ -114,73 +114,73 @@ def _block(tag: str) -> Callable[[Column], Column]:
 
 
 footnotes = _block("ref")
-footnotes.__doc__ = "R6: drop ``<ref ...>`` to the first ``</ref>`` or ``/>``."
+footnotes.__doc__ = "Drop ``<ref ...>`` to the first ``</ref>`` or ``/>``."
 nowiki = _block("nowiki")
-nowiki.__doc__ = "R7: drop nowiki blocks with their content."
+nowiki.__doc__ = "Drop nowiki blocks with their content."
 math = _block("math")
-math.__doc__ = "R8: drop math blocks with their content."
+math.__doc__ = "Drop math blocks with their content."
 
 
 def other_tags(col: Column) -> Column:
-    """R9: drop each ``<`` through the next ``>``, keeping text between tags."""
+    """Drop each ``<`` through the next ``>``, keeping text between tags."""
     return F.regexp_replace(col, r"<[^>]*+>", "")
 
 
 def headings(col: Column) -> Column:
-    """R10: keep the trimmed text between equal runs of two or more ``=``."""
+    """Keep the trimmed text between equal runs of two or more ``=``."""
     return F.regexp_replace(col, r"(?U)(?d)(==+)\s*(.*?)\s*\1", "$2")
 
 
 def categories(col: Column) -> Column:
-    """R11: drop ``[[Category:...]]`` (capital C)."""
+    """Drop ``[[Category:...]]`` (capital C)."""
     return F.regexp_replace(col, r"\[\[Category:[^\[\]]*+\]\]", "")
 
 
 def external_links(col: Column) -> Column:
-    """R12: ``[scheme://rest label]`` becomes a link to ``rest`` whose anchor keeps the space."""
+    """``[scheme://rest label]`` becomes a link to ``rest`` whose anchor keeps the space."""
     return F.regexp_replace(col, r"(?U)(?d)\[\w+://(.*?)( .*?|)\]", "\x01$1\x02$2\x03")
 
 
 def piped_links(col: Column, link_prefix: str) -> Column:
-    """R13: ``[[target|anchor]]`` split at the last pipe; one leading colon dropped."""
+    """``[[target|anchor]]`` split at the last pipe; one leading colon dropped."""
     p = _java_replacement(link_prefix)
     return F.regexp_replace(col, r"\[\[:?([^\[\]]*)\|([^\[\]]*+)\]\]", f"\x01{p}$1\x02$2\x03")
 
 
 def bare_links(col: Column, link_prefix: str) -> Column:
-    """R14: ``[[target]]`` is a link whose anchor is the target; one leading colon dropped."""
+    """``[[target]]`` is a link whose anchor is the target; one leading colon dropped."""
     p = _java_replacement(link_prefix)
     return F.regexp_replace(col, r"\[\[:?([^\[\]]*+)\]\]", f"\x01{p}$1\x02$1\x03")
 
 
 def inline_cells(col: Column) -> Column:
-    """R15: a double pipe becomes a newline and a pipe."""
+    """A double pipe becomes a newline and a pipe."""
     return F.replace(col, F.lit("||"), F.lit("\n|"))
 
 
 def table_frame(col: Column) -> Column:
-    """R16: blank lines starting ``{|``, ``|-`` or ``|}`` (a newline on both sides)."""
+    """Blank lines starting ``{|``, ``|-`` or ``|}`` (a newline on both sides)."""
     return F.regexp_replace(col, r"\n(?:\{\||\|-|\|\})[^\n]*+(?=\n)", "\n")
 
 
 def cell_prefix(col: Column) -> Column:
-    """R17: on lines starting with ``|`` or ``!``, drop through the line's last pipe."""
+    """On lines starting with ``|`` or ``!``, drop through the line's last pipe."""
     return F.regexp_replace(col, r"\n[|!](?:[^\n]*\|)?", "\n")
 
 
 def empty_brackets(col: Column) -> Column:
-    """R18: drop ``[]``."""
+    """Drop ``[]``."""
     return F.replace(col, F.lit("[]"), F.lit(""))
 
 
 def bold(col: Column) -> Column:
-    """R19: unwrap five-apostrophe runs, then three-apostrophe runs on one line."""
+    """Unwrap five-apostrophe runs, then three-apostrophe runs on one line."""
     col = F.regexp_replace(col, r"'''''([^']*?)'''''", "$1")
     return F.regexp_replace(col, r"(?d)'''(.*?)'''", "$1")
 
 
 def italics(col: Column) -> Column:
-    """R20: italics become ``&quot;x&quot;``; doubled double quotes are unwrapped."""
+    """Italics become ``&quot;x&quot;``; doubled double quotes are unwrapped."""
     col = F.regexp_replace(col, r"(?d)''\"(.*?)\"''", "&quot;$1&quot;")
     col = F.regexp_replace(col, r"''([^']*)''", "&quot;$1&quot;")
     return F.regexp_replace(col, r"(?d)\"\"(.*?)\"\"", "$1")
@@ -190,12 +190,12 @@ def italics(col: Column) -> Column:
 
 
 def leftovers(col: Column) -> Column:
-    """R21: delete every remaining bracket, then trim Unicode white space at both ends."""
+    """Delete every remaining bracket, then trim Unicode white space at both ends."""
     return strip_ws(F.translate(col, "[]", ""))
 
 
 def entities(col: Column, keep_marks: bool = True) -> Column:
-    """R22: decode character references once (marks stay undecoded when ``keep_marks``)."""
+    """Decode character references once (marks stay undecoded when ``keep_marks``)."""
     return decode_entities_col(col, MARK_CODE_POINTS if keep_marks else ())
 
 

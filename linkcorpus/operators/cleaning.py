@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkcorpus.config import DEFAULT_LINK_PREFIX, DEFAULT_TEMPLATE_DEPTH
 from linkcorpus.functions import wikitext as W
 from linkcorpus.functions.entities import decode_entities_col
-from linkcorpus.functions.links import annotate_html, annotate_marked
+from linkcorpus.functions.links import annotate_normalised, mark_html_anchors, normalise_marks
 from linkcorpus.functions.titles import strip_ws
 
 
@@ -31,12 +31,12 @@ def _passes(df: DataFrame, out: str, link_prefix: str | None, **groups) -> DataF
 
 
 def strip_templates(df: DataFrame, col: str = "text", max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> DataFrame:
-    """Remove templates and infoboxes at any nesting depth up to ``max_depth`` (R2 only)."""
+    """Remove templates and infoboxes at any nesting depth up to ``max_depth``; nothing else changes."""
     return df.withColumn(col, W.templates(F.col(col), max_depth))
 
 
 def promote_captions(df: DataFrame, col: str = "text") -> DataFrame:
-    """Replace file and image embeds by their caption as a sentence (R3, R4 only)."""
+    """Replace file and image embeds by their caption as a sentence; nothing else changes."""
     return df.withColumn(col, W.captions(W.box_bar(F.col(col))))
 
 
@@ -84,7 +84,10 @@ def annotate(
     """Clean ``col`` and replace it by the plain text, adding ``links`` (spans in text order)."""
     tmp = "__annotated"
     df = mark_links(df, col, tmp, link_prefix, max_depth)
-    df = df.withColumn(tmp, annotate_marked(F.col(tmp), link_prefix))
+    # Separate projections: the normalised text is read three times by the annotation,
+    # and Spark keeps a projection whose expensive output is read more than once.
+    df = df.withColumn(tmp, normalise_marks(F.col(tmp)))
+    df = df.withColumn(tmp, annotate_normalised(F.col(tmp), link_prefix))
     return df.withColumn(col, F.col(f"{tmp}.text")).withColumn("links", F.col(f"{tmp}.links")).drop(tmp)
 
 
@@ -101,7 +104,8 @@ def clean_corpus(
 def annotate_html_anchors(df: DataFrame, col: str = "html", link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
     """Replace one-line HTML anchors by their text and add ``text`` and ``links`` columns."""
     tmp = "__annotated"
-    df = df.withColumn(tmp, annotate_html(F.col(col), link_prefix))
+    df = df.withColumn(tmp, mark_html_anchors(F.col(col)))
+    df = df.withColumn(tmp, annotate_normalised(F.col(tmp), link_prefix))
     return df.withColumn("text", F.col(f"{tmp}.text")).withColumn("links", F.col(f"{tmp}.links")).drop(tmp)
 
 
