@@ -179,14 +179,34 @@ def most_edited_pages(events: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def revision_chain_breaks(pages: DataFrame, events: DataFrame) -> DataFrame:
-    """Revisions whose parent is not the page's previous revision (snapshot revision first)."""
-    revs = events.where(F.col("rev_id").isNotNull()).select("event_id", "page_id", "event_ts", "rev_id", "parent_rev_id")
-    w = Window.partitionBy("page_id").orderBy("event_ts", "event_id")
-    revs = revs.withColumn("prev", F.lag("rev_id").over(w)).withColumn("first", F.row_number().over(w) == 1)
+def revision_chain_breaks(pages: DataFrame, events: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Revisions whose parent is not the page's previous revision (the snapshot revision first).
+
+    A page's events are split into time buckets so that a page holding a large
+    share of the log is spread over many groups: the previous revision is a
+    lag inside the bucket, and for a bucket's first event the last revision of
+    the page's previous non-empty bucket (a partially aggregated ``max_by``
+    per bucket, then a lag over the page's few bucket rows).
+    """
+    revs = events.where(F.col("rev_id").isNotNull()).select(
+        "event_id", "page_id", "event_ts", "rev_id", "parent_rev_id", F.date_trunc(bucket, "event_ts").alias("b")
+    )
+    order = F.struct("event_ts", "event_id")
+    in_bucket = Window.partitionBy("page_id", "b").orderBy("event_ts", "event_id")
+    revs = revs.withColumn("prev", F.lag("rev_id").over(in_bucket)).withColumn(
+        "first", F.row_number().over(in_bucket) == 1
+    )
+    last = revs.groupBy("page_id", "b").agg(F.max_by("rev_id", order).alias("last_rev"))
+    carry = last.withColumn("carry", F.lag("last_rev").over(Window.partitionBy("page_id").orderBy("b"))).select(
+        "page_id", "b", "carry", (F.row_number().over(Window.partitionBy("page_id").orderBy("b")) == 1).alias("first_b")
+    )
     snap = pages.select("page_id", F.col("rev_id").alias("snap_rev"))
-    j = revs.join(snap, "page_id", "left")
-    expected = F.when(F.col("first"), F.col("snap_rev")).otherwise(F.col("prev"))
+    j = revs.join(carry, ["page_id", "b"]).join(snap, "page_id", "left")
+    expected = (
+        F.when(~F.col("first"), F.col("prev"))
+        .when(F.col("first_b"), F.col("snap_rev"))
+        .otherwise(F.col("carry"))
+    )
     return j.where(~F.col("parent_rev_id").eqNullSafe(expected)).select(
         "event_id", "page_id", "parent_rev_id", expected.alias("expected_parent")
     )
