@@ -118,12 +118,36 @@ def latest_page_state(pages: DataFrame, events: DataFrame) -> DataFrame:
     return current_pages(merge_states(snapshot_state(pages), events_to_state(events)))
 
 
-def title_versions(pages: DataFrame, events: DataFrame) -> DataFrame:
+def _carry(rows: DataFrame, value: F.Column, name: str, keep_nulls: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` as of the end of the page's previous bucket(s).
+
+    Per (page, bucket) the value of the last row is found with a partially
+    aggregated ``max_by``; a window over the page's bucket rows (a few per
+    page) then carries it forward: the previous bucket's last value when
+    ``keep_nulls``, else the last non-null one.
+    """
+    order = F.struct("event_ts", "event_id")
+    pick = value if keep_nulls else F.when(value.isNotNull(), value)
+    ordering = order if keep_nulls else F.when(value.isNotNull(), order)
+    last = rows.groupBy("page_id", "b").agg(F.max_by(pick, ordering).alias("__last"))
+    by_b = Window.partitionBy("page_id").orderBy("b")
+    if keep_nulls:
+        carried = F.lag("__last").over(by_b)
+    else:
+        carried = F.last("__last", ignorenulls=True).over(by_b.rowsBetween(Window.unboundedPreceding, -1))
+    summary = last.select("page_id", "b", carried.alias(name))
+    return rows.join(summary, ["page_id", "b"])
+
+
+def title_versions(pages: DataFrame, events: DataFrame, bucket: str = "hour") -> DataFrame:
     """Validity intervals of page titles: ``page_id, title, valid_from, valid_to``.
 
-    Each event's effect is computed from the last content/delete event before it
-    (a running ``last`` over the page's events), then a version starts wherever
-    the (exists, title) state changes.
+    Each event's effect depends on whether the page exists before it, so the
+    state (exists, title) is a running value per page in (event_ts, event_id)
+    order. A page's events are split into time buckets so a page holding a
+    large share of the log is spread over many groups: running values are
+    taken inside each bucket and completed with the value carried from the
+    page's earlier buckets. A version starts wherever the state changes.
     """
     act = F.col("action")
     relevant = events.where(act.isin(*CONTENT_ACTIONS, "delete", "move")).select(
@@ -136,21 +160,31 @@ def title_versions(pages: DataFrame, events: DataFrame) -> DataFrame:
         F.lit("snapshot").alias("action"),
         "title",
     )
-    rows = snap.unionByName(relevant)
-    w = Window.partitionBy("page_id").orderBy(F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sets_existence = act.isin(*CONTENT_ACTIONS, "delete", "snapshot")
-    exists_now = F.last(F.when(sets_existence, act != "delete"), ignorenulls=True).over(running)
-    rows = rows.withColumn("exists", F.coalesce(exists_now, F.lit(False)))
+    rows = snap.unionByName(relevant).withColumn(
+        "b", F.coalesce(F.date_trunc(bucket, "event_ts"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    )
+    in_b = Window.partitionBy("page_id", "b").orderBy(F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    running = in_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    sets_existence = F.when(act.isin(*CONTENT_ACTIONS, "delete", "snapshot"), act != "delete")
+    rows = _carry(rows.withColumn("__ex", sets_existence), F.col("__ex"), "__ex_before")
+    rows = rows.withColumn(
+        "exists", F.coalesce(F.last("__ex", ignorenulls=True).over(running), F.col("__ex_before"), F.lit(False))
+    )
     # The title in force: content events and snapshots set it; moves set it when the page exists.
-    sets_title = act.isin(*CONTENT_ACTIONS, "snapshot") | ((act == "move") & F.col("exists"))
-    rows = rows.withColumn("cur_title", F.last(F.when(sets_title, F.col("title")), ignorenulls=True).over(running))
+    sets_title = F.when(act.isin(*CONTENT_ACTIONS, "snapshot") | ((act == "move") & F.col("exists")), F.col("title"))
+    rows = _carry(rows.withColumn("__t", sets_title), F.col("__t"), "__t_before")
+    rows = rows.withColumn("cur_title", F.coalesce(F.last("__t", ignorenulls=True).over(running), F.col("__t_before")))
     rows = rows.withColumn("state", F.when(F.col("exists"), F.col("cur_title")))
-    rows = rows.withColumn("prev_state", F.lag("state").over(w)).withColumn("first", F.row_number().over(w) == 1)
-    changes = rows.where(F.col("first") | ~F.col("state").eqNullSafe(F.col("prev_state")))
-    bounds = changes.select("page_id", "event_ts", "event_id", "state").withColumn(
-        "valid_to", F.lead("event_ts").over(w)
-    )
+    rows = _carry(rows, F.col("state"), "__s_before", keep_nulls=True)
+    rows = rows.join(rows.groupBy("page_id").agg(F.min("b").alias("__b0")), "page_id")
+    rows = rows.withColumn("first_in_b", F.row_number().over(in_b) == 1).withColumn("prev_in_b", F.lag("state").over(in_b))
+    prev_state = F.when(F.col("first_in_b"), F.col("__s_before")).otherwise(F.col("prev_in_b"))
+    first_ever = F.col("first_in_b") & (F.col("b") == F.col("__b0"))
+    rows = rows.withColumn("__change", first_ever | ~F.col("state").eqNullSafe(prev_state))
+    changes = rows.where("__change").select("page_id", "event_ts", "event_id", "state")
+    by_time = Window.partitionBy("page_id").orderBy(F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    bounds = changes.withColumn("valid_to", F.lead("event_ts").over(by_time))
     return bounds.where(F.col("state").isNotNull()).select(
         "page_id", F.col("state").alias("title"), F.col("event_ts").alias("valid_from"), "valid_to"
     )

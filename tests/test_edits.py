@@ -65,18 +65,20 @@ def test_latest_state_matches_replay(tables):
             assert row[k] == v, (pid, k)
 
 
-def test_title_versions_match_replay(tables):
+@pytest.mark.parametrize("bucket", ["hour", "year"])
+def test_title_versions_match_replay(tables, bucket):
     _, pages, events = tables
     _, want = replay(pages.collect(), events.collect())
     flat = sorted((pid, t, f or datetime.min.replace(tzinfo=None), to) for pid, vs in want.items() for t, f, to in vs)
     got = sorted(
         (r.page_id, r.title, r.valid_from or datetime.min.replace(tzinfo=None), r.valid_to)
-        for r in ed.title_versions(pages, events).collect()
+        for r in ed.title_versions(pages, events, bucket).collect()
     )
     assert got == flat
 
 
-def test_revision_chain_breaks_match_replay(tables):
+@pytest.mark.parametrize("bucket", ["hour", "year"])
+def test_revision_chain_breaks_match_replay(tables, bucket):
     _, pages, events = tables
     snap = {p.page_id: p.rev_id for p in pages.collect()}
     last = {}
@@ -86,7 +88,7 @@ def test_revision_chain_breaks_match_replay(tables):
         if e.parent_rev_id != expected:
             want.add((e.event_id, e.page_id, e.parent_rev_id, expected))
         last[e.page_id] = e.rev_id
-    got = {tuple(r) for r in ed.revision_chain_breaks(pages, events).collect()}
+    got = {tuple(r) for r in ed.revision_chain_breaks(pages, events, bucket).collect()}
     assert got == want
 
 
