@@ -19,7 +19,7 @@ from linkcorpus.operators import cleaning
 from linkcorpus.operators.edits import CONTENT_ACTIONS, current_pages, events_to_state, merge_states, snapshot_state
 from linkcorpus.operators.pages import is_article, redirect_table
 from linkcorpus.sources.tables import PAGE_EDITS
-from linkcorpus.streaming.versions import latest_version, read_latest, write_version
+from linkcorpus.streaming.versions import read_latest, write_version
 
 LATENESS = "72 hours"
 
@@ -167,7 +167,6 @@ def start_corpus_from_edits(
 
 
 __all__ = [
-    "latest_version",
     "read_edit_stream",
     "hourly_counts",
     "start_hourly_counts",
