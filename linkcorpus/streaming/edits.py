@@ -55,11 +55,16 @@ def start_hourly_counts(edits: DataFrame, table: str, checkpoint: str, trigger:
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(batch.sparkSession, table, batch_id)
-        if previous is not None:
-            keep = previous.join(batch.select("window_start", "ns"), ["window_start", "ns"], "left_anti")
-            batch = keep.unionByName(batch)
-        write_version(batch, table, batch_id)
+        batch = batch.persist()  # read twice: the changed keys and the new rows
+        try:
+            previous = read_latest(batch.sparkSession, table, batch_id)
+            merged = batch
+            if previous is not None:
+                keep = previous.join(batch.select("window_start", "ns"), ["window_start", "ns"], "left_anti")
+                merged = keep.unionByName(batch)
+            write_version(merged, table, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = hourly_counts(edits).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(upsert).trigger(**(trigger or {"availableNow": True})).start()
@@ -106,14 +111,17 @@ def start_page_state(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest(spark, state_table, batch_id)
-        if previous is None:
-            previous = snapshot_state(snapshot) if snapshot is not None else None
-        delta = events_to_state(batch)
-        state = delta if previous is None else merge_states(previous, delta)
-        write_version(state, state_table, batch_id)
-        if on_batch is not None:
-            on_batch(spark, read_latest(spark, state_table, batch_id + 1), delta.select("page_id"), batch_id)
+        delta = events_to_state(batch).persist()  # read by the merge and for the touched page ids
+        try:
+            previous = read_latest(spark, state_table, batch_id)
+            if previous is None:
+                previous = snapshot_state(snapshot) if snapshot is not None else None
+            state = delta if previous is None else merge_states(previous, delta)
+            write_version(state, state_table, batch_id)
+            if on_batch is not None:
+                on_batch(spark, read_latest(spark, state_table, batch_id + 1), delta.select("page_id"), batch_id)
+        finally:
+            delta.unpersist()
 
     return (
         edits.writeStream.option("checkpointLocation", checkpoint)
