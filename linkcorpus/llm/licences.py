@@ -10,6 +10,8 @@ Spark's own DataFrame and ML functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -101,9 +103,8 @@ def _named(words: Column, family: Column) -> Column:
     """The largest share of a family name's words that a paragraph contains, over the family's names."""
     share = F.lit(0.0)
     for name, aliases in NAMES.items():
-        contained = [
-            F.size(F.array_intersect(_words(F.lit(alias)), words)) / F.size(F.array_distinct(_words(F.lit(alias)))) for alias in aliases
-        ]
+        sets = [sorted(set(re.split(r"[^a-z0-9]+", alias.lower()))) for alias in aliases]
+        contained = [F.size(F.array_intersect(F.array(*map(F.lit, own)), words)) / len(own) for own in sets]
         share = F.when(family == name, F.greatest(F.lit(0.0), *contained)).otherwise(share)
     return share
 
