@@ -80,15 +80,13 @@ def _fingerprint(paths: Column) -> Column:
 
 def _paths(record: Column) -> Column:
     """Field paths of a parsed record: top-level names, and names within lists of objects."""
-    keys = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
-    nested = [
-        F.transform(
-            F.coalesce(F.json_object_keys(F.get_json_object(record, f"$.{name}[0]")), F.array().cast("array<string>")),
-            lambda key, name=name: F.concat(F.lit(f"{name}[]."), key),
-        )
-        for name in ("messages", "conversations")
-    ]
-    return F.concat(keys, *nested)
+    none = F.array().cast("array<string>")
+
+    def within(name: str) -> Column:
+        first = F.get_json_object(record, f"$.{name}[0]")
+        return F.transform(F.coalesce(F.json_object_keys(first), none), lambda key: F.concat(F.lit(f"{name}[]."), key))
+
+    return F.concat(F.coalesce(F.json_object_keys(record), none), within("messages"), within("conversations"))
 
 
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id", record: str = "record") -> DataFrame:

@@ -57,11 +57,13 @@ class SuffixAutomaton:
         """Number of greedy longest matches that cover the text; a foreign character is one phrase."""
         count, state, start = 0, 0, self.next[0]
         for char in text:
-            state = self.next[state].get(char)
-            if state is None:
-                count += 1
-                state = start.get(char, 0)
-        return count + 1
+            longer = self.next[state].get(char)
+            if longer is None:
+                count += state != 0
+                longer = start.get(char, 0)
+                count += longer == 0
+            state = longer
+        return count + (state != 0)
 
 
 class LanguageModel:
