@@ -24,17 +24,16 @@ def _entity_map() -> Column:
 
 def _code_point_char(n: Column) -> Column:
     """The character for code point ``n`` (an int column)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
+    # The decoder takes U+FEFF for a byte-order mark and drops it.
+    return F.when(n == 0xFEFF, F.lit("\ufeff")).otherwise(F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32"))
 
 
 def _decode_piece(p: Column, keep: tuple[int, ...]) -> Column:
     """Decode the reference at the start of ``p`` (text after an ``&``), re-adding the ``&`` otherwise."""
-    ref = F.regexp_extract(p, r"^(#x(?:0[xX])?[0-9a-fA-F]+|#[0-9]+|[A-Za-z0-9_]+);", 1)
+    ref = F.regexp_extract(p, r"^(#x[0-9a-fA-F]+|#[0-9]+|[A-Za-z0-9_]+);", 1)
     tail = F.substring(p, F.length(ref) + 2, 1 << 30)
     is_hex = F.startswith(ref, F.lit("#x"))
-    digits = F.when(is_hex, F.regexp_replace(F.substring(ref, 3, 1 << 30), "^0[xX]", "")).otherwise(
-        F.substring(ref, 2, 1 << 30)
-    )
+    digits = F.when(is_hex, F.substring(ref, 3, 1 << 30)).otherwise(F.substring(ref, 2, 1 << 30))
     trimmed = F.regexp_replace(digits, "^0+(?=.)", "")
     value = F.when(is_hex, F.conv(trimmed, 16, 10)).otherwise(trimmed).try_cast("int")
     fits = F.length(trimmed) <= F.when(is_hex, F.lit(6)).otherwise(F.lit(7))

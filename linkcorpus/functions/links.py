@@ -35,7 +35,7 @@ def let(value: Column, body) -> Column:
     return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
 
 
-def prefix_sums(lengths: Column, max_doublings: int = 24) -> Column:
+def prefix_sums(lengths: Column, max_doublings: int = 31) -> Column:
     """Inclusive running sums of an int array in O(n log n) element steps.
 
     Each round adds the element ``d`` places back (d = 1, 2, 4, ...); rounds with

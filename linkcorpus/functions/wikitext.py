@@ -45,9 +45,33 @@ def remove_marks(col: Column) -> Column:
 # ---------------------------------------------------------------- run-once rules
 
 
+def _is_language_link(piece: Column) -> Column:
+    """Whether what follows a line's opening brackets is a language code, a colon, a title and the closing brackets."""
+    inner = F.substring(piece, F.lit(1), F.length(piece) - 2)
+    code = F.substring_index(inner, ":", 1)
+    title = F.substring(inner, F.length(code) + 2, F.length(piece))
+    plain = (title != "") & (F.translate(title, ":]", "") == title)
+    return F.endswith(piece, F.lit("]]")) & plain & F.regexp_like(code, F.lit(r"(?U)^[a-z]{2}[-\w]*\z"))
+
+
+def split_language_links(col: Column) -> tuple[Column, Column]:
+    """The text before the language links that end it, and those links as an array of ``xx:Title]]``.
+
+    The text is cut where a line opens a link; the last piece that isn't a
+    language link, or the start of the text, is where the run begins. A final
+    line break after the run stays with the text.
+    """
+    ends = F.endswith(col, F.lit("\n"))
+    pieces = F.split(F.when(ends, F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col), r"\n\[\[", -1)
+    kept = F.array_max(F.transform(pieces, lambda p, n: F.when((n == 0) | ~_is_language_link(p), n + 1)))
+    before = F.concat(F.array_join(F.slice(pieces, 1, kept), "\n[["), F.when(ends, F.lit("\n")).otherwise(F.lit("")))
+    return before, F.slice(pieces, kept + 1, F.size(pieces))
+
+
 def language_links(col: Column) -> Column:
     """Drop the run of ``[[xx:Title]]`` lines that ends the page."""
-    return F.regexp_replace(col, r"(?U)(?d)(?:\n\[\[[a-z][a-z][\w-]*+:[^:\]]++\]\])+$", "")
+    ending = F.regexp_like(F.right(col, F.lit(3)), F.lit(r"\]\]\n?\z"))
+    return F.when(ending, split_language_links(col)[0]).otherwise(col)
 
 
 def template_pattern(max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> str:

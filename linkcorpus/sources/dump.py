@@ -61,13 +61,15 @@ def parse_elements(elements: DataFrame, xml_col: str = "xml") -> DataFrame:
         {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     parsed = elements.withColumn("__p", p)
+    # The parser stops at the end of the first element; anything after it makes the text no single element.
+    rest = F.expr(f"substring({xml_col}, instr({xml_col}, '</page>') + 7)")
     title, ns, pid = F.col("__p.title"), F.col("__p.ns"), F.col("__p.id")
     reason = (
-        F.when(F.col("__p").isNull() | F.col("__p._corrupt_record").isNotNull(), F.lit("not well-formed XML"))
+        F.when(F.col("__p").isNull() | F.col("__p._corrupt_record").isNotNull() | (F.trim(F.translate(rest, "\r\n\t", "   ")) != ""), F.lit("not well-formed XML"))
         .when(title.isNull() | (title == ""), F.lit("missing title"))
         .when(ns.isNull() | (ns == ""), F.lit("missing ns"))
         .when(pid.isNull() | (pid == ""), F.lit("missing page id"))
-        .when(~pid.rlike("^[0-9]+$") | F.expr("try_cast(__p.id as bigint)").isNull(), F.lit("page id is not a number"))
+        .when(~pid.rlike(r"\A[0-9]+\z") | F.expr("try_cast(__p.id as bigint)").isNull(), F.lit("page id is not a number"))
     )
     redirect = F.col("__p.redirect._title")
     text = F.get(F.col("__p.revision"), 0)["text"]

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the edit log.
 
 The log arrives as files in a folder (one or more per delivery). Repeated
-deliveries share an ``event_id`` and are dropped with a watermark on
-``event_ts`` that allows 72 hours of lateness. Stateful results (per-page state,
+deliveries share an ``event_id``. Hourly counts drop them within the 72 hours of
+lateness after which an hour is final; records drop them however late they come;
+per-page state isn't changed by repetitions. Stateful results (per-page state,
 the redirect table, the corpus) are kept as versioned Parquet tables written by
 ``foreachBatch``; a version is named after its batch id and overwritten if the
 batch is replayed after a restart, so a restart neither loses nor repeats work.
@@ -28,12 +29,11 @@ ANONYMOUS_EDITOR = r"^(?:\d{1,3}(?:\.\d{1,3}){3}|[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]
 
 
 def read_edit_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The edit log files in ``folder`` as a stream, repeated deliveries dropped."""
+    """The edit log files in ``folder`` as a stream, with every delivered row."""
     reader = spark.readStream.schema(PAGE_EDITS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(folder)
-    return stream.withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    return reader.parquet(folder)
 
 
 def hourly_counts(edits: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def start_hourly_counts(edits: DataFrame, table: str, checkpoint: str, trigger:
         finally:
             batch.unpersist()
 
-    writer = hourly_counts(edits).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    on_time = edits.withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    writer = hourly_counts(on_time).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(upsert).trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -83,9 +84,13 @@ def edit_records(edits: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> Da
 
 
 def start_edit_records(edits: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append cleaned records to Parquet files at ``path``; the file sink's log makes it exactly-once."""
+    """Append cleaned records to Parquet files at ``path``; the file sink's log makes it exactly-once.
+
+    The ids of all events stay in the stream's state, so that a repetition is
+    recognised however late it arrives; keep that state in RocksDB for a long log.
+    """
     return (
-        edit_records(edits)
+        edit_records(edits.dropDuplicates(["event_id"]))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", path)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import textmodel
+from linkcorpus.functions import wikitext as W
 from linkcorpus.functions.titles import canonical_target
 from linkcorpus.operators import cleaning
 from linkcorpus.plans import corpus
@@ -153,3 +154,14 @@ def test_html_anchors(spark):
     assert r.text == '<p>x One and NY\n<a href="">e</a></p>'
     assert [[l.target, l.start, l.stop] for l in r.links] == [["/w", 5, 8], [P + "New_york", 13, 15]]
     assert json.loads(json.dumps(r.text)) == r.text
+
+
+def test_long_run_of_language_links(spark):
+    text = "Body." + "\n[[de:Titel]]" * 20_000
+    df = spark.createDataFrame([(text,), ("a\n[[de:X]]\n[[File:y]]",), ("a\n[[de:X]]\n",)], "t string")
+    assert [r[0] for r in df.select(W.language_links(F.col("t"))).collect()] == ["Body.", "a\n[[de:X]]\n[[File:y]]", "a\n"]
+
+
+def test_byte_order_mark_and_malformed_hex_references(spark):
+    df = spark.createDataFrame([("a&#65279;b&#xFEFF;c&#x0x41;",)], "t string")
+    assert df.select(W.entities(F.col("t"))).first()[0] == "a\ufeffb\ufeffc&#x0x41;"

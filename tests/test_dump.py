@@ -182,3 +182,10 @@ def test_dump_rows_parse_like_files(spark, data_dir):
     ok = parsed.where(F.col("reason").isNull())
     assert ok.where(F.col("page_id").isNull() | F.col("title").isNull() | F.col("ns").isNull()).count() == 0
     assert ok.where(F.col("redirect").isNotNull() & F.col("wikitext").isNotNull()).count() == 0
+
+
+def test_element_with_more_than_one_root_or_an_id_with_line_break_is_unusable(spark):
+    page = "<page><title>A</title><ns>0</ns><id>{}</id><revision><text>x</text></revision></page>"
+    rows = [(page.format(1),), (page.format(2) + " trailing",), (page.format(3) * 2,), (page.format("4\n"),)]
+    parsed = parse_elements(spark.createDataFrame(rows, "xml string"))
+    assert [r.reason is None for r in parsed.select("reason").collect()] == [True, False, False, False]
