@@ -148,7 +148,8 @@ def language(text: Column, words: dict[str, list[str]], spark) -> Column:
             _built[key] = LanguageModel(shared.value)
         return pd.DataFrame([_built[key].predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # Spark repeats deterministic functions in filters on their result; this one is worth evaluating once.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
