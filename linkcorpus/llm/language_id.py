@@ -107,8 +107,8 @@ def training_words(
     """The most frequent words of a sample of each language's documents.
 
     ``labelled`` has ``doc_id, text, lang``. The sample is the documents with
-    the smallest hashed ids, and both bounds hold per language, so what reaches
-    Spark's driver doesn't grow with the corpus.
+    the smallest hashed ids, and both bounds hold per language, so neither the ids
+    sent to all tasks nor the words that reach Spark's driver grow with the corpus.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -120,7 +120,7 @@ def training_words(
         .distinct()
     )
     words = (
-        known.join(sample, ["doc_id", "lang"])
+        known.join(F.broadcast(sample), ["doc_id", "lang"])
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .count()
