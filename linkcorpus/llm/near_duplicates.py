@@ -222,7 +222,8 @@ def _links(docs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFr
         "doc_id", "family", "blocks", "central", F.explode(F.when(F.col("is_centre"), everywhere).otherwise(own)).alias("block")
     )
     placed = _saved(placed, "families")
-    content = docs.select("doc_id", "text").join(placed, "doc_id")
+    # The families grow with the corpus, so they are never broadcast to the texts.
+    content = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id")
     settled = content.groupBy("family", "block").applyInPandas(_settle(size, percent), "a long, b long, apart boolean")
     settled = _saved(settled, "settled")
     links = settled.where("a != b").select("a", "b")
