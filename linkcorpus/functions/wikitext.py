@@ -1,8 +1,10 @@
 """The wikitext cleaning rules as JVM-side Column expressions.
 
-Each rule is a ``Column -> Column`` builder made of ``regexp_replace``,
-``replace`` and ``translate``, so cleaning runs inside Spark's generated code
-with no Python in the task. The rules, in the order the full cleaner applies them:
+Each rule is a ``Column -> Column`` builder made of Spark's own functions, so no
+Python runs in the tasks. Paired markup is found by cutting the text at its marks
+and pairing the pieces. A rule reads its input once: the rules are chained, and a
+filter pushed below them would otherwise copy the chain many times over. The
+rules, in the order the full cleaner applies them:
 
 * once: language-link trailer, templates, box-drawing bar, file/image captions;
 * up to three passes: comments, footnotes, nowiki, math, (first pass only:
@@ -33,8 +35,39 @@ LINK_OPEN, LINK_SEP, LINK_CLOSE = "\x01", "\x02", "\x03"
 MARK_CODE_POINTS = (1, 2, 3, 4, 5, 6)
 
 
-def _java_replacement(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("$", "\\$")
+# Longer than any text: a substring of this length runs to the end.
+_TO_END = (1 << 31) - 1
+
+
+def _after(text: Column, n: Column) -> Column:
+    """The text without its first ``n`` characters."""
+    return F.substring(text, n + 1, F.lit(_TO_END))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _each_line(col: Column, mark: str, rule: Callable[[Column], Column]) -> Column:
+    """Apply ``rule`` to the lines that hold ``mark``."""
+    changed = F.transform(F.split(col, "\n", -1), lambda line: F.when(F.contains(line, F.lit(mark)), rule(line)).otherwise(line))
+    return F.array_join(changed, "\n")
+
+
+def _pairs(text: Column, mark: Column, inside: Callable[[Column], Column]) -> Column:
+    """Take marks off in pairs and apply ``inside`` to the text of each pair; an odd last mark stays.
+
+    Cutting the text at the marks leaves the enclosed pieces at the odd places.
+    """
+
+    def joined(pieces: Column) -> Column:
+        def piece(p: Column, n: Column) -> Column:
+            return F.when(n % 2 == 0, p).when(n == F.size(pieces) - 1, F.concat(mark, p)).otherwise(inside(p))
+
+        return F.array_join(F.transform(pieces, piece), "")
+
+    return _let(F.split(text, mark, -1), joined)
 
 
 def remove_marks(col: Column) -> Column:
@@ -130,19 +163,42 @@ def comments(col: Column) -> Column:
     return F.regexp_replace(col, r"(?s)<!--.*?-->", "")
 
 
-def _block(tag: str) -> Callable[[Column], Column]:
-    def rule(col: Column) -> Column:
-        return F.regexp_replace(col, rf"(?s)<{tag}[> ].*?(?:</{tag}>|/>)", "")
+def _drop_blocks(col: Column, tag: str) -> Column:
+    """Drop from each opening ``<tag`` to the first closing tag or ``/>`` after it.
+
+    The text is cut at the opening tags. A piece with an end keeps what follows
+    its first end; a piece without one lies inside a block if a later piece has
+    an end, and otherwise belongs to a block that never closes and stays.
+    """
+    ends = rf"</{tag}>|/>"
+
+    def joined(pieces: Column) -> Column:
+        rest = F.transform(pieces, lambda p, n: F.when(n > 0, F.get(F.split(p, ends, 2), F.lit(1))))
+
+        def kept(last: Column) -> Column:
+            closed = F.array_join(F.slice(pieces, 1, 1), "")
+            outside = F.array_join(F.slice(rest, 1, last), "")
+            unclosed = F.transform(F.slice(pieces, F.greatest(last, F.lit(1)) + 1, F.size(pieces)), lambda p: F.concat(F.lit(f"<{tag}"), p))
+            return F.concat(closed, outside, F.array_join(unclosed, ""))
+
+        return _let(F.coalesce(F.array_max(F.transform(rest, lambda r, n: F.when(r.isNotNull(), n + 1))), F.lit(0)), kept)
+
+    return _let(F.split(col, rf"<{tag}(?=[ >])", -1), joined)
+
 
-    return rule
+def footnotes(col: Column) -> Column:
+    """Drop footnotes with their content."""
+    return _drop_blocks(col, "ref")
 
 
-footnotes = _block("ref")
-footnotes.__doc__ = "Drop ``<ref ...>`` to the first ``</ref>`` or ``/>``."
-nowiki = _block("nowiki")
-nowiki.__doc__ = "Drop nowiki blocks with their content."
-math = _block("math")
-math.__doc__ = "Drop math blocks with their content."
+def nowiki(col: Column) -> Column:
+    """Drop nowiki blocks with their content."""
+    return _drop_blocks(col, "nowiki")
+
+
+def math(col: Column) -> Column:
+    """Drop math blocks with their content."""
+    return _drop_blocks(col, "math")
 
 
 def other_tags(col: Column) -> Column:
@@ -151,8 +207,19 @@ def other_tags(col: Column) -> Column:
 
 
 def headings(col: Column) -> Column:
-    """Keep the trimmed text between equal runs of two or more ``=``."""
-    return F.regexp_replace(col, r"(?U)(?d)(==+)\s*(.*?)\s*\1", "$2")
+    """Keep the trimmed text between equal runs of two or more ``=`` on a line.
+
+    Longer runs pair first. A run without a partner can pair with part of a
+    longer one, or with its own second half.
+    """
+
+    def line_text(line: Column) -> Column:
+        runs = F.transform(F.regexp_extract_all(line, F.lit("={2,}"), F.lit(0)), F.length)
+        halves = F.transform(runs, lambda n: F.greatest(F.floor(n / 2).cast("int"), F.lit(2)))
+        levels = F.sort_array(F.array_union(runs, halves), asc=False)
+        return F.aggregate(levels, line, lambda text, n: _pairs(text, F.repeat(F.lit("="), n), strip_ws))
+
+    return _each_line(col, "==", line_text)
 
 
 def categories(col: Column) -> Column:
@@ -160,21 +227,64 @@ def categories(col: Column) -> Column:
     return F.regexp_replace(col, r"\[\[Category:[^\[\]]*+\]\]", "")
 
 
+def _link(target: Column, anchor: Column) -> Column:
+    return F.concat(F.lit(LINK_OPEN), target, F.lit(LINK_SEP), anchor, F.lit(LINK_CLOSE))
+
+
 def external_links(col: Column) -> Column:
-    """``[scheme://rest label]`` becomes a link to ``rest`` whose anchor keeps the space."""
-    return F.regexp_replace(col, r"(?U)(?d)\[\w+://(.*?)( .*?|)\]", "\x01$1\x02$2\x03")
+    """``[scheme://rest label]`` becomes a link to ``rest`` whose anchor keeps the space.
+
+    The text is cut at closing brackets, so each piece holds at most one link:
+    the first that opens on the piece's last line.
+    """
+
+    def linked(opened: Column) -> Column:
+        inner = F.get(opened, F.lit(1))
+        target = F.substring_index(inner, " ", 1)
+        return F.concat(F.get(opened, F.lit(0)), _link(target, _after(inner, F.length(target))))
+
+    def joined(pieces: Column) -> Column:
+        def piece(p: Column, n: Column) -> Column:
+            opened = F.split(p, r"(?U)\[\w+://(?=[^\n]*+\z)", 2)
+            link = F.when(F.contains(p, F.lit("://")), _let(opened, lambda o: F.when(F.size(o) == 2, linked(o))))
+            return F.when(n == F.size(pieces) - 1, p).otherwise(F.coalesce(link, F.concat(p, F.lit("]"))))
+
+        return F.array_join(F.transform(pieces, piece), "")
+
+    return _let(F.split(col, "]", -1), joined)
+
+
+def _wiki_links(col: Column, link: Callable[[Column], Column]) -> Column:
+    """Replace each ``[[...]]`` without inner brackets by ``link`` of its content, unless that is null."""
+
+    def piece(p: Column, n: Column) -> Column:
+        def closed(inner: Column) -> Column:
+            whole = (inner != p) & (F.translate(inner, "[]", "") == inner)
+            return F.when(whole, F.concat(link(inner), _after(p, F.length(inner) + 2)))
+
+        return F.when(n == 0, p).otherwise(F.coalesce(_let(F.substring_index(p, "]]", 1), closed), F.concat(F.lit("[["), p)))
+
+    return F.array_join(F.transform(F.split(col, r"\[\[(?!\[)", -1), piece), "")
+
+
+def _without_colon(target: Column) -> Column:
+    return F.when(F.startswith(target, F.lit(":")), _after(target, F.lit(1))).otherwise(target)
 
 
 def piped_links(col: Column, link_prefix: str) -> Column:
     """``[[target|anchor]]`` split at the last pipe; one leading colon dropped."""
-    p = _java_replacement(link_prefix)
-    return F.regexp_replace(col, r"\[\[:?([^\[\]]*)\|([^\[\]]*+)\]\]", f"\x01{p}$1\x02$2\x03")
+
+    def link(inner: Column) -> Column:
+        anchor = F.substring_index(inner, "|", -1)
+        target = F.substring(inner, F.lit(1), F.length(inner) - F.length(anchor) - 1)
+        return F.when(F.contains(inner, F.lit("|")), _link(F.concat(F.lit(link_prefix), _without_colon(target)), anchor))
+
+    return _wiki_links(col, link)
 
 
 def bare_links(col: Column, link_prefix: str) -> Column:
     """``[[target]]`` is a link whose anchor is the target; one leading colon dropped."""
-    p = _java_replacement(link_prefix)
-    return F.regexp_replace(col, r"\[\[:?([^\[\]]*+)\]\]", f"\x01{p}$1\x02$1\x03")
+    return _wiki_links(col, lambda inner: _link(F.concat(F.lit(link_prefix), _without_colon(inner)), _without_colon(inner)))
 
 
 def inline_cells(col: Column) -> Column:
@@ -182,14 +292,24 @@ def inline_cells(col: Column) -> Column:
     return F.replace(col, F.lit("||"), F.lit("\n|"))
 
 
-def table_frame(col: Column) -> Column:
-    """Blank lines starting ``{|``, ``|-`` or ``|}`` (a newline on both sides)."""
-    return F.regexp_replace(col, r"\n(?:\{\||\|-|\|\})[^\n]*+(?=\n)", "\n")
+def table_lines(col: Column) -> Column:
+    """Blank the lines that frame a table or a row, and drop cell prefixes.
+
+    Frame lines start with ``{|``, ``|-`` or ``|}`` and are neither the first nor
+    the last line. On other lines but the first, a leading ``|`` or ``!`` goes,
+    with everything through the line's last pipe.
+    """
+
+    def joined(lines: Column) -> Column:
+        def line_text(line: Column, n: Column) -> Column:
+            frame = F.left(line, F.lit(2)).isin("{|", "|-", "|}") & (n < F.size(lines) - 1)
+            cell = F.left(line, F.lit(1)).isin("|", "!")
+            content = F.when(F.contains(line, F.lit("|")), F.substring_index(line, "|", -1)).otherwise(_after(line, F.lit(1)))
+            return F.when(n == 0, line).when(frame, F.lit("")).when(cell, content).otherwise(line)
 
+        return F.array_join(F.transform(lines, line_text), "\n")
 
-def cell_prefix(col: Column) -> Column:
-    """On lines starting with ``|`` or ``!``, drop through the line's last pipe."""
-    return F.regexp_replace(col, r"\n[|!](?:[^\n]*\|)?", "\n")
+    return _let(F.split(col, "\n", -1), joined)
 
 
 def empty_brackets(col: Column) -> Column:
@@ -197,17 +317,60 @@ def empty_brackets(col: Column) -> Column:
     return F.replace(col, F.lit("[]"), F.lit(""))
 
 
+def _between_apostrophes(col: Column, most: int, rule: Callable[[Column], Column]) -> Column:
+    """Apply ``rule`` to the parts of the text that begin where a run of up to ``most`` apostrophes stands."""
+    return F.array_join(F.transform(F.split(col, rf"(?<!')(?='{{1,{most}}}(?!'))", -1), rule), "")
+
+
+def _unwrapped(text: Column, mark: str) -> Column:
+    return _pairs(text, F.lit(mark), lambda p: p)
+
+
 def bold(col: Column) -> Column:
     """Unwrap five-apostrophe runs, then three-apostrophe runs on one line."""
-    col = F.regexp_replace(col, r"'''''([^']*?)'''''", "$1")
-    return F.regexp_replace(col, r"(?d)'''(.*?)'''", "$1")
+    col = _between_apostrophes(col, 4, lambda part: _unwrapped(part, "'" * 5))
+    return _each_line(col, "'" * 3, lambda line: _unwrapped(line, "'" * 3))
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit("&quot;"), text, F.lit("&quot;"))
+
+
+def _quoted_italics(line: Column) -> Column:
+    """Each ``''"`` through the next ``"''`` becomes its content between ``&quot;``."""
+    opening, closing = "''\"", "\"''"
+
+    def joined(pieces: Column) -> Column:
+        def ends(p: Column) -> Column:
+            return F.contains(p, F.lit(closing))
+
+        def marked(last: Column) -> Column:
+            def piece(p: Column, n: Column) -> Column:
+                inner = F.substring_index(p, closing, 1)
+                text = F.when(ends(p), F.concat(inner, F.lit("&quot;"), _after(p, F.length(inner) + len(closing)))).otherwise(p)
+                starts = (n <= last) & ((n == 1) | ends(F.get(pieces, n - 1)))
+                return F.when(n == 0, p).when(starts, F.concat(F.lit("&quot;"), text)).otherwise(F.concat(F.lit(opening), F.when(n <= last, text).otherwise(p)))
+
+            return F.array_join(F.transform(pieces, piece), "")
+
+        return _let(F.coalesce(F.array_max(F.transform(pieces, lambda p, n: F.when((n > 0) & ends(p), n))), F.lit(0)), marked)
+
+    return _let(F.split(line, opening, -1), joined)
 
 
 def italics(col: Column) -> Column:
-    """Italics become ``&quot;x&quot;``; doubled double quotes are unwrapped."""
-    col = F.regexp_replace(col, r"(?d)''\"(.*?)\"''", "&quot;$1&quot;")
-    col = F.regexp_replace(col, r"''([^']*)''", "&quot;$1&quot;")
-    return F.regexp_replace(col, r"(?d)\"\"(.*?)\"\"", "$1")
+    """Italics become ``&quot;x&quot;``; doubled double quotes are unwrapped.
+
+    Italics hold no apostrophe, so the text is cut at single ones. The first of
+    three opening apostrophes is text and stays before the quotation.
+    """
+
+    def quotation(p: Column) -> Column:
+        return F.when(F.startswith(p, F.lit("'")), F.concat(F.lit("'"), _quoted(_after(p, F.lit(1))))).otherwise(_quoted(p))
+
+    col = _each_line(col, "''\"", _quoted_italics)
+    col = _between_apostrophes(col, 1, lambda part: _pairs(part, F.lit("''"), quotation))
+    return _each_line(col, "\"\"", lambda line: _unwrapped(line, "\"\""))
 
 
 # ---------------------------------------------------------------- final rules
@@ -248,7 +411,7 @@ def loop_stages(link_prefix: str | None, *, prose: bool, layout: bool, links: bo
                 lambda c: bare_links(c, link_prefix),
             ]
         if layout:
-            rules += [inline_cells, table_frame, cell_prefix, empty_brackets, bold, italics]
+            rules += [inline_cells, table_lines, empty_brackets, bold, italics]
         passes.append(rules)
     return passes
 
