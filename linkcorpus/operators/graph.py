@@ -45,7 +45,7 @@ def article_edges(edges: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def article_pagerank(
-    articles: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300
+    articles: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5
 ) -> DataFrame:
     """PageRank over articles with uniform teleport; dangling mass spread over all nodes.
 
@@ -66,7 +66,7 @@ def article_pagerank(
         )
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             weighted.join(ranks.select(F.col("page_id").alias("src"), "rank"), "src")
@@ -86,12 +86,11 @@ def article_pagerank(
         ).first()
         ranks = new.drop("diff")
         dangling = stats["dangling"] or 0.0
-        if stats["rel"] is None or stats["rel"] < tol:
-            break
-    return ranks.select("page_id", "rank")
+        if stats["rel"] < tol:
+            return ranks.select("page_id", "rank")
 
 
-def link_components(articles: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def link_components(articles: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components of articles: ``page_id, component, size``.
 
     Min-label propagation with pointer jumping: every round each article takes
@@ -102,7 +101,7 @@ def link_components(articles: DataFrame, edges: DataFrame, max_iter: int = 1000)
     und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = _checkpointed(und)
     labels = _checkpointed(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))
-    for _ in range(max_iter):
+    while True:
         neigh = und.join(labels.select(F.col("page_id").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
             F.col("src").alias("page_id")
         ).agg(F.min("nl").alias("nmin"))

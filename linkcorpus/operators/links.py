@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX
+from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir
 from linkcorpus.functions.links import LINK_TYPE
 
 
@@ -109,6 +109,27 @@ def anchor_target_counts(resolved: DataFrame) -> DataFrame:
     return _mention_counts(resolved, ["anchor", "target"]).select("anchor", "target", "mentions", "articles")
 
 
+def anchor_ambiguity(resolved: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Anchor texts with several internal targets, ranked by the entropy of their targets.
+
+    Returns ``rank, anchor, mentions, targets, entropy``. Ranks come from a range
+    sort: the place within a sorted part plus the sizes of the parts before it.
+    """
+    counts = anchor_target_counts(resolved.where(F.startswith(F.col("target"), F.lit(link_prefix))))
+    n = F.col("mentions")
+    per_anchor = counts.groupBy("anchor").agg(F.sum(n).alias("mentions"), F.count(F.lit(1)).alias("targets"), F.sum(n * F.log2(n)).alias("s"))
+    scored = per_anchor.where("targets > 1").select("anchor", "mentions", "targets", (F.log2(n) - F.col("s") / n).alias("entropy"))
+    order = [F.desc("order"), F.desc("mentions"), F.asc("anchor")]
+    checkpoint_dir(resolved.sparkSession)
+    parts = scored.withColumn("order", F.round("entropy", 12)).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    placed = parts.withColumn("id", F.monotonically_increasing_id()).withColumn("part", F.shiftright("id", 33))
+    # One row per part of the sort.
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    place = F.col("id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("before") + 1
+    return placed.join(F.broadcast(before), "part").select(place.alias("rank"), "anchor", "mentions", "targets", "entropy")
+
+
 def link_target_counts(resolved: DataFrame) -> DataFrame:
     """Incoming mentions and linking pages for every resolved target."""
     return _mention_counts(resolved, ["target"]).select("target", "mentions", "articles")

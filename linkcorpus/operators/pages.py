@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX
-from linkcorpus.functions.titles import canonical_target
+from linkcorpus.functions.titles import WHITE_SPACE, canonical_target, upper_first_if_lower
 
 
 def is_article(ns="ns", redirect="redirect", text="wikitext"):
@@ -33,6 +33,22 @@ def redirect_table(pages: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) ->
     return pairs.groupBy("source").agg(F.min("target").alias("target"))
 
 
+def template_usage_counts(articles: DataFrame) -> DataFrame:
+    """How often each template is used: ``template, uses, articles``, from raw wikitext.
+
+    Exactly two opening braces start a use. Its name runs to the next pipe, brace
+    or angle bracket and is written like a page title. Parser functions, whose
+    names start with ``#``, are left out.
+    """
+    starts = F.slice(F.split("text", r"(?<!\{)\{\{(?!\{)", -1), 2, 1 << 30)
+    names = F.transform(starts, lambda p: F.regexp_extract(p, r"^[^|{}<>]*+", 0))
+    uses = articles.select("page_id", F.explode(names).alias("name"))
+    title = upper_first_if_lower(F.btrim(F.translate("name", " ", "_"), F.lit(WHITE_SPACE + "_")))
+    named = uses.select("page_id", title.alias("template")).where("template != '' and not startswith(template, '#')")
+    per_article = named.groupBy("template", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_article.groupBy("template").agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("articles"))
+
+
 def canonicalize_targets(df: DataFrame, col: str = "target", link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
     """Make a column of raw link or redirect targets joinable (canonical after the prefix)."""
     return df.withColumn(col, canonical_target(F.col(col), link_prefix))

@@ -9,7 +9,8 @@ from linkcorpus.config import DEFAULT_LINK_PREFIX
 from linkcorpus.operators.pages import redirect_table
 from linkcorpus.plans.corpus import build_articles, page_partitioned, resolve_articles
 from linkcorpus.sources.corpus import write_corpus
-from linkcorpus.sources.dump import FAILFAST, drop_repeats, parse_dump, quarantine, usable_pages
+from linkcorpus.sources.dump import FAILFAST, parse_dump, quarantine, usable_pages
+from linkcorpus.streaming.versions import path_exists
 
 
 def dump_articles(pages: DataFrame, resolve: bool = True, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
@@ -25,6 +26,13 @@ def dump_articles(pages: DataFrame, resolve: bool = True, link_prefix: str = DEF
     return resolve_articles(articles, redirect_table(pages, link_prefix))
 
 
+def _refuse_existing(spark: SparkSession, paths: list[str | None], overwrite: bool) -> None:
+    """Fail before any input is read if an output exists and may not be replaced."""
+    found = [p for p in paths if p and not overwrite and path_exists(spark, p)]
+    if found:
+        raise FileExistsError(f"output exists: {', '.join(found)}")
+
+
 def process_dump(
     spark: SparkSession,
     src: str,
@@ -45,11 +53,12 @@ def process_dump(
     the join back both read them, so each article is cleaned once. Both are
     released after the write.
     """
+    _refuse_existing(spark, [dst, quarantine_path], overwrite)
     parsed = parse_dump(spark, src, name_glob).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [parsed]
     try:
         if quarantine_path:
-            quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
+            quarantine(parsed).write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
         pages = usable_pages(parsed, mode)
         articles = build_articles(pages, link_prefix)
         if resolve:
@@ -73,14 +82,14 @@ def dump_to_page_table(
 ) -> None:
     """Parse the dump once into a Parquet page table keyed by page id.
 
-    Identical elements count once; when different elements share a page id the
-    later one in (shard, offset) order is kept.
+    When elements share a page id, the last one in (shard, offset) order is kept.
     """
+    _refuse_existing(spark, [dst, quarantine_path], overwrite)
     parsed = parse_dump(spark, src, name_glob).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
-        pages = drop_repeats(usable_pages(parsed, mode), ["page_id"], ["shard", "offset"], keep="last")
+            quarantine(parsed).write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
+        pages = usable_pages(parsed, mode, last_per_page=True)
         (
             pages.select("page_id", "title", "ns", "redirect", "wikitext")
             .write.mode("overwrite" if overwrite else "errorifexists")

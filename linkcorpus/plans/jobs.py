@@ -38,7 +38,7 @@ def _raw_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Article pages of the page snapshot with their raw text."""
-    return _raw_articles(spark, folder)
+    return pg.select_articles(_wiki(spark, folder))
 
 
 def redirect_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +166,16 @@ def anchor_target_counts(spark: SparkSession, folder: str) -> DataFrame:
     return links.anchor_target_counts(_resolved(spark, folder, anchors=True))
 
 
+def anchor_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
+    """Anchor texts with several targets, the most ambiguous first."""
+    return links.anchor_ambiguity(_resolved(spark, folder, anchors=True), P)
+
+
+def template_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses of each template in the raw article texts."""
+    return pg.template_usage_counts(pg.select_articles(_wiki(spark, folder)))
+
+
 def link_target_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions and pages per resolved target."""
     return links.link_target_counts(_resolved(spark, folder))
@@ -353,8 +363,7 @@ def revision_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return edits.revision_chain_breaks(_wiki(spark, folder), _edits(spark, folder))
 
 
-def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The resolved corpus after the edit log, refreshed incrementally from the snapshot's corpus."""
+def _before_and_after_edits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     from linkcorpus.plans.refresh import refresh_corpus
 
     wiki = _wiki_text(spark, folder)
@@ -362,7 +371,19 @@ def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
     articles = corpus.page_partitioned(corpus.build_articles(wiki, P)).checkpoint(eager=True)
     base = corpus.resolve_articles(articles, pg.redirect_table(wiki, P), reuse="none")
     _, _, refreshed = refresh_corpus(wiki, _edits(spark, folder), articles, base, P)
-    return refreshed
+    return base, refreshed
+
+
+def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved corpus after the edit log, refreshed incrementally from the snapshot's corpus."""
+    return _before_and_after_edits(spark, folder)[1]
+
+
+def corpus_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What the edit log changes in the resolved corpus."""
+    from linkcorpus.plans.refresh import corpus_diff as diff
+
+    return diff(*_before_and_after_edits(spark, folder))
 
 
 # ---------------------------------------------------------------- models on the corpus

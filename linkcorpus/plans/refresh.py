@@ -62,3 +62,21 @@ def refresh_corpus(
     redo = resolve_articles(new_articles.join(affected, "page_id", "left_semi"), new_redirects, reuse="none")
     new_corpus = corpus.join(affected, "page_id", "left_anti").unionByName(redo.select(*corpus.columns))
     return current, new_articles, new_corpus
+
+
+def corpus_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Records added, removed or changed between two corpora, matched by page id.
+
+    Returns ``page_id, status, changed_fields, old_title, new_title``. Texts and
+    links are compared by their digests, so no text is shuffled.
+    """
+
+    def digests(corpus: DataFrame, side: str) -> DataFrame:
+        return corpus.select("page_id", F.struct("title", F.sha2("text", 256).alias("text"), F.sha2(F.to_json("links"), 256).alias("links")).alias(side))
+
+    both = digests(old, "old").join(digests(new, "new"), "page_id", "full_outer")
+    fields = F.array(*[F.when(F.col(f"old.{c}") != F.col(f"new.{c}"), F.lit(c)) for c in ("title", "text", "links")])
+    changed = F.array_compact(fields)
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(changed) > 0, "changed")
+    rows = both.select("page_id", status.alias("status"), changed.alias("changed_fields"), F.col("old.title").alias("old_title"), F.col("new.title").alias("new_title"))
+    return rows.where(F.col("status").isNotNull())

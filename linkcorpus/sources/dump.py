@@ -123,17 +123,21 @@ def drop_repeats(df: DataFrame, key: list[str], order: list[str], keep: str = "f
     return df.join(losers, order, "left_anti")
 
 
-def usable_pages(parsed: DataFrame, mode: str = FAILFAST) -> DataFrame:
-    """Parsed elements to pages: unusable ones fail the job (``failfast``) or are left out; identical ones once.
+def usable_pages(parsed: DataFrame, mode: str = FAILFAST, last_per_page: bool = False) -> DataFrame:
+    """Parsed elements to pages: unusable ones fail the job (``failfast``) or are left out.
 
-    ``parsed`` is read twice (the small winner computation and the rows), so
-    callers persist it when it comes from an expensive scan.
+    Identical elements count once; with ``last_per_page``, only the last element
+    of each page id counts. ``parsed`` is read twice (the small winner
+    computation and the rows), so callers persist it when it comes from an
+    expensive scan.
     """
     if mode.lower() == FAILFAST:
         parsed = parsed.withColumn(
             "reason", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparsable page: "), F.col("reason"))))
         )
-    pages = drop_repeats(parsed.where(F.col("reason").isNull()), ["xml_hash"], ["shard", "offset"])
+    usable = parsed.where(F.col("reason").isNull())
+    key, keep = ("page_id", "last") if last_per_page else ("xml_hash", "first")
+    pages = drop_repeats(usable, [key], ["shard", "offset"], keep)
     return pages.select("page_id", "title", "ns", "redirect", "wikitext", "shard", "offset")
 
 

@@ -112,6 +112,24 @@ def test_existing_output_is_refused_unless_overwrite(spark, scratch_dir):
     assert _as_dict(read_corpus(spark, dst)) == EXPECTED_RESOLVED
 
 
+def test_overwrite_replaces_the_quarantine_too(spark, scratch_dir):
+    src, dst, bad = (os.path.join(scratch_dir, name) for name in ("src", "out", "bad"))
+    write_dump(src, "d.xml", dump_text(PAGES))
+    for _ in range(2):
+        dump_to_page_table(spark, src, dst, quarantine_path=bad, overwrite=True)
+    with pytest.raises(FileExistsError):
+        dump_to_page_table(spark, src, dst + "-new", quarantine_path=bad)
+    assert not os.path.exists(dst + "-new")
+
+
+def test_last_element_of_a_page_id_wins(spark, scratch_dir):
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    first, other = (1, "A", "0", None, "first"), (1, "A", "0", None, "other")
+    write_dump(src, "d.xml", dump_text([first, other, first]))
+    dump_to_page_table(spark, src, dst)
+    assert [r.wikitext for r in spark.read.parquet(dst).collect()] == ["first"]
+
+
 def test_split_file_loses_and_repeats_nothing(spark, scratch_dir):
     many = [(i, f"Page {i}", "0", None, f"Text {i} [[Page {i + 1}]] " + "x" * (i % 50)) for i in range(1, 3001)]
     src = os.path.join(scratch_dir, "src")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 
 import textmodel
+from linkcorpus.operators import links, pages
 from linkcorpus.plans import jobs
+from linkcorpus.plans.refresh import corpus_diff
 from linkcorpus.sources.tables import read_table
 
 P = textmodel.P
@@ -77,3 +80,32 @@ def test_html_anchors_on_web_pages(spark, data_dir):
         text.append(html[last:])
         assert r.text == "".join(text)
         assert [[l.target, l.start, l.stop] for l in r.links] == links
+
+
+def test_template_usage(spark):
+    # Made-up wikitext: nested, unclosed and triple braces, a parser function, repeated uses.
+    rows = [(1, "{{cite web |a={{Cite_web}}}} {{{x}}} {{#if:a}}"), (2, "{{ cite web_ <!-- c -->}} {{ {{open"), (3, "none")]
+    df = spark.createDataFrame(rows, "page_id long, text string")
+    got = {tuple(r) for r in pages.template_usage_counts(df).collect()}
+    assert got == {("Cite_web", 3, 2), ("Open", 1, 1)}
+
+
+def test_anchor_ambiguity(spark):
+    mentions = [("a", "X"), ("a", "Y"), ("b", "X"), ("b", "X"), ("b", "Y"), ("c", "X"), ("d", "X"), ("d", "Y"), ("d", "X"), ("d", "Y")]
+    rows = [(n, anchor, P + target) for n, (anchor, target) in enumerate(mentions)] + [(99, "c", "x.org")]
+    df = spark.createDataFrame(rows, "page_id long, anchor string, target string")
+    got = sorted(tuple(r) for r in links.anchor_ambiguity(df).collect())
+    assert [(r[0], r[1], r[2], r[3]) for r in got] == [(1, "d", 4, 2), (2, "a", 2, 2), (3, "b", 3, 2)]
+    assert abs(got[2][4] + sum(p * math.log2(p) for p in (1 / 3, 2 / 3))) < 1e-12
+
+
+def test_corpus_diff(spark):
+    schema = "page_id long, title string, text string, links array<struct<target:string,start:int,stop:int>>"
+    old = spark.createDataFrame([(1, "A", "x", []), (2, "B", "y", [("t", 0, 1)]), (3, "C", "z", [])], schema)
+    new = spark.createDataFrame([(1, "A", "x", []), (2, "B2", "y", [("u", 0, 1)]), (4, "D", "w", [])], schema)
+    got = {r.page_id: tuple(r)[1:] for r in corpus_diff(old, new).collect()}
+    assert got == {
+        2: ("changed", ["title", "links"], "B", "B2"),
+        3: ("removed", [], "C", None),
+        4: ("added", [], None, "D"),
+    }
