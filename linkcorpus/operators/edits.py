@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linkcorpus.config import checkpoint_dir
+
 CONTENT_ACTIONS = ("create", "edit", "restore")
 
 
@@ -109,13 +111,28 @@ def current_pages(state: DataFrame) -> DataFrame:
 
 
 def latest_page_state(pages: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply de-duplicated events to the page snapshot: the current page table.
+    """Apply events to the page snapshot: the current page table.
 
     create/edit/restore set the page from the event (title with ``_``, wikitext
     null for redirects, ``rev_ts`` = event time); move renames an existing page;
-    delete removes it; protect and unknown actions change nothing.
+    delete removes it; protect and unknown actions change nothing. Repeated
+    deliveries of an event are harmless.
+
+    The last events per page are found without their texts. Only the texts that
+    end up in the page table are fetched afterwards, and the snapshot's texts
+    stay where they are as long as the changes are few enough to be broadcast.
     """
-    return current_pages(merge_states(snapshot_state(pages), events_to_state(events)))
+    changes = events_to_state(events.withColumn("wikitext", F.lit(None).cast("string"))).drop("s")
+    last = changes.where(F.col("e").isNotNull() & F.col("e.redirect").isNull()).select(F.col("e.id").alias("event_id"))
+    texts = events.select("event_id", "page_id", "wikitext").join(last, "event_id", "left_semi").dropDuplicates(["event_id"])
+    changes = changes.join(texts.select("page_id", F.col("wikitext").alias("__text")), "page_id", "left").select(
+        "page_id", F.when(F.col("e").isNotNull(), F.col("e").withField("wikitext", F.col("__text"))).alias("e"), "d", "m"
+    )
+    known = pages.join(changes, "page_id", "left").select(
+        "page_id", "e", "d", "m", F.struct("title", "ns", "redirect", "wikitext", "rev_id", "rev_ts").cast(SNAPSHOT_TYPE).alias("s")
+    )
+    created = changes.join(pages.select("page_id"), "page_id", "left_anti").withColumn("s", F.lit(None).cast(SNAPSHOT_TYPE))
+    return current_pages(known.unionByName(created))
 
 
 def _carry(rows: DataFrame, value: F.Column, name: str, keep_nulls: bool = False) -> DataFrame:
@@ -147,8 +164,10 @@ def title_versions(pages: DataFrame, events: DataFrame, bucket: str = "hour") ->
     order. A page's events are split into time buckets so a page holding a
     large share of the log is spread over many groups: running values are
     taken inside each bucket and completed with the value carried from the
-    page's earlier buckets. A version starts wherever the state changes.
+    page's earlier buckets. A version starts wherever the state changes. The
+    event rows, which carry no texts, are checkpointed between these steps.
     """
+    checkpoint_dir(pages.sparkSession)
     act = F.col("action")
     relevant = events.where(act.isin(*CONTENT_ACTIONS, "delete", "move")).select(
         "page_id", "event_ts", "event_id", "action", F.translate("title", " ", "_").alias("title")
@@ -163,26 +182,25 @@ def title_versions(pages: DataFrame, events: DataFrame, bucket: str = "hour") ->
     rows = snap.unionByName(relevant).withColumn(
         "b", F.coalesce(F.date_trunc(bucket, "event_ts"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
     )
+    rows = rows.withColumn(
+        "__ex", F.when(act.isin(*CONTENT_ACTIONS, "delete", "snapshot"), act != "delete")
+    ).checkpoint()
     in_b = Window.partitionBy("page_id", "b").orderBy(F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
     running = in_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    sets_existence = F.when(act.isin(*CONTENT_ACTIONS, "delete", "snapshot"), act != "delete")
-    rows = _carry(rows.withColumn("__ex", sets_existence), F.col("__ex"), "__ex_before")
+    rows = _carry(rows, F.col("__ex"), "__ex_before")
     rows = rows.withColumn(
         "exists", F.coalesce(F.last("__ex", ignorenulls=True).over(running), F.col("__ex_before"), F.lit(False))
     )
     # The title in force: content events and snapshots set it; moves set it when the page exists.
     sets_title = F.when(act.isin(*CONTENT_ACTIONS, "snapshot") | ((act == "move") & F.col("exists")), F.col("title"))
-    rows = _carry(rows.withColumn("__t", sets_title), F.col("__t"), "__t_before")
+    rows = _carry(rows.withColumn("__t", sets_title).checkpoint(), F.col("__t"), "__t_before")
     rows = rows.withColumn("cur_title", F.coalesce(F.last("__t", ignorenulls=True).over(running), F.col("__t_before")))
-    rows = rows.withColumn("state", F.when(F.col("exists"), F.col("cur_title")))
-    rows = _carry(rows, F.col("state"), "__s_before", keep_nulls=True)
-    rows = rows.join(rows.groupBy("page_id").agg(F.min("b").alias("__b0")), "page_id")
+    rows = rows.select("page_id", "b", "event_ts", "event_id", F.when(F.col("exists"), F.col("cur_title")).alias("state"))
+    rows = _carry(rows.checkpoint(), F.col("state"), "__s_before", keep_nulls=True)
     rows = rows.withColumn("first_in_b", F.row_number().over(in_b) == 1).withColumn("prev_in_b", F.lag("state").over(in_b))
     prev_state = F.when(F.col("first_in_b"), F.col("__s_before")).otherwise(F.col("prev_in_b"))
-    first_ever = F.col("first_in_b") & (F.col("b") == F.col("__b0"))
-    rows = rows.withColumn("__change", first_ever | ~F.col("state").eqNullSafe(prev_state))
-    changes = rows.where("__change").select("page_id", "event_ts", "event_id", "state")
+    changes = rows.where(~F.col("state").eqNullSafe(prev_state)).select("page_id", "event_ts", "event_id", "state")
     by_time = Window.partitionBy("page_id").orderBy(F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first())
     bounds = changes.withColumn("valid_to", F.lead("event_ts").over(by_time))
     return bounds.where(F.col("state").isNotNull()).select(
@@ -246,7 +264,52 @@ def revision_chain_breaks(pages: DataFrame, events: DataFrame, bucket: str = "ho
     )
 
 
+def large_removals(pages: DataFrame, events: DataFrame, share: float = 0.1, bucket: str = "hour") -> DataFrame:
+    """Edits that leave at most ``share`` of a page's text: ``event_id, page_id, old_bytes, new_bytes``.
+
+    Sizes are UTF-8 bytes, 0 for a null text, and the size before an edit is that
+    of the page's previous revision, the snapshot's at first. Edits that turn a
+    page into a redirect are left out but count as previous revisions. Texts are
+    measured where they are read and never shuffled; a page's revisions are split
+    into time buckets, each completed with the last size of the one before.
+    """
+    size = F.coalesce(F.octet_length("wikitext"), F.lit(0)).cast("bigint").alias("new_bytes")
+    revisions = events.where(F.col("action").isin(*CONTENT_ACTIONS)).select(
+        "page_id", "event_ts", "event_id", ((F.col("action") == "edit") & F.col("redirect").isNull()).alias("reported"), size
+    ).dropDuplicates(["event_id"])
+    start = pages.select(
+        "page_id", F.lit(None).cast("timestamp").alias("event_ts"), F.lit(None).cast("bigint").alias("event_id"),
+        F.lit(False).alias("reported"), size,
+    )
+    rows = start.unionByName(revisions).withColumn(
+        "b", F.coalesce(F.date_trunc(bucket, "event_ts"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    )
+    checkpoint_dir(pages.sparkSession)
+    rows = _carry(rows.checkpoint(), F.col("new_bytes"), "__before", keep_nulls=True)
+    in_bucket = Window.partitionBy("page_id", "b").orderBy("event_ts", "event_id")
+    sized = rows.withColumn("old_bytes", F.coalesce(F.lag("new_bytes").over(in_bucket), "__before"))
+    return sized.where(F.col("reported") & (F.col("old_bytes") > 0) & (F.col("new_bytes") <= F.col("old_bytes") * share)).select(
+        "event_id", "page_id", "old_bytes", "new_bytes"
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for tests.
+LARGE_REMOVALS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, page_id, event_ts, action, redirect, wikitext FROM page_edits),
+r AS (
+  SELECT event_id, page_id, event_ts, action, redirect, coalesce(strlen(wikitext), 0) AS new_bytes
+  FROM e WHERE action IN ('create', 'edit', 'restore')
+  UNION ALL
+  SELECT NULL, page_id, NULL, 'snapshot', NULL, coalesce(strlen(wikitext), 0) FROM wiki_pages
+),
+p AS (
+  SELECT *, lag(new_bytes) OVER (PARTITION BY page_id ORDER BY event_ts NULLS FIRST, event_id NULLS FIRST) AS old_bytes
+  FROM r
+)
+SELECT event_id, page_id, old_bytes, new_bytes
+FROM p WHERE action = 'edit' AND redirect IS NULL AND old_bytes > 0 AND 10 * new_bytes <= old_bytes
+"""
+
 EDIT_DEDUP_SQL = """
 SELECT DISTINCT * FROM page_edits
 """

@@ -130,14 +130,10 @@ def orphan_articles(articles: DataFrame, edges: DataFrame) -> DataFrame:
 
 def reciprocal_links(edges: DataFrame) -> DataFrame:
     """Pairs of distinct pages linking to each other: ``page_a < page_b`` with both counts."""
-    e = edges.where(F.col("src_page_id") != F.col("dst_page_id"))
-    ab = e.where(F.col("src_page_id") < F.col("dst_page_id")).select(
-        F.col("src_page_id").alias("page_a"), F.col("dst_page_id").alias("page_b"), F.col("mentions").alias("mentions_ab")
-    )
-    ba = e.where(F.col("src_page_id") > F.col("dst_page_id")).select(
-        F.col("dst_page_id").alias("page_a"), F.col("src_page_id").alias("page_b"), F.col("mentions").alias("mentions_ba")
-    )
-    return ab.join(ba, ["page_a", "page_b"]).select("page_a", "page_b", "mentions_ab", "mentions_ba")
+    src, dst, mentions = F.col("src_page_id"), F.col("dst_page_id"), F.col("mentions")
+    pairs = edges.where(src != dst).groupBy(F.least(src, dst).alias("page_a"), F.greatest(src, dst).alias("page_b"))
+    both = pairs.agg(F.sum(F.when(src < dst, mentions)).alias("mentions_ab"), F.sum(F.when(src > dst, mentions)).alias("mentions_ba"))
+    return both.where(F.col("mentions_ab").isNotNull() & F.col("mentions_ba").isNotNull())
 
 
 def self_links(edges: DataFrame) -> DataFrame:

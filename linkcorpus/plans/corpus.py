@@ -3,10 +3,10 @@
 ``build_articles`` is a narrow plan (no shuffle). Resolving redirects adds the
 three shuffles the job inherently needs: mentions to redirect sources, mentions
 back to their article, and one shuffle of the articles by page id. The cleaned
-articles are hash-partitioned by page id and materialised once (checkpointed to
-the shared checkpoint folder, or persisted when the caller manages the
-lifetime); the mention branch and the join back both read that copy, so each
-article is cleaned once and the final join needs no further shuffle of the text.
+articles are materialised once (checkpointed to the shared checkpoint folder, or
+persisted when the caller manages the lifetime); the mention branch and the join
+back both read that copy, so each article is cleaned once and its text shuffled
+once at most.
 """
 
 from __future__ import annotations
@@ -46,14 +46,15 @@ def resolve_articles(
 
     Text and offsets are unchanged. Articles without links are dropped unless
     ``keep_unlinked``. ``reuse`` says how the articles are kept for their two
-    readers: ``"checkpoint"`` hash-partitions them by page id and checkpoints
-    them eagerly (reliable, lineage cut); ``"none"`` reads ``articles`` as given,
-    for a caller that has already persisted or checkpointed them.
+    readers: ``"checkpoint"`` checkpoints them eagerly (reliable, lineage cut)
+    and leaves them in place, since a checkpoint forgets how rows were
+    partitioned; ``"none"`` reads ``articles`` as given, for a caller that has
+    already persisted or checkpointed them.
     """
     by_page = articles
     if reuse == "checkpoint":
         checkpoint_dir(articles.sparkSession)
-        by_page = page_partitioned(articles).checkpoint(eager=True)
+        by_page = articles.checkpoint(eager=True)
     resolved = resolve_redirects(link_mentions(by_page), redirects)
     return attach_links(by_page, collect_links(resolved), keep_unlinked)
 

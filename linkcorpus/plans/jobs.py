@@ -239,12 +239,27 @@ def dump_shard_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.dump_shard_audit(read_table(spark, folder, "dump_shards"), read_table(spark, folder, "dump_pages"))
 
 
+def dump_corpus_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump elements per shard by what became of them on the way to the corpus."""
+    return audit.dump_corpus_accounting(spread(read_table(spark, folder, "dump_pages")))
+
+
+def redirect_table_from_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The redirect alias table of the dump, to compare with the snapshot's."""
+    return pg.redirect_table(audit.dump_pages_table(read_table(spark, folder, "dump_pages")), P)
+
+
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Pages added, removed or changed between the dump and the later snapshot."""
     old = audit.dump_pages_table(read_table(spark, folder, "dump_pages"))
     return audit.snapshot_diff(old, _wiki(spark, folder))
 
 
+def link_density_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of content namespaces with unusually many or few links for their length."""
+    return audit.link_density_outliers(_wiki_text(spark, folder), read_table(spark, folder, "namespaces"), P)
+
+
 def _raw_and_built(spark: SparkSession, folder: str) -> DataFrame:
     arts = _raw_articles(spark, folder).withColumn("raw", F.col("text"))
     return cleaning.annotate(arts, "text", P)
@@ -340,7 +355,12 @@ def edit_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_page_state(spark: SparkSession, folder: str) -> DataFrame:
     """The page table after applying the edit log."""
-    return edits.latest_page_state(_wiki(spark, folder), _edits(spark, folder))
+    return edits.latest_page_state(_wiki(spark, folder), read_table(spark, folder, "page_edits"))
+
+
+def large_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits that remove at least nine tenths of a page's text."""
+    return edits.large_removals(_wiki(spark, folder), read_table(spark, folder, "page_edits"))
 
 
 def title_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +388,7 @@ def _before_and_after_edits(spark: SparkSession, folder: str) -> tuple[DataFrame
 
     wiki = _wiki_text(spark, folder)
     checkpoint_dir(spark)
-    articles = corpus.page_partitioned(corpus.build_articles(wiki, P)).checkpoint(eager=True)
+    articles = corpus.build_articles(wiki, P).checkpoint(eager=True)
     base = corpus.resolve_articles(articles, pg.redirect_table(wiki, P), reuse="none")
     _, _, refreshed = refresh_corpus(wiki, _edits(spark, folder), articles, base, P)
     return base, refreshed

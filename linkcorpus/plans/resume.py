@@ -1,26 +1,29 @@
 """A restartable dump-to-corpus run without redirect resolution.
 
-Without redirects every shard converts independently, so the run processes
-shards in batches, each batch one Spark job writing its shards' records into
-one folder per shard. After the job commits, a marker per shard is written to
-``<dst>/_done``. A restarted run skips shards with a marker and rewrites the
-folders of any others, so output only counts for completed shards and the
-final corpus equals one uninterrupted run.
+Without redirects every shard converts independently. The run takes the shards
+in batches, one Spark job each, and writes a batch's records to a folder of its
+own. After the job has committed, every shard of the batch gets a marker below
+``<dst>/_done`` that names the folder. A restarted run leaves marked shards alone
+and converts the others into new folders, so the output of a run that stopped
+halfway never counts. Elements that occur in several shards are published once.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import uuid
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX, spread
-from linkcorpus.plans.corpus import build_articles
+from linkcorpus.operators.cleaning import annotate
+from linkcorpus.operators.pages import is_article
 from linkcorpus.sources.corpus import RECORD_SCHEMA
-from linkcorpus.sources.dump import FAILFAST, parse_elements, scan_dump, usable_pages
-from linkcorpus.streaming.versions import list_children, path_exists, touch
+from linkcorpus.sources.dump import FAILFAST, drop_repeats, parse_elements, scan_dump, usable_pages
+from linkcorpus.streaming.versions import list_children, touch
 
 
 def shard_files(spark: SparkSession, src: str) -> dict[str, str]:
@@ -34,12 +37,23 @@ def shard_files(spark: SparkSession, src: str) -> dict[str, str]:
     return out
 
 
-def _done_marker(dst: str, shard: str) -> str:
-    return f"{dst}/_done/{quote(shard, safe='')}"
+def _finished(spark: SparkSession, dst: str) -> dict[str, str]:
+    """Finished shards and the batch folder that holds their records."""
+    markers = [name.split("@", 1) for name in list_children(spark, f"{dst}/_done")]
+    return {unquote(shard): batch for batch, shard in markers}
 
 
-def _shard_dir(dst: str, shard: str) -> str:
-    return f"{dst}/data/shard={quote(shard, safe='')}"
+def _convert(spark: SparkSession, files: dict[str, str], out: str, mode: str, link_prefix: str) -> None:
+    """Write the records of some shards, each with its shard and the hash of its page element."""
+    elements = [scan_dump(spark, path).withColumn("shard", F.lit(shard)) for shard, path in files.items()]
+    # Persisted because the search for repeated elements and the articles both read it.
+    parsed = parse_elements(spread(reduce(DataFrame.unionByName, elements))).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pages = usable_pages(parsed, mode).where(is_article())
+        articles = annotate(pages.select("shard", "xml_hash", "title", F.col("wikitext").alias("text")), "text", link_prefix)
+        articles.write.parquet(out)
+    finally:
+        parsed.unpersist()
 
 
 def process_dump_resumable(
@@ -57,36 +71,32 @@ def process_dump_resumable(
     Returns ``{"done": [...], "processed": [...], "missing": [...]}`` where
     ``missing`` are shard names in ``listed`` that have no input files.
     ``max_batches`` stops after that many batches (the rest is left for a
-    later run).
+    later run). ``read_completed`` gives the corpus of the finished shards.
     """
     files = shard_files(spark, src)
-    missing = sorted(set(listed or []) - set(files))
-    pending = [s for s in sorted(files) if not path_exists(spark, _done_marker(dst, s))]
-    processed = []
-    for i in range(0, len(pending), batch_size):
-        if max_batches is not None and i // batch_size >= max_batches:
-            break
-        batch = pending[i : i + batch_size]
-        for shard in batch:
-            # Persisted so the shard is decompressed and parsed once for its two readers.
-            parsed = parse_elements(spread(scan_dump(spark, files[shard])).withColumn("shard", F.lit(shard)))
-            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                records = build_articles(usable_pages(parsed, mode), link_prefix).select("title", "text", "links")
-                records.write.mode("overwrite").option("compression", "gzip").json(_shard_dir(dst, shard))
-            finally:
-                parsed.unpersist()
-        for shard in batch:
-            touch(spark, _done_marker(dst, shard))
-        processed += batch
-    done = [s for s in sorted(files) if path_exists(spark, _done_marker(dst, s))]
-    return {"done": done, "processed": processed, "missing": missing}
+    finished = _finished(spark, dst)
+    pending = sorted(set(files) - set(finished))
+    batches = [pending[at : at + batch_size] for at in range(0, len(pending), batch_size)][:max_batches]
+    for shards in batches:
+        batch = f"batch-{uuid.uuid4().hex[:12]}"
+        _convert(spark, {shard: files[shard] for shard in shards}, f"{dst}/{batch}", mode, link_prefix)
+        for shard in shards:
+            touch(spark, f"{dst}/_done/{batch}@{quote(shard, safe='')}")
+    processed = [shard for shards in batches for shard in shards]
+    return {
+        "done": sorted((set(finished) & set(files)) | set(processed)),
+        "processed": processed,
+        "missing": sorted(set(listed or []) - set(files)),
+    }
 
 
 def read_completed(spark: SparkSession, dst: str) -> DataFrame:
-    """The corpus records of completed shards only."""
-    done = list_children(spark, f"{dst}/_done")
-    paths = [f"{dst}/data/shard={name}" for name in done]
-    if not paths:
+    """The corpus records of completed shards only, those of repeated page elements once."""
+    shards: dict[str, list[str]] = {}
+    for shard, batch in _finished(spark, dst).items():
+        shards.setdefault(batch, []).append(shard)
+    if not shards:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).json(paths)
+    parts = [spark.read.parquet(f"{dst}/{batch}").where(F.col("shard").isin(names)) for batch, names in shards.items()]
+    records = drop_repeats(reduce(DataFrame.unionByName, parts), ["xml_hash"], ["shard", "xml_hash"])
+    return records.select("title", "text", "links")

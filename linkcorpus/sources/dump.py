@@ -138,12 +138,12 @@ def usable_pages(parsed: DataFrame, mode: str = FAILFAST, last_per_page: bool =
     usable = parsed.where(F.col("reason").isNull())
     key, keep = ("page_id", "last") if last_per_page else ("xml_hash", "first")
     pages = drop_repeats(usable, [key], ["shard", "offset"], keep)
-    return pages.select("page_id", "title", "ns", "redirect", "wikitext", "shard", "offset")
+    return pages.select("page_id", "title", "ns", "redirect", "wikitext", "shard", "offset", "xml_hash")
 
 
 def parse_dump(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
-    """Scan and parse the dump files under ``path`` (spread over all cores when the files are few)."""
-    return parse_elements(spread(scan_dump(spark, path, name_glob)))
+    """Scan and parse the dump files under ``path``, without the raw elements (spread over all cores when the files are few)."""
+    return parse_elements(spread(scan_dump(spark, path, name_glob))).drop("xml")
 
 
 def read_pages(

@@ -192,6 +192,17 @@ def test_resumable_run_equals_one_run(spark, scratch_dir):
     assert _as_dict(read_completed(spark, dst)) == EXPECTED_UNRESOLVED
 
 
+def test_resumed_run_publishes_an_element_of_two_shards_once(spark, scratch_dir):
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    write_dump(src, "a.xml.bz2", dump_text(PAGES[:3]), "bz2")
+    write_dump(src, "b.xml.bz2", dump_text(PAGES[2:]), "bz2")
+    write_dump(src, "c.xml.bz2", dump_text(PAGES[:1]), "bz2")
+    process_dump_resumable(spark, src, dst, batch_size=2, max_batches=1)
+    assert process_dump_resumable(spark, src, dst)["done"] == ["a.xml.bz2", "b.xml.bz2", "c.xml.bz2"]
+    titles = sorted(r.title for r in read_completed(spark, dst).collect())
+    assert titles == sorted(EXPECTED_UNRESOLVED)
+
+
 def test_dump_rows_parse_like_files(spark, data_dir):
     from linkcorpus.sources.tables import read_table
 

@@ -65,6 +65,18 @@ def test_latest_state_matches_replay(tables):
             assert row[k] == v, (pid, k)
 
 
+def test_latest_state_keeps_texts_out_of_aggregates(tables):
+    folder, pages, _ = tables
+    raw = read_table(pages.sparkSession, folder, "page_edits")
+    state = ed.latest_page_state(pages, raw)
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    # Only the texts that win, one row per event, are ever grouped.
+    assert not [line for line in plan.splitlines() if "Aggregate [page_id" in line and "wikitext#" in line]
+    assert sorted(state.select("page_id", "rev_id").collect()) == sorted(
+        ed.latest_page_state(pages, ed.edit_dedup(raw)).select("page_id", "rev_id").collect()
+    )
+
+
 @pytest.mark.parametrize("bucket", ["hour", "year"])
 def test_title_versions_match_replay(tables, bucket):
     _, pages, events = tables
@@ -112,6 +124,7 @@ def _norm(v):
         (ed.LATE_EDITS_SQL, lambda p, e: ed.late_edits(e)),
         (ed.MOST_EDITED_PAGES_SQL, lambda p, e: ed.most_edited_pages(e)),
         (ed.EDIT_DEDUP_SQL, lambda p, e: e),
+        (ed.LARGE_REMOVALS_SQL, ed.large_removals),
     ],
 )
 def test_edit_jobs_match_sql(tables, sql, job):

@@ -7,12 +7,14 @@ import os
 import xml.etree.ElementTree as ET
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import textmodel
 from linkcorpus.operators import audit, pages, sketches
 from linkcorpus.plans import corpus, jobs
+from linkcorpus.sources.dump import parse_elements
 from linkcorpus.sources.tables import read_table
 
 P = textmodel.P
@@ -127,10 +129,38 @@ def test_markup_anomalies(spark):
         (4, "[[Image:a|x [[b]] y]] {{t"),
         (5, "[[file:a|x [[File:b|y]] z"),
         (6, "{{a|[[File:x|y}} [[b]]"),
+        (7, "[[File:a|x [[File:b|y [[c]] ]]"),
+        (8, "[[File:a|x [[File:b|y [[c]] ]] ]]"),
     ]
     df = spark.createDataFrame(rows, "page_id long, text string")
     got = {r.page_id: (r.unclosed_template, r.unclosed_embed) for r in audit.markup_anomalies(df).collect()}
-    assert got == {2: (True, False), 3: (False, True), 4: (True, False), 5: (False, True)}
+    assert got == {2: (True, False), 3: (False, True), 4: (True, False), 5: (False, True), 7: (False, True)}
+
+
+def test_dump_accounting_adds_up(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = jobs.dump_corpus_accounting(spark, folder).collect()
+    per_shard = dict(_duck(folder).execute("SELECT shard, count(*) FROM dump_pages GROUP BY shard").fetchall())
+    assert {s: sum(r.elements for r in got if r.shard == s) for s in per_shard} == per_shard
+    total = lambda outcome: sum(r.elements for r in got if r.outcome == outcome)
+    assert total("malformed") == jobs.page_parse_quarantine(spark, folder).count()
+    elements = parse_elements(read_table(spark, folder, "dump_pages")).where("reason is null").dropDuplicates(["xml_hash"])
+    assert total("published") == corpus.page_table_to_corpus(elements).count()
+    assert total("redirect") == elements.where("redirect is not null").count()
+
+
+def test_link_density_outliers(spark):
+    # Made-up pages: one word of text per link, but for the page without any and a dense one.
+    texts = [" ".join(["[[a]]"] * n + ["word"] * (40 - n)) for n in (3, 4, 4, 5, 5, 6, 6, 7, 0, 38)]
+    rows = [(n, "0", None, t) for n, t in enumerate(texts)] + [(50, "4", None, "[[a]]"), (51, "0", None, ""), (52, "0", "B", None)]
+    table = spark.createDataFrame(rows, "page_id long, ns string, redirect string, wikitext string")
+    names = spark.createDataFrame([(0, True), (4, False)], "ns_key int, is_content boolean")
+    density = {n: 1000 * t.count("[[") / len(t.replace("[[", "").replace("]]", "")) for n, t in enumerate(texts)}
+    q1, q3 = np.percentile(list(density.values()), [25, 75])
+    lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    got = {r.page_id: (r.density, r.lower, r.upper) for r in audit.link_density_outliers(table, names).collect()}
+    assert got.keys() == {n for n, d in density.items() if not lower <= d <= upper} and 9 in got
+    assert all(row == pytest.approx((density[n], lower, upper)) for n, row in got.items())
 
 
 def test_snapshot_diff(spark):
