@@ -11,14 +11,14 @@ worker and reused.
 from __future__ import annotations
 
 import math
-import re
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 CACHED_WORDS = 500_000
 _BITS = 48
 

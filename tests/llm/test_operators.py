@@ -182,6 +182,12 @@ def test_languages_on_held_out_documents(spark, data_dir, odd):
     assert {r.lang_pred for r in language_id.identify_languages(odd).where("doc_id < 4").collect()} == {"und"}
 
 
+def test_numerals_are_no_letters():
+    model = language_id.LanguageModel({"aa": ["one", "two"], "bb": ["uno", "dos"]})
+    assert model.predict("½ ²") == model.predict("12 Ⅷ _ !") == (language_id.UNDETERMINED, 0.0)
+    assert model.predict("two²")[0] == "aa"
+
+
 def test_suffix_automaton_counts_longest_matches():
     automaton = language_id.SuffixAutomaton("abcabd")
     assert [automaton.phrases(t) for t in ("abcabd", "abd", "abab", "cabx", "x")] == [1, 1, 2, 2, 1]
