@@ -48,6 +48,11 @@ def test_closure_on_snapshot(spark, data_dir):
     assert double == {s: table[t] for s, t in table.items() if t in table}
 
 
+def test_reciprocal_links_keep_the_counts_of_both_directions(spark):
+    edges = spark.createDataFrame([(1, 2, 5), (2, 1, 3), (3, 1, 4), (2, 2, 9)], "src_page_id long, dst_page_id long, mentions long")
+    assert [tuple(r) for r in graph.reciprocal_links(edges).collect()] == [(1, 2, 5, 3)]
+
+
 def test_graph_jobs_match_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     wiki = read_table(spark, folder, "wiki_pages")
@@ -72,8 +77,8 @@ def test_graph_jobs_match_brute_force(spark, data_dir):
     aedges = {(s, d) for (s, d) in edges if s != d and s in articles and d in articles}
     orphans = {r.page_id for r in graph.orphan_articles(jobs.select_articles(spark, folder), edges_df).collect()}
     assert orphans == articles - {d for _, d in aedges}
-    recip = {(r.page_a, r.page_b) for r in graph.reciprocal_links(edges_df).collect()}
-    assert recip == {(a, b) for (a, b) in edges if a < b and (b, a) in edges}
+    recip = {tuple(r) for r in graph.reciprocal_links(edges_df).collect()}
+    assert recip == {(a, b, edges[a, b], edges[b, a]) for (a, b) in edges if a < b and (b, a) in edges}
     assert {r.page_id: r.mentions for r in graph.self_links(edges_df).collect()} == {s: m for (s, d), m in edges.items() if s == d}
 
     # Components by union-find.
