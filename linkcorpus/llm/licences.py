@@ -1,11 +1,11 @@
-"""Find licence statements with a trained paragraph classifier.
-
-A logistic regression on single words and word pairs tells the licence family of
-a paragraph. It learns from statements written out from the licences' names and
-from paragraphs that state no licence. A paragraph whose best family isn't likely
-enough is unknown; the bar is set on the paragraphs without a licence. What is
-left must also contain the words of one of the family's names. All steps are
-Spark's own DataFrame and ML functions.
+"""Find licence statements with a trained paragraph classifier and the licences' own texts.
+
+A logistic regression on single words and word pairs tells whether a paragraph
+states a licence. It learns from the licences' texts and notices, from statements
+written out from their names, and from paragraphs that state no licence; the bar
+is set on the latter. The families of a statement are those it names. One that
+names none is compared with each family's texts by the runs of words they share.
+Version numbers don't matter. All steps are Spark's own DataFrame and ML functions.
 """
 
 from __future__ import annotations
@@ -19,20 +19,96 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Names by which statements call the licences of each family.
+# Names by which statements call the licences of each family. A longer name counts before one within it.
 NAMES = {
-    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPLv3"],
-    "Apache": ["Apache License", "Apache Software License", "Apache-2.0"],
-    "BSD": ["BSD License", "3-Clause BSD License", "BSD-2-Clause"],
-    "CC-BY": ["Creative Commons Attribution 4.0", "CC BY 4.0", "CC-BY"],
-    "CC-BY-NC": ["Creative Commons Attribution NonCommercial", "CC BY-NC 4.0", "CC BY-NC-SA 4.0"],
-    "CC-BY-SA": ["Creative Commons Attribution ShareAlike", "CC BY-SA 4.0", "CC-BY-SA"],
-    "CC0": ["Creative Commons Zero", "CC0 1.0", "CC0"],
-    "GPL": ["GNU General Public License", "GNU GPL", "GPLv3", "GPL-2.0"],
-    "ISC": ["ISC License"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1"],
-    "MIT": ["MIT License", "MIT licence"],
-    "MPL": ["Mozilla Public License", "MPL 2.0"],
+    "AGPL": ["GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL"],
+    "Apache": ["Apache License", "Apache Software License", "Licensed under Apache"],
+    "BSD": ["BSD License"],
+    "CC-BY": ["Creative Commons Attribution", "Creative Commons BY", "CC BY", "creativecommons.org/licenses/by"],
+    "CC-BY-NC": [
+        "Creative Commons Attribution NonCommercial",
+        "Creative Commons Attribution Non-Commercial",
+        "Creative Commons BY-NC",
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "creativecommons.org/licenses/by-nc",
+    ],
+    "CC-BY-ND": [
+        "Creative Commons Attribution NoDerivatives",
+        "Creative Commons Attribution NoDerivs",
+        "Creative Commons BY-ND",
+        "CC BY-ND",
+        "creativecommons.org/licenses/by-nd",
+    ],
+    "CC-BY-SA": [
+        "Creative Commons Attribution ShareAlike",
+        "Creative Commons Attribution Share Alike",
+        "Creative Commons BY-SA",
+        "CC BY-SA",
+        "creativecommons.org/licenses/by-sa",
+    ],
+    "CC0": ["Creative Commons Zero", "CC0", "creativecommons.org/publicdomain/zero"],
+    "GPL": ["GNU General Public License", "General Public License", "GNU GPL", "GPL"],
+    "ISC": ["ISC License", "Identifier: ISC"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "Lesser General Public License",
+        "GNU Library General Public License",
+        "Library General Public License",
+        "GNU LGPL",
+        "LGPL",
+    ],
+    "MIT": ["MIT License", "Identifier: MIT", "under MIT", "under the MIT", "Expat License"],
+    "MPL": ["Mozilla Public License", "MPL"],
+}
+_AS_IS = """
+    IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
+    OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the {1} as published by the Free Software
+    Foundation, either version 3 of the License, or (at your option) any later version. This {0} is distributed in the hope that it will
+    be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+    the {1} for more details. You should have received a copy of the {1} along with this {0}. If not, see https://www.gnu.org/licenses/."""
+# Texts and notices of the licences.
+TEXTS = {
+    "AGPL": _GNU.format("program", "GNU Affero General Public License"),
+    "Apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+        License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
+        agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
+        OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the
+        License.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the
+        copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+        IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+        ARE DISCLAIMED."""
+    + _AS_IS,
+    "CC0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work. The
+        person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to the
+        work worldwide under copyright law, including all related and neighboring rights, to the extent allowed by law. You can copy,
+        modify, distribute and perform the work, even for commercial purposes, all without asking permission.""",
+    "GPL": _GNU.format("program", "GNU General Public License"),
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE
+        AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN
+        NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+        RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "LGPL": _GNU.format("library", "GNU Lesser General Public License"),
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+        to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+        OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed
+        with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 STATEMENTS = [
     "Licensed under the {}.",
@@ -44,6 +120,8 @@ STATEMENTS = [
     "SPDX-License-Identifier: {}",
     "Copyright the authors. This project is made available under a {} license.",
     "Permission to copy and modify is granted under the {}.",
+    "License: {}",
+    "Licensed under {}.",
 ]
 OTHERS = [
     "You need a driving licence to rent a car.",
@@ -55,30 +133,56 @@ OTHERS = [
     "Her poetic licence with the public was general knowledge.",
     "The software licence agreement must be signed before the version is installed.",
     "A copy of the license plate was sent to the police.",
+    "The GNU General Public License was written by Richard Stallman in 1989.",
+    "Lawyers compared the MIT License with the Apache License in a long article.",
 ]
 # Words of which a licence statement has at least one.
 MARKS = r"(?i)licen[sc]|copyright|permission|spdx|redistribut|released under|available under|distributed under"
-UNKNOWN = "unknown"
+# Rewritten before words are cut: short names that are words elsewhere (when written as names), British spelling, versions.
+REWRITTEN = [
+    (r"\b(MIT\b|ISC\b|BSD\b|[Aa]pache(?=[ -]?v?[0-9]))(?!\W+(?:[Ss]oftware )?[Ll]icen)", "$1 license "),
+    (r"(?i)licenc", "licens"),
+    (r"(?i)\b([al]?gpl|mpl|apache|bsd|)v?[0-9][0-9.]*\b", "$1 "),
+]
+# Words in a run that a paragraph and a licence's text are compared by, and how many runs make a full match.
+RUN, FULL = 4, 8
+PIECE = 12
 
 
 def _words(text: Column) -> Column:
+    for pattern, by in REWRITTEN:
+        text = F.regexp_replace(text, pattern, by)
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _plain_words(text: str) -> list[str]:
+    """The same words of one of the texts above."""
+    for pattern, by in REWRITTEN:
+        text = re.sub(pattern, by.replace("$", "\\"), text)
+    return re.findall("[a-z0-9]+", text.lower())
+
+
 def _terms(words: Column) -> Column:
     """Words and pairs of neighbours."""
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(words, F.filter(pairs, lambda p: F.instr(p, " ") > 0))
 
 
+def _pieces(text: str) -> list[str]:
+    """A text whole and in overlapping pieces, as broken lines hold it."""
+    words = text.split()
+    return [text, *[" ".join(words[n : n + PIECE]) for n in range(0, len(words) - PIECE // 2, PIECE // 2)]]
+
+
 def train(paragraphs: DataFrame, sample: int = 1000):
-    """Fit the classifier: the model and the least probability of a family.
+    """Fit the classifier: the model and the least probability of a statement.
 
     ``paragraphs`` has a column ``text``. At most ``sample`` of them, chosen by
-    hash, serve as examples without a licence; those that name one are left out.
+    hash, serve as examples without a licence; those that may state one are left out.
     """
     spark = paragraphs.sparkSession
     known = [(s.format(n), float(k + 1)) for k, names in enumerate(NAMES.values()) for n in names for s in STATEMENTS]
+    known += [(piece, float(k + 1)) for k, family in enumerate(NAMES) for piece in _pieces(TEXTS.get(family, ""))]
     own = spark.createDataFrame([*known, *[(text, 0.0) for text in OTHERS]], "text string, label double")
     drawn = paragraphs.select("text").where(~F.col("text").rlike(MARKS)).orderBy(F.xxhash64("text")).limit(sample)
     rows = own.unionByName(drawn.withColumn("label", F.lit(0.0))).withColumn("terms", _terms(_words(F.col("text"))))
@@ -88,47 +192,58 @@ def train(paragraphs: DataFrame, sample: int = 1000):
         LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=25, family="multinomial"),
     ]
     model = Pipeline(stages=steps).fit(rows)
-    seen = model.transform(rows.where("label = 0")).select(_best(F.col("probability"))["p"].alias("p"))
-    highest = seen.agg(F.max("p")).first()[0]
+    highest = model.transform(rows.where("label = 0")).agg(F.max(_stated(F.col("probability")))).first()[0]
     return model, max(0.3, min(0.9, highest))
 
 
-def _best(probability: Column) -> Column:
-    """The likeliest family and its probability."""
-    families = F.slice(vector_to_array(probability), 2, len(NAMES))
-    return F.struct(F.array_max(families).alias("p"), F.array_position(families, F.array_max(families)).cast("int").alias("n"))
+def _stated(probability: Column) -> Column:
+    """Probability of any licence."""
+    return 1 - vector_to_array(probability)[0]
 
 
-def _named(words: Column, family: Column) -> Column:
-    """The largest share of a family name's words that a paragraph contains, over the family's names."""
-    share = F.lit(0.0)
-    for name, aliases in NAMES.items():
-        sets = [sorted(set(re.split(r"[^a-z0-9]+", alias.lower()))) for alias in aliases]
-        contained = [F.size(F.array_intersect(F.array(*map(F.lit, own)), words)) / len(own) for own in sets]
-        share = F.when(family == name, F.greatest(F.lit(0.0), *contained)).otherwise(share)
-    return share
+def _families(words: Column, probability: Column, confirmed: float) -> Column:
+    """The families that a statement names or quotes: ``array<struct<licence, named>>``.
+
+    Without a name it is the family whose text shares the most runs of words,
+    the likelier one if several share as many.
+    """
+    family_of = {" ".join(_plain_words(name)): family for family, names in NAMES.items() for name in names}
+    pattern = r"\b(?:" + "|".join(sorted(family_of, key=len, reverse=True)) + r")\b"
+    lookup = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])
+    names = F.array_distinct(F.transform(F.regexp_extract_all(F.array_join(words, " "), F.lit(pattern), F.lit(0)), lambda n: lookup[n]))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - RUN + 1))
+    runs = F.array_distinct(F.transform(starts, lambda n: F.array_join(F.slice(words, n, RUN), " ")))
+    likely = vector_to_array(probability)
+    quoted = []
+    for k, family in enumerate(NAMES):
+        own = _plain_words(TEXTS.get(family, ""))
+        known = sorted({" ".join(own[n : n + RUN]) for n in range(len(own) - RUN + 1)})
+        if known:
+            shared = F.size(F.array_intersect(runs, F.array(*map(F.lit, known))))
+            share = F.least(F.lit(1.0), shared / F.greatest(F.lit(RUN), F.least(F.lit(FULL), F.size(runs))))
+            quoted.append(F.struct(share.alias("named"), likely[k + 1].alias("p"), F.lit(family).alias("licence")))
+    best = F.filter(F.array(F.array_max(F.array(*quoted))), lambda q: q["named"] >= confirmed)
+    pair = lambda licence, named: F.struct(licence.alias("licence"), named.alias("named"))
+    return F.when(F.size(names) > 0, F.transform(names, lambda n: pair(n, F.lit(1.0)))).otherwise(
+        F.transform(best, lambda q: pair(q["licence"], q["named"]))
+    )
 
 
 def find_licences(docs: DataFrame, confirmed: float = 0.75) -> DataFrame:
     """Licence statements in every whole text: ``doc_id, paragraph, licence, probability, named, text``.
 
-    One row per paragraph (a line, counted from 0) that states a known licence.
-    ``named`` is the share of the licence's name found in it, at least
+    One row per paragraph (a line, counted from 0) and known licence that it
+    states. ``probability`` is that of a statement. ``named`` is 1 if the licence's
+    name stands in it, else how well it matches the licence's text, at least
     ``confirmed``. Null and empty texts have no paragraphs, repeated rows give
     repeated results, and further columns are not read.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     model, least = train(lines)
     marked = docs.where(F.col("text").rlike(MARKS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    found = model.transform(marked.where(F.col("text").rlike(MARKS)).withColumn("terms", _terms(_words(F.col("text")))))
-    families = F.array(*map(F.lit, NAMES))
-    best = _best(F.col("probability"))
-    rated = found.select("doc_id", "paragraph", "text", "terms", best.alias("best")).withColumn(
-        "licence", F.when(F.col("best.p") > least, F.element_at(families, F.col("best.n"))).otherwise(UNKNOWN)
-    )
-    return (
-        rated.where(F.col("licence") != UNKNOWN)
-        .withColumn("named", _named(F.col("terms"), F.col("licence")))
-        .where(F.col("named") >= confirmed)
-        .select("doc_id", "paragraph", "licence", F.col("best.p").alias("probability"), "named", "text")
-    )
+    rows = marked.where(F.col("text").rlike(MARKS)).withColumn("words", _words(F.col("text")))
+    found = model.transform(rows.withColumn("terms", _terms(F.col("words")))).where(_stated(F.col("probability")) > least)
+    families = _families(F.col("words"), F.col("probability"), confirmed)
+    return found.select(
+        "doc_id", "paragraph", F.explode(families).alias("f"), _stated(F.col("probability")).alias("probability"), "text"
+    ).select("doc_id", "paragraph", "f.licence", "probability", "f.named", "text")

@@ -199,3 +199,23 @@ def test_licences(spark, odd):
     found = licences.find_licences(rows).collect()
     assert sorted((r.doc_id, r.paragraph, r.licence) for r in found) == [(0, 0, "MIT"), (1, 1, "CC-BY-NC")]
     assert licences.find_licences(odd).count() == 0
+
+
+def test_licences_by_their_texts_and_short_names(spark):
+    mit, bsd = (" ".join(licences.TEXTS[family].split()) for family in ("MIT", "BSD"))
+    lines = {
+        mit: "MIT",
+        bsd: "BSD",
+        mit[:76]: "MIT",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL",
+        "SPDX-License-Identifier: LGPL-3.0-only": "LGPL",
+        "SPDX-License-Identifier: AGPL-3.0-only": "AGPL",
+        "SPDX-License-Identifier: Apache-2.0": "Apache",
+        "Licensed under MIT.": "MIT",
+        "Licensed under GPLv2.": "GPL",
+        "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International licence.": "CC-BY-SA",
+        "The license plate was lost with the permission to park.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(rows).collect()}
+    assert [found.get(n) for n in range(len(lines))] == list(lines.values())
