@@ -14,7 +14,7 @@ import re
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +136,12 @@ OTHERS = [
     "The GNU General Public License was written by Richard Stallman in 1989.",
     "Lawyers compared the MIT License with the Apache License in a long article.",
 ]
-# Words of which a licence statement has at least one.
-MARKS = r"(?i)licen[sc]|copyright|permission|spdx|redistribut|released under|available under|distributed under"
+# Every name has one of these marks, and so has every line of a licence's text.
+MARKS = (
+    r"(?i)licen[sc]|copyright|permi[st]|spdx|gpl|\bcc\W?(?:by|0)|creative\W?commons|\bmpl|mozilla|apache|\bbsd|(?-i:\b(?:MIT|ISC)\b)"
+    r"|software|warrant|distribut|merchantab|liab|damages|\bgnu\b|contributors|negligence|profits|tort(?:ious)?\b|following (?:conditions|disclaimer)"
+    r"|public domain|dedicated the work|waiv|this deed|in connection with|neighbou?ring rights"
+)
 # Rewritten before words are cut: short names that are words elsewhere (when written as names), British spelling, versions.
 REWRITTEN = [
     (r"\b(MIT\b|ISC\b|BSD\b|[Aa]pache(?=[ -]?v?[0-9]))(?!\W+(?:[Ss]oftware )?[Ll]icen)", "$1 license "),
@@ -147,6 +151,10 @@ REWRITTEN = [
 # Words in a run that a paragraph and a licence's text are compared by, and how many runs make a full match.
 RUN, FULL = 4, 8
 PIECE = 12
+# Paragraphs are rated in stretches of so many words, each overlapping the next by half.
+STRETCH = 64
+# Stands before and after a paragraph's words. A name counts only with its neighbours, as the end of a stretch may cut a longer name.
+EDGE = "."
 
 
 def _words(text: Column) -> Column:
@@ -188,7 +196,7 @@ def train(paragraphs: DataFrame, sample: int = 1000):
     rows = own.unionByName(drawn.withColumn("label", F.lit(0.0))).withColumn("terms", _terms(_words(F.col("text"))))
     rows = spark.createDataFrame(rows.select("terms", "label").collect(), "terms array<string>, label double").coalesce(1)
     steps = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 11, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=1 << 18, binary=True),
         LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=25, family="multinomial"),
     ]
     model = Pipeline(stages=steps).fit(rows)
@@ -208,9 +216,10 @@ def _families(words: Column, probability: Column, confirmed: float) -> Column:
     the likelier one if several share as many.
     """
     family_of = {" ".join(_plain_words(name)): family for family, names in NAMES.items() for name in names}
-    pattern = r"\b(?:" + "|".join(sorted(family_of, key=len, reverse=True)) + r")\b"
+    pattern = r"(?<=\S )(?:" + "|".join(sorted(family_of, key=len, reverse=True)) + r")(?= \S+ \S)"
     lookup = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])
     names = F.array_distinct(F.transform(F.regexp_extract_all(F.array_join(words, " "), F.lit(pattern), F.lit(0)), lambda n: lookup[n]))
+    words = F.filter(words, lambda w: w != EDGE)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - RUN + 1))
     runs = F.array_distinct(F.transform(starts, lambda n: F.array_join(F.slice(words, n, RUN), " ")))
     likely = vector_to_array(probability)
@@ -229,6 +238,14 @@ def _families(words: Column, probability: Column, confirmed: float) -> Column:
     )
 
 
+def _stretches(words: Column) -> Column:
+    """Overlapping stretches that cover all words and the edges around them."""
+    words = F.concat(F.array(F.lit(EDGE)), words, F.array(F.lit(EDGE), F.lit(EDGE)))
+    half = STRETCH // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - half), F.lit(half))
+    return F.transform(starts, lambda n: F.slice(words, n, STRETCH))
+
+
 def find_licences(docs: DataFrame, confirmed: float = 0.75) -> DataFrame:
     """Licence statements in every whole text: ``doc_id, paragraph, licence, probability, named, text``.
 
@@ -238,12 +255,16 @@ def find_licences(docs: DataFrame, confirmed: float = 0.75) -> DataFrame:
     ``confirmed``. Null and empty texts have no paragraphs, repeated rows give
     repeated results, and further columns are not read.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    model, least = train(lines)
-    marked = docs.where(F.col("text").rlike(MARKS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    rows = marked.where(F.col("text").rlike(MARKS)).withColumn("words", _words(F.col("text")))
+    model, least = train(docs.select(F.explode(F.split("text", "\n")).alias("text")))
+    marked = docs.where(F.col("text").rlike(MARKS)).withColumn("row", F.monotonically_increasing_id())
+    lines = marked.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(MARKS))
+    rows = lines.withColumn("words", F.explode(_stretches(_words(F.col("text")))))
     found = model.transform(rows.withColumn("terms", _terms(F.col("words")))).where(_stated(F.col("probability")) > least)
     families = _families(F.col("words"), F.col("probability"), confirmed)
-    return found.select(
-        "doc_id", "paragraph", F.explode(families).alias("f"), _stated(F.col("probability")).alias("probability"), "text"
-    ).select("doc_id", "paragraph", "f.licence", "probability", "f.named", "text")
+    stated = found.select("row", "doc_id", "paragraph", "text", F.explode(families).alias("f"), _stated(F.col("probability")).alias("p"))
+    best = F.max(F.struct("f.named", "p")).alias("best")
+    return (
+        stated.groupBy("row", "doc_id", "paragraph", F.col("f.licence").alias("licence"))
+        .agg(best, F.first("text").alias("text"))
+        .select("doc_id", "paragraph", "licence", F.col("best.p").alias("probability"), "best.named", "text")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 
 import numpy as np
@@ -219,3 +220,28 @@ def test_licences_by_their_texts_and_short_names(spark):
     rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {r.doc_id: r.licence for r in licences.find_licences(rows).collect()}
     assert [found.get(n) for n in range(len(lines))] == list(lines.values())
+
+
+def test_licences_anywhere_in_long_lines_and_without_the_word(spark):
+    rng = random.Random(4)
+    filler = lambda: " ".join(words(rng, 1500))
+    lines = {
+        "Text: CC BY-SA 4.0": ["CC-BY-SA"],
+        "This page is CC0": ["CC0"],
+        "Published under the GPLv3": ["GPL"],
+        f"{filler()}. Released under the MIT License. {filler()}": ["MIT"],
+        f"{filler()}. Licensed under CC BY-NC 4.0. {filler()}. Licensed under the Apache License, Version 2.0.": ["Apache", "CC-BY-NC"],
+        filler(): [],
+    }
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = licences.find_licences(rows).collect()
+    assert [sorted(r.licence for r in found if r.doc_id == n) for n in range(len(lines))] == list(lines.values())
+    assert [r.text for r in found if r.doc_id == 3] == [list(lines)[3]]
+
+
+def test_marks_of_licences_are_in_all_names_and_text_lines():
+    texts = [name for names in licences.NAMES.values() for name in names]
+    texts += [piece for text in licences.TEXTS.values() for piece in licences._pieces(text)]
+    # Python's expressions can't switch a flag off for a part; capitals are matched as any letters here.
+    marks = re.compile(licences.MARKS.replace("(?-i:", "(?:"))
+    assert [text for text in texts if not marks.search(text)] == []
