@@ -1,8 +1,8 @@
 """Main text of web pages by scoring the containers of their paragraphs.
 
 Every paragraph earns points for its length and commas and passes them to the
-elements around it, less to those further out. A container's points are
-discounted by the share of its text that is links. The best container is the
+elements around it, less to those further out. The points of paragraphs and of
+containers are discounted by the share of their text that is links. The best container is the
 article; neighbours that score nearly as well belong to it.
 """
 
@@ -38,12 +38,13 @@ ARTICLE = frozenset(("article", "main"))
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "points", "furniture")
+    __slots__ = ("tag", "parent", "parts", "points", "furniture", "length", "linked")
 
     def __init__(self, tag: str, parent: Element | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.parts: list[Element | str] = []
         self.points = 0.0
+        self.length = self.linked = 0
 
 
 class PageTree(HTMLParser):
@@ -117,14 +118,21 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
-def _length(element: Element, only_links: bool = False) -> int:
-    if not only_links:
-        return len(" ".join("".join(_text(element, [])).split()))
-    return sum(_length(e) for e in _elements(element) if e.tag == "a")
+def _measure(elements: list[Element]) -> None:
+    """Count each element's characters, and those within links, without white space; ``elements`` has parents first."""
+    for element in reversed(elements):
+        for part in element.parts:
+            if isinstance(part, str):
+                element.length += len("".join(part.split()))
+            elif not part.furniture:
+                element.length += part.length
+                element.linked += part.linked
+        if element.tag == "a":
+            element.linked = element.length
 
 
 def _density(element: Element) -> float:
-    return _length(element, only_links=True) / max(1, _length(element))
+    return element.linked / max(1, element.length)
 
 
 def article_text(html: str | None) -> str:
@@ -135,11 +143,12 @@ def article_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     elements = _elements(tree.root)
+    _measure(elements)
     for element in elements:
         if element.tag not in PARAGRAPHS or element.parent is None:
             continue
         text = "".join(_text(element, []))
-        points = min(3.0, len(text) / 100) + text.count(",") + (1 if len(text) >= 25 else 0)
+        points = (min(3.0, len(text) / 100) + text.count(",") + (1 if len(text) >= 25 else 0)) * (1 - _density(element))
         around, share = element.parent, 1.0
         while around is not None:
             around.points += points * share
@@ -150,9 +159,8 @@ def article_text(html: str | None) -> str:
     scored = [e for e in elements if e.points > 0 and e.tag not in INLINE]
     if not scored:
         return " ".join("".join(_text(tree.root, [])).split())
-    ranked = sorted(scored, key=lambda e: -e.points)[:5]
-    points = {id(e): e.points * (1 - _density(e)) for e in ranked}
-    best = max(ranked, key=lambda e: points[id(e)])
+    points = {id(e): e.points * (1 - _density(e)) for e in scored}
+    best = max(scored, key=lambda e: points[id(e)])
     parts: list[str] = []
     for near in best.parent.parts if best.parent is not None else [best]:
         if near is best or (

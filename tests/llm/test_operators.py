@@ -131,6 +131,14 @@ def test_main_text():
     assert [main_text.article_text(t) for t in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_among_many_lists_of_headlines():
+    headlines = "".join(f"<li><a href=/{n}>Headline {n}, with news, from all over the country today</a></li>" for n in range(40))
+    paragraph = "One sentence of the article, which goes on for a while, and then ends. " * 4
+    article = "".join(f"<p>{n} {paragraph}</p>" for n in range(5))
+    page = f"<body>{f'<div><ul>{headlines}</ul></div>' * 5}<div>{article}</div></body>"
+    assert main_text.article_text(page) == " ".join(f"{n} {paragraph}".strip() for n in range(5))
+
+
 @pytest.mark.parametrize("block", [2_000_000, 300])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
