@@ -42,8 +42,9 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
-LAYOUT_OF = {fingerprint(layout["paths"]): name for name, layout in LAYOUTS.items()}
-KNOWN_PATHS = sorted({path for layout in LAYOUTS.values() for path in layout["paths"]})
+# Layouts from the most specific: lists of turns hold whole conversations, and more fields say more than few.
+RANKED = sorted(LAYOUTS, key=lambda name: ("fields" in LAYOUTS[name], -len(LAYOUTS[name]["paths"])))
+FINGERPRINTS = {name: fingerprint(LAYOUTS[name]["paths"]) for name in RANKED}
 
 
 def schema_paths(schema: T.StructType) -> list[str]:
@@ -60,13 +61,15 @@ def schema_paths(schema: T.StructType) -> list[str]:
 def table_turns(table: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """Turns of a table whose columns follow a known layout: ``conv_id, turn, role, text``.
 
-    The fingerprint of the table's schema selects the mapping. Columns that no
-    layout uses don't matter; a table of unknown layout is an error.
+    The most specific layout whose fingerprint is found among the table's columns
+    selects the mapping. Further columns don't matter; a table of unknown layout is
+    an error.
     """
-    used = [path for path in schema_paths(table.schema) if path in KNOWN_PATHS]
-    if fingerprint(used) not in LAYOUT_OF:
-        raise ValueError(f"no known conversation layout has the fields {used}")
-    how = LAYOUTS[LAYOUT_OF[fingerprint(used)]]
+    paths = schema_paths(table.schema)
+    known = [name for name in RANKED if fingerprint(set(paths).intersection(LAYOUTS[name]["paths"])) == FINGERPRINTS[name]]
+    if not known:
+        raise ValueError(f"no known conversation layout has the fields {paths}")
+    how = LAYOUTS[known[0]]
     if "rows" in how:
         turn, role, text = how["rows"]
         return table.select(conv_id, F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
@@ -79,12 +82,13 @@ def _fingerprint(paths: Column) -> Column:
 
 
 def _paths(record: Column) -> Column:
-    """Field paths of a parsed record: top-level names, and names within lists of objects."""
+    """Field paths of a parsed record: top-level names, and names within any object of the lists of turns."""
     none = F.array().cast("array<string>")
 
     def within(name: str) -> Column:
-        first = F.get_json_object(record, f"$.{name}[0]")
-        return F.transform(F.coalesce(F.json_object_keys(first), none), lambda key: F.concat(F.lit(f"{name}[]."), key))
+        items = F.coalesce(F.from_json(F.get_json_object(record, f"$.{name}"), "array<string>"), none)
+        keys = F.flatten(F.transform(items, lambda item: F.coalesce(F.json_object_keys(item), none)))
+        return F.transform(F.array_distinct(keys), lambda key: F.concat(F.lit(f"{name}[]."), key))
 
     return F.concat(F.coalesce(F.json_object_keys(record), none), within("messages"), within("conversations"))
 
@@ -92,21 +96,20 @@ def _paths(record: Column) -> Column:
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id", record: str = "record") -> DataFrame:
     """Turns of JSON records of mixed layouts: ``conv_id, layout, turn, role, text``.
 
-    Only field paths that some layout uses enter the fingerprint, so further
-    fields don't matter. A record of no known layout, or that isn't JSON, gives
+    A record has the most specific layout whose fingerprint is found among its
+    field paths; further fields don't matter, even if other layouts use them. A record of no known layout, or that isn't JSON, gives
     one row with null layout, turn, role and text, so that nothing disappears
     unseen. Absent or null fields of a known layout are empty texts, except an
     empty ``input``, which gives no turn.
     """
-    used = F.filter(_paths(F.col(record)), lambda p: p.isin(KNOWN_PATHS))
     layout = F.lit(None).cast("string")
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    mark = F.col("_fingerprint")
-    for digest, name in LAYOUT_OF.items():
-        matches, how = mark == digest, LAYOUTS[name]
+    for name in reversed(RANKED):
+        how = LAYOUTS[name]
+        matches = _fingerprint(F.array_intersect(F.col("_paths"), F.array(*map(F.lit, how["paths"])))) == FINGERPRINTS[name]
         layout = F.when(matches, F.lit(name)).otherwise(layout)
         turns = F.when(matches, _mapped(F.col(record), how)).otherwise(turns)
-    found = records.select(F.col(conv_id).alias("conv_id"), F.col(record), _fingerprint(used).alias("_fingerprint"))
+    found = records.select(F.col(conv_id).alias("conv_id"), F.col(record), _paths(F.col(record)).alias("_paths"))
     return found.select("conv_id", layout.alias("layout"), F.posexplode_outer(turns).alias("turn", "t")).select(
         "conv_id", "layout", "turn", "t.role", "t.text"
     )
