@@ -27,23 +27,27 @@ INLINE = frozenset(
 PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6".split())
 # Elements that an opening tag of the same group ends, though their closing tag is missing.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|comments?|disqus|replies"
-    r"|sidebar|side|widget|menu|nav\w*|breadcrumbs?|pagination|pager|header|masthead|footer|contentinfo|complementary|search|login|signup"
-    r"|subscribe|newsletter|share|sharing|social|related|recommended|toolbar|skip)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Words in class, id or role that mark page furniture: parts of a layout, and extras around an article.
+LAYOUT = (
+    r"banner|sidebar|side|widget|menu|nav\w*|breadcrumbs?|pagination|pager|header|masthead|footer|contentinfo|complementary|search|login|signup"
+    r"|share|sharing|social|toolbar|skip"
 )
+EXTRA = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|comments?|disqus|replies|subscribe|newsletter"
+    r"|related|recommended"
+)
+FURNITURE, EXTRAS = (re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE) for words in (f"{LAYOUT}|{EXTRA}", EXTRA))
 ARTICLE = frozenset(("article", "main"))
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "points", "furniture", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "points", "furniture", "wraps", "extra", "length", "linked")
 
     def __init__(self, tag: str, parent: Element | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.parts: list[Element | str] = []
         self.points = 0.0
+        self.wraps = self.extra = False
         self.length = self.linked = 0
 
 
@@ -75,8 +79,11 @@ class PageTree(HTMLParser):
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         inside = tag == "header" and not self._within(ARTICLE)
-        furniture = tag in SKIPPED or inside or hidden or (tag not in ARTICLE and bool(marks) and bool(FURNITURE.search(marks)))
-        element = Element(tag, self.at, furniture)
+        never = (tag in SKIPPED and tag != "form") or inside or hidden
+        named = tag not in ARTICLE and bool(marks) and bool(FURNITURE.search(marks))
+        element = Element(tag, self.at, never or named or tag == "form")
+        element.wraps = element.furniture and not never
+        element.extra = element.wraps and named and bool(EXTRAS.search(marks))
         self.at.parts.append(element)
         self.at = element
 
@@ -118,6 +125,41 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _uncover_wrappers(root: Element) -> None:
+    """Keep forms and elements named like furniture if the page's article is inside them.
+
+    They hold ``<main>``, most of the text outside links, or the only ``<article>``
+    with a fair part of that text. Comments and other extras can outweigh an
+    article, so these must also hold the page's heading. Controls of a kept form go.
+    """
+    elements, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        elements.append(element)
+        stack += [p for p in element.parts if isinstance(p, Element) and (p.wraps or not p.furniture)]
+    if not any(e.wraps for e in elements):
+        return
+    shown = any(e.tag in ARTICLE for e in _elements(root))
+    prose: dict[int, int] = {}
+    tags: dict[int, set[str]] = {}
+    for element in reversed(elements):
+        inner = [p for p in element.parts if id(p) in prose]
+        own = sum(len("".join(p.split())) for p in element.parts if isinstance(p, str))
+        prose[id(element)] = 0 if element.tag == "a" else own + sum(prose[id(p)] for p in inner)
+        tags[id(element)] = {element.tag} & {"main", "article", "h1"} | {tag for p in inner for tag in tags[id(p)]}
+    total = prose[id(root)]
+    for element in elements:
+        if not element.wraps:
+            continue
+        share, holds = prose[id(element)] / max(1, total), tags[id(element)]
+        around = share > 0.5 or ("article" in holds and not shown and share > 0.2)
+        if "main" in holds or (around and ("h1" in holds or not element.extra)):
+            element.furniture = False
+            if element.tag == "form":
+                for control in _elements(element):
+                    control.furniture = control.furniture or control.tag in ("label", "legend")
+
+
 def _measure(elements: list[Element]) -> None:
     """Count each element's characters, and those within links, without white space; ``elements`` has parents first."""
     for element in reversed(elements):
@@ -142,6 +184,7 @@ def article_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    _uncover_wrappers(tree.root)
     elements = _elements(tree.root)
     _measure(elements)
     for element in elements:
@@ -178,7 +221,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article text of every page: ``page_id, url, text, n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out; nothing else is. Character references are
+    and reader comments are left out, unless the article is inside them; nothing else is. Character references are
     decoded, blocks are joined by one space. A null or empty page, or one without
     text, gives an empty text. Repeated rows stay; further columns are not read.
     """

@@ -139,6 +139,20 @@ def test_main_text_among_many_lists_of_headlines():
     assert main_text.article_text(page) == " ".join(f"{n} {paragraph}".strip() for n in range(5))
 
 
+def test_main_text_inside_wrappers_named_like_furniture():
+    text = "A sentence of the article, long enough to count."
+    comments = f"<div class=comments><article><p>{'Nice post, thanks, bye. ' * 20}</p></article></div>"
+    sidebar = "<div class=sidebar><p>More</p></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article><p>{text}</p></article>{sidebar}</div>",
+        f"<form id=aspnetForm><label>Find</label><input><button>Go</button><div><p>{text}</p><p>{text}</p></div>{sidebar}</form>",
+        f"<div class='site header-fixed'><main><p>{text}</p></main>{comments}</div>",
+        f"<article><p>{text}</p></article>{comments}",
+        f"<div><p>{text}</p></div>{comments}",
+    ):
+        assert main_text.article_text(page) == (f"{text} {text}" if "form" in page else text)
+
+
 @pytest.mark.parametrize("block", [2_000_000, 300])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
