@@ -3,12 +3,14 @@
 Three forms are matched as such (assignments, access keys, hex digests). Other
 long strings of letters and digits are put through a battery of randomness
 tests under the encoding their characters suggest. How high a string must score
-is set per length from the whole corpus, so that few of the strings reported are
-ordinary text: short strings that pass by luck need a higher score than long ones.
+is set per length from the distinct strings of the whole corpus, so that few of
+those reported are ordinary text and few random ones are lost: short strings that
+pass by luck need a higher score than long ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 
@@ -44,7 +46,7 @@ ENCODINGS = (
 
 # Lengths are banded by powers of two from 16; scores are kept in this many steps.
 BANDS, STEPS = 12, 200
-SCANNED = "known array<struct<start:int,end:int,kind:string>>, opaque array<struct<start:int,end:int,band:int,step:int>>"
+SCANNED = "known array<struct<start:int,end:int,kind:string>>, opaque array<struct<start:int,end:int,band:int,step:int,digest:long>>"
 
 
 def _both_sides(z: float) -> float:
@@ -98,6 +100,10 @@ def _band(length: int) -> int:
     return min(BANDS - 1, max(0, length.bit_length() - 5))
 
 
+def _digest(string: str) -> int:
+    return int.from_bytes(hashlib.blake2b(string.encode(), digest_size=8).digest(), signed=True)
+
+
 def _scan(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -106,31 +112,35 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
         for m in OPAQUE.finditer(text or ""):
             if not any(start < m.end() and m.start() < end for start, end, _ in known):
                 score = randomness(m[0])
-                opaque.append((*m.span(), _band(len(m[0])), min(STEPS - 1, int(score * STEPS))))
+                opaque.append((*m.span(), _band(len(m[0])), min(STEPS - 1, int(score * STEPS)), _digest(m[0])))
         rows.append((known, opaque))
     as_dicts = lambda spans, names: [dict(zip(names, s, strict=True)) for s in spans]
     return pd.DataFrame(
         {
             "known": [as_dicts(k, ("start", "end", "kind")) for k, _ in rows],
-            "opaque": [as_dicts(o, ("start", "end", "band", "step")) for _, o in rows],
+            "opaque": [as_dicts(o, ("start", "end", "band", "step", "digest")) for _, o in rows],
         }
     )
 
 
 def least_steps(counts: dict[tuple[int, int], int], false_share: float) -> list[int]:
-    """The lowest score per length band at which few of the strings above it are ordinary.
-
-    Scores of truly random strings are uniform, so the upper half of a band
-    tells how many there are; what exceeds their number above a cut is ordinary
-    text. A band without any such cut reports nothing.
+    """The lowest score per length band from which strings are reported.
+
+    ``counts`` has the distinct strings per band and step. Scores are p-values of
+    randomness. Strings are first rejected as ordinary by the Benjamini-Hochberg
+    procedure, with at most ``false_share`` of the rejected being random; this
+    needs no least number of strings. Scores of random strings are uniform, so the
+    upper half of a band, and one more for the chance of small numbers, tells how
+    many there are; the cut rises until the rest above it is within ``false_share``.
     """
     cuts = []
     for band in range(BANDS):
         seen = np.array([counts.get((band, step), 0) for step in range(STEPS)], float)
         above = seen[::-1].cumsum()[::-1]
-        random = 2 * above[STEPS // 2] * (1 - np.arange(STEPS) / STEPS)
+        rejected = np.flatnonzero(np.arange(1, STEPS + 1) / STEPS <= false_share * seen.cumsum() / max(1.0, seen.sum()))
+        random = 2 * (above[STEPS // 2] + 1) * (1 - np.arange(STEPS) / STEPS)
         good = (above > 0) & (random >= (1 - false_share) * above)
-        good[0] = False
+        good[: max(1, rejected[-1] + 1 if len(rejected) else 0)] = False
         cuts.append(int(good.argmax()) if good.any() else STEPS)
     return cuts
 
@@ -142,7 +152,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     ``assign``, ``access``, ``hex`` and ``random``; the last never overlaps
     another. A null or empty text has no spans, repeated rows stay, and further
     columns are not read. The cuts for ``random`` come from all documents; only
-    their counts per length and score reach Spark's driver.
+    the counts of distinct strings per length and score reach Spark's driver.
     """
     return docs.select("doc_id", _spans(docs, false_share).alias("spans"))
 
@@ -152,7 +162,9 @@ def _spans(docs: DataFrame, false_share: float) -> Column:
     counted = (
         docs.where(F.col("text").rlike(OPAQUE.pattern))
         .select(F.explode(scanned["opaque"]).alias("o"))
-        .groupBy("o.band", "o.step")
+        .select("o.digest", "o.band", "o.step")
+        .distinct()
+        .groupBy("band", "step")
         .count()
         .collect()
     )

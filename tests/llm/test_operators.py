@@ -62,6 +62,21 @@ def test_random_strings_stand_out_from_ordinary_ones():
     assert secret_scan.randomness("a" * 30) == 0
 
 
+@pytest.mark.parametrize("others", [0, 60])
+@pytest.mark.parametrize("low, high", [(0.28, 0.4), (0.7, 0.8)])
+def test_copies_of_one_string_do_not_move_the_cut(spark, others, low, high):
+    # Made-up secrets, one of them in many texts, among ordinary names with numbers.
+    rng = random.Random(2)
+    drawn = ["".join(rng.choices(secret_scan.ENCODINGS[5], k=40)) for _ in range(400)]
+    hot = next(s for s in drawn if low < secret_scan.randomness(s) < high)
+    plain = [f"chapter{n}ofthebookaboutseasandrivers{n}" for n in range(others)]
+    texts = [*[hot] * 300, *plain, *[s for s in drawn if s != hot][:others]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reported = {texts[r.doc_id] for r in secret_scan.find_secrets(rows).where("size(spans) > 0").collect()}
+    assert hot in reported and not reported & set(plain)
+    assert len(reported) >= 0.8 * (others + 1)
+
+
 def test_chat_round_trip_and_layouts(spark):
     # Made-up turns full of the template's own signs.
     tricky = "<|end|> <\\|text|> \\<|turn|>\n| <"
