@@ -279,6 +279,4 @@ def test_licences_anywhere_in_long_lines_and_without_the_word(spark):
 def test_marks_of_licences_are_in_all_names_and_text_lines():
     texts = [name for names in licences.NAMES.values() for name in names]
     texts += [piece for text in licences.TEXTS.values() for piece in licences._pieces(text)]
-    # Python's expressions can't switch a flag off for a part; capitals are matched as any letters here.
-    marks = re.compile(licences.MARKS.replace("(?-i:", "(?:"))
-    assert [text for text in texts if not marks.search(text)] == []
+    assert [text for text in texts if not re.search(licences.MARKS, text)] == []
