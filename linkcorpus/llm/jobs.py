@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcorpus.llm import bpe, language_id, licences, main_text, mixing, near_duplicates, nearest, secret_scan
+from linkcorpus.llm import bpe, language_id, licences, likelihood, main_text, mixing, near_duplicates, nearest, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pieces_file(folder: str | None = None) -> str:
+    """The subword vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests that prove the round trip."""
     return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_file())
@@ -57,3 +62,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of all documents."""
     return language_id.identify_languages(_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of all documents under a model of six sevenths of them.
+
+    ``held_out`` marks the documents, chosen by id, that the model hasn't seen.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
+    scored = likelihood.score_texts(docs, ~held_out, pieces_file())
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
