@@ -7,6 +7,9 @@ the lattice of pieces adds all of them up, weighted by the vocabulary's scores.
 
 Words are scored once, wherever they occur. Frequent ones, of which there can only be
 so many, are sent to all tasks; the others are joined to the texts they stand in.
+
+The vocabulary comes with scores of its own. A step of expectation maximisation over
+the distinct words of the corpus fits them to how its words are built.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ FREQUENT = 1 / (1 << 20)
 FREQUENT_BYTES = 64
 # Chance that a spelled word ends after a piece.
 STOP = 0.25
+# Pieces that the vocabulary's own scores count for when they are fitted to the corpus.
+PRIOR = 1000
 # Every text ends with this token. It can't be a word, as words aren't empty.
 END = ""
 
@@ -44,6 +49,33 @@ class Pieces:
         self.byte_scores = [byte_scores[b] + going for b in range(256)]
         self.longest = max(map(len, scores), default=1)
 
+    def add_uses(self, word: str, uses: dict[str, float]) -> None:
+        """Add how often each piece is expected in a word, over all ways to spell it by their probability."""
+        text = "▁" + word
+        reached, arcs = [0.0], []
+        for end in range(1, len(text) + 1):
+            own = [
+                (start, piece, reached[start] + self.scores[piece])
+                for start in range(max(0, end - self.longest), end)
+                if (piece := text[start:end]) in self.scores
+            ]
+            if text[end - 1] not in self.scores:
+                own.append((end - 1, "", reached[-1] + self._in_bytes(text[end - 1])))
+            best = max([score for *_, score in own])
+            reached.append(best + math.log(sum([math.exp(score - best) for *_, score in own])))
+            arcs.append(own)
+        share = [0.0] * len(text) + [1.0]
+        for end in range(len(text), 0, -1):
+            if share[end] > 1e-9:
+                for start, piece, score in arcs[end - 1]:
+                    part = share[end] * math.exp(score - reached[end])
+                    share[start] += part
+                    if piece:
+                        uses[piece] = uses.get(piece, 0.0) + part
+
+    def _in_bytes(self, character: str) -> float:
+        return sum(self.byte_scores[b] for b in character.encode("utf-8", "replace"))
+
     def log_probability(self, word: str) -> float:
         """Natural logarithm of the summed probability of all ways to spell a word."""
         text = "▁" + word
@@ -56,7 +88,7 @@ class Pieces:
                 if score is not None:
                     ways.append(reached[start] + score)
             if text[end - 1] not in scores:
-                ways.append(reached[-1] + sum(self.byte_scores[b] for b in text[end - 1].encode("utf-8", "replace")))
+                ways.append(reached[-1] + self._in_bytes(text[end - 1]))
             best = max(ways)
             reached.append(best if len(ways) == 1 else best + log(sum([exp(way - best) for way in ways])))
         return reached[-1] + math.log(STOP / (1 - STOP))
@@ -109,6 +141,30 @@ def word_counts(docs: DataFrame, learn: Column) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("everywhere").alias("everywhere"), F.sum("learned").alias("learned"))
 
 
+def fitted(words: DataFrame, pieces: tuple[dict[str, float], dict[int, float]]) -> tuple[dict[str, float], dict[int, float]]:
+    """Scores of the same pieces, by how often words are expected to use them.
+
+    Each word counts once, since the words to spell are new ones. Only a sum per
+    piece reaches Spark's driver.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(pieces)
+
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        spelling, uses = Pieces(*shared.value), {}
+        for batch in batches:
+            for word in batch["word"]:
+                spelling.add_uses(word, uses)
+        if uses:
+            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+
+    found = words.select("word").mapInPandas(expect, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    uses = {r["piece"]: r["uses"] for r in found.collect()}
+    weights = {piece: math.exp(score) for piece, score in pieces[0].items()}
+    prior = PRIOR / sum(weights.values())
+    scores = {piece: math.log(uses.get(piece, 0.0) + prior * weight) for piece, weight in weights.items()}
+    return scores, dict.fromkeys(pieces[1], min(scores.values()))
+
+
 def _word_scores(words: DataFrame, totals, pieces: tuple[dict[str, float], dict[int, float]]) -> DataFrame:
     """Add ``base`` and ``score`` to words, both as decimal logarithms."""
     shared = words.sparkSession.sparkContext.broadcast(pieces)
@@ -156,7 +212,8 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id: str = "doc_
         F.count_if(F.col("learned") == 1).alias("once"),
         F.count_if(F.col("learned") == 2).alias("twice"),
     ).first()
-    scored = _saved(_word_scores(words, totals, load_pieces(model_file)), "word-scores")
+    pieces = fitted(words.where(seen & (F.col("word") != END)), load_pieces(model_file))
+    scored = _saved(_word_scores(words, totals, pieces), "word-scores")
     frequent = (F.col("everywhere") >= totals["all"] * FREQUENT) & (F.octet_length("word") <= FREQUENT_BYTES)
     table = {r["word"].encode(): (int(r["learned"] > 0), r["base"], r["score"]) for r in scored.where(frequent).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(table)

@@ -24,6 +24,12 @@ def test_spelling_adds_up_all_ways():
     ends = likelihood.STOP / (1 - likelihood.STOP)
     for word in ("a", "ab", "abba", "baab"):
         assert math.isclose(math.exp(pieces.log_probability(word)), ways("▁" + word) * ends)
+    # Fitting counts the pieces of all ways by their probability.
+    uses: dict[str, float] = {}
+    pieces.add_uses("ab", uses)
+    split = {p: math.exp(sum(pieces.scores[q] for q in p)) for p in [("▁", "a", "b"), ("▁", "ab"), ("▁a", "b"), ("▁ab",)]}
+    expected = {q: sum(w for p, w in split.items() if q in p) / sum(split.values()) for p in split for q in p}
+    assert uses == pytest.approx(expected)
     # Characters without a piece are spelled in bytes, and long words don't underflow.
     assert math.isclose(pieces.log_probability("é") - pieces.log_probability("x"), pieces.byte_scores[0])
     assert -1e6 < pieces.log_probability("ab" * 20_000) < -1e4
