@@ -5,12 +5,13 @@ text is parsed greedily into the longest phrases that occur in a language's
 words; the language that explains the text with the fewest phrases, each
 weighted by the bits it takes to point into that language's training text, wins.
 Phrases end at word boundaries, so the counts of a word are computed once per
-worker and reused.
+task and reused.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 import regex
@@ -133,20 +134,19 @@ def training_words(
     return {language: sorted(words) for language, words in found.items()}
 
 
-_built: dict[int, LanguageModel] = {}
-
-
 def language(text: Column, words: dict[str, list[str]], spark) -> Column:
-    """``struct<lang, score>`` of a text column under the given training words."""
+    """``struct<lang, score>`` of a text column under the given training words.
+
+    The model and the words it remembers live as long as a task, since Spark keeps
+    its Python workers for the steps that follow.
+    """
     shared = spark.sparkContext.broadcast(words)
 
     @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        key = hash(tuple((k, *v) for k, v in sorted(shared.value.items())))
-        if key not in _built:
-            _built.clear()
-            _built[key] = LanguageModel(shared.value)
-        return pd.DataFrame([_built[key].predict(t) for t in texts], columns=["lang", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = LanguageModel(shared.value)
+        for texts in batches:
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
     # Spark repeats deterministic functions in filters on their result; this one is worth evaluating once.
     return predict.asNondeterministic()(text)
