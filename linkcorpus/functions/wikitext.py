@@ -207,19 +207,13 @@ def other_tags(col: Column) -> Column:
 
 
 def headings(col: Column) -> Column:
-    """Keep the trimmed text between equal runs of two or more ``=`` on a line.
+    """Keep the trimmed text between equal runs of two or more ``=``.
 
-    Longer runs pair first. A run without a partner can pair with part of a
-    longer one, or with its own second half.
+    Runs pair from left to right, and text already kept isn't read again. A run that
+    finds no partner of its length gives up marks until one fits. The text stands on
+    one line, though the white space around it may hold line breaks.
     """
-
-    def line_text(line: Column) -> Column:
-        runs = F.transform(F.regexp_extract_all(line, F.lit("={2,}"), F.lit(0)), F.length)
-        halves = F.transform(runs, lambda n: F.greatest(F.floor(n / 2).cast("int"), F.lit(2)))
-        levels = F.sort_array(F.array_union(runs, halves), asc=False)
-        return F.aggregate(levels, line, lambda text, n: _pairs(text, F.repeat(F.lit("="), n), strip_ws))
-
-    return _each_line(col, "==", line_text)
+    return F.regexp_replace(col, r"(?U)(={2,})\s*+(|[^\n]*?\S)\s*+\1", "$2")
 
 
 def categories(col: Column) -> Column:

@@ -31,6 +31,9 @@ CASES = [
     ("a<nowiki>[[B]]</nowiki><math>x^2</math><b>c</b>", "ac", []),
     ("a < b and c > d", "a  d", []),
     ("== Life ==\nx", "Life\nx", []),
+    ("=== a == b ==c ===", "a == b ==c", []),
+    ("==\nLife\n==\nx == y", "Life\nx == y", []),
+    ("==== a ===\n== b\nc ==", "= a\n== b\nc ==", []),
     ("[[A#Sec|x]] [[:Category:C]][[Category:C]]", "x Category:C", [[P + "A#Sec", 0, 1], [P + "Category:C", 2, 12]]),
     ("see [http://x.org/p Site]", "see  Site", [["x.org/p", 4, 9]]),
     ("[[new york|NYC]] and [[cat]]s", "NYC and cats", [[P + "New_york", 0, 3], [P + "Cat", 8, 11]]),
