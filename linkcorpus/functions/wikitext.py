@@ -117,7 +117,12 @@ def template_pattern(max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> str:
     group = r"\{[^{}]*+\}"
     for _ in range(max_depth - 1):
         group = r"\{(?:[^{}]++|" + group + r")*+\}"
-    return r"(?=\{\{)(?:" + group + r"|[\s\S]++)"
+    return r"(?=\{\{)(?:(" + group + r")|[\s\S]++)"
+
+
+def closed_templates(col: Column, max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:
+    """The outermost templates of a text that are closed, in order."""
+    return F.filter(F.regexp_extract_all(col, F.lit(template_pattern(max_depth)), F.lit(1)), lambda t: t != "")
 
 
 def templates(col: Column, max_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:

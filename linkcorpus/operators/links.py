@@ -13,6 +13,8 @@ from pyspark.sql.window import Window
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir
 from linkcorpus.functions.links import LINK_TYPE
+from linkcorpus.functions.titles import strip_ws
+from linkcorpus.operators.pages import redirect_table, select_articles
 
 
 def link_mentions(articles: DataFrame, anchors: bool = False) -> DataFrame:
@@ -169,3 +171,41 @@ def external_link_hosts(mentions: DataFrame, link_prefix: str = DEFAULT_LINK_PRE
         F.regexp_extract("target", r"^([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     ))
     return _mention_counts(ext, ["host"]).select("host", "mentions", "articles")
+
+
+def entity_dictionary(resolved: DataFrame, pages: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Every name of every article with its evidence: ``name, page_id, is_title, is_redirect, mentions, share``.
+
+    Names are article titles, titles of main-namespace redirects that lead to the
+    article, and anchors of links that do (``resolved`` mentions with ``anchor``). ``mentions``
+    counts the latter, and ``share`` is the article's part of all mentions of the
+    name, null if it has none. A target leads to the page of its title, the smallest
+    page id if several share it. In names, ``_`` is a space and outer white space is
+    dropped; otherwise they compare exactly.
+    """
+    articles = select_articles(pages).select("page_id", "title")
+    by_title = pages.groupBy("title").agg(F.min("page_id").alias("page_id")).join(articles.select("page_id"), "page_id", "left_semi")
+
+    def leading(names: DataFrame) -> DataFrame:
+        """Rows whose ``target`` leads to an article, with its ``page_id``."""
+        internal = names.where(F.startswith("target", F.lit(link_prefix)))
+        return internal.withColumn("title", page_title_key(F.col("target"), link_prefix)).join(by_title, "title")
+
+    def evidence(rows: DataFrame, name: str, **columns: Column) -> DataFrame:
+        found = {"is_title": F.lit(False), "is_redirect": F.lit(False), "mentions": F.lit(0).cast("long")} | columns
+        return rows.select(strip_ws(F.translate(name, "_", " ")).alias("name"), "page_id", *[c.alias(n) for n, c in found.items()])
+
+    sources = pages.where("ns = '0' and redirect is not null").select(F.concat(F.lit(link_prefix), "title").alias("source")).distinct()
+    redirects = redirect_table(pages, link_prefix).join(sources, "source", "left_semi")
+    redirects = redirects.withColumn("alias", F.substring("source", len(link_prefix) + 1, 1 << 30))
+    anchors = resolved.groupBy("anchor", "target").agg(F.count("*").alias("n"))
+    names = (
+        evidence(articles, "title", is_title=F.lit(True))
+        .union(evidence(leading(redirects), "alias", is_redirect=F.lit(True)))
+        .union(evidence(leading(anchors), "anchor", mentions=F.col("n")))
+    )
+    merged = names.where("name != ''").groupBy("name", "page_id").agg(
+        F.max("is_title").alias("is_title"), F.max("is_redirect").alias("is_redirect"), F.sum("mentions").alias("mentions")
+    )
+    total = F.sum("mentions").over(Window.partitionBy("name"))
+    return merged.withColumn("share", F.when(total > 0, F.col("mentions") / total))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir, spread
-from linkcorpus.operators import audit, cleaning, edits, graph, links, sketches
+from linkcorpus.operators import audit, cleaning, edits, graph, infoboxes, links, phrases, related, sketches
 from linkcorpus.operators import pages as pg
 from linkcorpus.operators import redirects as rd
 from linkcorpus.plans import corpus
@@ -171,6 +171,21 @@ def anchor_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
     return links.anchor_ambiguity(_resolved(spark, folder, anchors=True), P)
 
 
+def anchor_link_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the articles that contain an anchor text also link it, to tell phrases worth linking."""
+    return phrases.anchor_link_probability(build_articles(spark, folder), P)
+
+
+def entity_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of articles from titles, redirects and anchors, for an entity linker."""
+    return links.entity_dictionary(_resolved(spark, folder, anchors=True), _wiki(spark, folder), P)
+
+
+def infobox_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Infobox parameters of all articles as a table of facts."""
+    return infoboxes.infobox_facts(_raw_articles(spark, folder))
+
+
 def template_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Uses of each template in the raw article texts."""
     return pg.template_usage_counts(pg.select_articles(_wiki(spark, folder)))
@@ -298,6 +313,11 @@ def article_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.article_pagerank(_raw_articles(spark, folder), link_graph_edges(spark, folder))
 
 
+def related_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten articles most related to each, by the articles that link to both."""
+    return related.related_articles(graph.article_edges(link_graph_edges(spark, folder), pg.select_articles(_wiki(spark, folder))))
+
+
 def link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weakly connected components of articles."""
     return graph.link_components(_raw_articles(spark, folder), link_graph_edges(spark, folder))
