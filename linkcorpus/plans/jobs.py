@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcorpus.config import DEFAULT_LINK_PREFIX, checkpoint_dir, spread
+from linkcorpus.config import DEFAULT_LINK_PREFIX, scratch_path, spread
 from linkcorpus.operators import audit, cleaning, edits, graph, infoboxes, links, phrases, related, sketches
 from linkcorpus.operators import pages as pg
 from linkcorpus.operators import redirects as rd
-from linkcorpus.plans import corpus
+from linkcorpus.plans import corpus, refresh
 from linkcorpus.sources.tables import read_table
+from linkcorpus.streaming.versions import read_pages
 
 P = DEFAULT_LINK_PREFIX
 
@@ -404,24 +405,20 @@ def revision_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _before_and_after_edits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    from linkcorpus.plans.refresh import refresh_corpus
-
-    wiki = _wiki_text(spark, folder)
-    checkpoint_dir(spark)
-    articles = corpus.build_articles(wiki, P).checkpoint(eager=True)
-    base = corpus.resolve_articles(articles, pg.redirect_table(wiki, P), reuse="none")
-    _, _, refreshed = refresh_corpus(wiki, _edits(spark, folder), articles, base, P)
-    return base, refreshed
+    """The snapshot's corpus as stored, and after an update in place."""
+    wiki, articles, records = _wiki_text(spark, folder), scratch_path(spark, "articles"), scratch_path(spark, "corpus")
+    refresh.store_corpus(wiki, articles, records, P)
+    refresh.update_stored_corpus(wiki, _edits(spark, folder), articles, records, 1, P)
+    return read_pages(spark, records, below=1), read_pages(spark, records)
 
 
 def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The resolved corpus after the edit log, refreshed incrementally from the snapshot's corpus."""
+    """The resolved corpus after the edit log, which is stored for the snapshot and updated in place."""
     return _before_and_after_edits(spark, folder)[1]
 
 
 def corpus_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What the edit log changes in the resolved corpus."""
-    from linkcorpus.plans.refresh import corpus_diff as diff
 
     return diff(*_before_and_after_edits(spark, folder))
 

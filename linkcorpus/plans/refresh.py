@@ -1,15 +1,14 @@
-"""Bringing a corpus up to date with the edit log, recomputing only what changed.
+"""Bringing a stored corpus up to date with the edit log, recomputing only what changed.
 
-State kept between refreshes: the cleaned articles with unresolved links
-(``articles``) and the published corpus (``corpus``), both keyed by page id.
-A refresh
+Two tables are kept, both in buckets by page id: the cleaned articles with
+unresolved links, and the published corpus. An update
 
 1. applies the de-duplicated events to the page snapshot (``latest_page_state``);
 2. cleans again only the pages the log touched (edited, moved, deleted, created);
 3. finds redirect sources whose target changed, appeared or vanished;
 4. resolves links again only for touched articles and for articles that
-   mention a changed source, and merges those rows into the corpus by page id
-   (rows of deleted pages, new redirects, pages that left the main namespace or
+   mention a changed source, and replaces those records in the corpus
+   (records of deleted pages, new redirects, pages that left the main namespace or
    were blanked drop out).
 """
 
@@ -23,6 +22,7 @@ from linkcorpus.operators.edits import latest_page_state
 from linkcorpus.operators.links import link_mentions
 from linkcorpus.operators.pages import redirect_table
 from linkcorpus.plans.corpus import build_articles, resolve_articles
+from linkcorpus.streaming.versions import read_pages, replace_pages
 
 
 def changed_redirect_sources(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -32,36 +32,48 @@ def changed_redirect_sources(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, "source", "full_outer").where(~F.col("o").eqNullSafe(F.col("n"))).select("source")
 
 
-def refresh_corpus(
-    snapshot: DataFrame,
-    events: DataFrame,
-    articles: DataFrame,
-    corpus: DataFrame,
-    link_prefix: str = DEFAULT_LINK_PREFIX,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return ``(current_pages, articles, corpus)`` after applying ``events``.
-
-    ``articles`` and ``corpus`` are the state computed from ``snapshot``
-    (``build_articles`` and the resolved corpus, both with ``page_id``).
-    """
-    current = latest_page_state(snapshot, events)
-    touched = events.select("page_id").distinct()
-    fresh = build_articles(current.join(touched, "page_id", "left_semi"), link_prefix)
-    # Read twice below (affected pages and their resolution): checkpoint so touched pages are cleaned once.
-    checkpoint_dir(snapshot.sparkSession)
-    new_articles = articles.join(touched, "page_id", "left_anti").unionByName(fresh).checkpoint(eager=True)
-
+def _resolved_again(
+    snapshot: DataFrame, current: DataFrame, touched: DataFrame, articles: DataFrame, link_prefix: str
+) -> tuple[DataFrame, DataFrame]:
+    """Ids of pages that were touched or mention a changed redirect, and the records of those that are articles."""
     new_redirects = redirect_table(current, link_prefix)
     changed = changed_redirect_sources(redirect_table(snapshot, link_prefix), new_redirects)
     mentioning = (
-        link_mentions(new_articles)
+        link_mentions(articles)
         .join(changed.withColumnRenamed("source", "target"), "target", "left_semi")
         .select("page_id")
     )
     affected = touched.unionByName(mentioning).distinct()
-    redo = resolve_articles(new_articles.join(affected, "page_id", "left_semi"), new_redirects, reuse="none")
-    new_corpus = corpus.join(affected, "page_id", "left_anti").unionByName(redo.select(*corpus.columns))
-    return current, new_articles, new_corpus
+    return affected, resolve_articles(articles.join(affected, "page_id", "left_semi"), new_redirects, reuse="none")
+
+
+def store_corpus(pages: DataFrame, articles_table: str, corpus_table: str, link_prefix: str = DEFAULT_LINK_PREFIX) -> None:
+    """Store the corpus of a page snapshot as the tables that ``update_stored_corpus`` keeps current."""
+    articles = build_articles(pages, link_prefix)
+    replace_pages(articles_table, 0, pages.select("page_id"), articles)
+    stored = read_pages(pages.sparkSession, articles_table)
+    records = resolve_articles(stored, redirect_table(pages, link_prefix), reuse="none")
+    replace_pages(corpus_table, 0, pages.select("page_id"), records)
+
+
+def update_stored_corpus(
+    snapshot: DataFrame, events: DataFrame, articles_table: str, corpus_table: str, version: int, link_prefix: str = DEFAULT_LINK_PREFIX
+) -> DataFrame:
+    """Apply events to a stored corpus, whose tables were computed from ``snapshot``; returns the current pages.
+
+    Records are replaced, added or dropped by page id, and only the buckets that hold
+    such pages are written. ``version`` counts up from 1; an update that failed is
+    repeated with the same version.
+    """
+    spark = snapshot.sparkSession
+    current = latest_page_state(snapshot, events)
+    touched = events.select("page_id").distinct()
+    replace_pages(articles_table, version, touched, build_articles(current.join(touched, "page_id", "left_semi"), link_prefix))
+    articles = read_pages(spark, articles_table, below=version + 1)
+    affected, records = _resolved_again(snapshot, current, touched, articles, link_prefix)
+    checkpoint_dir(spark)
+    replace_pages(corpus_table, version, affected.checkpoint(), records)
+    return current
 
 
 def corpus_diff(old: DataFrame, new: DataFrame) -> DataFrame:

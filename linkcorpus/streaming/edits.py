@@ -3,10 +3,10 @@
 The log arrives as files in a folder (one or more per delivery). Repeated
 deliveries share an ``event_id``. Hourly counts drop them within the 72 hours of
 lateness after which an hour is final; records drop them however late they come;
-per-page state isn't changed by repetitions. Stateful results (per-page state,
-the redirect table, the corpus) are kept as versioned Parquet tables written by
-``foreachBatch``; a version is named after its batch id and overwritten if the
-batch is replayed after a restart, so a restart neither loses nor repeats work.
+per-page state isn't changed by repetitions. Per-page results (the last events,
+the corpus) are kept as bucketed Parquet tables written by ``foreachBatch``; a
+version is named after its batch and overwritten if the batch is replayed after a
+restart, so a restart neither loses nor repeats work.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from linkcorpus.operators import cleaning
 from linkcorpus.operators.edits import CONTENT_ACTIONS, current_pages, events_to_state, merge_states, snapshot_state
 from linkcorpus.operators.pages import is_article, redirect_table
 from linkcorpus.sources.tables import PAGE_EDITS
-from linkcorpus.streaming.versions import read_latest, write_version
+from linkcorpus.streaming.versions import read_pages, replace_pages
 
 LATENESS = "72 hours"
 
@@ -37,155 +37,110 @@ def read_edit_stream(spark: SparkSession, folder: str, files_per_trigger: int |
 
 
 def hourly_counts(edits: DataFrame) -> DataFrame:
-    """Content edits per one-hour event-time window and namespace (a streaming aggregation)."""
-    content = edits.where(F.col("action").isin(*CONTENT_ACTIONS))
-    anonymous = F.col("user_name").isNull() | F.col("user_name").rlike(ANONYMOUS_EDITOR)
-    return content.groupBy(F.window("event_ts", "1 hour").alias("w"), "ns").agg(
-        F.count(F.lit(1)).alias("edits"),
-        F.size(F.collect_set("page_id")).cast("bigint").alias("pages"),
-        F.sum(anonymous.cast("long")).alias("anonymous"),
-    ).select(F.col("w.start").alias("window_start"), "ns", "edits", "pages", "anonymous")
-
+    """Content edits per one-hour event-time window and namespace, each event counted once.
 
-def start_hourly_counts(edits: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a table of hourly counts current: each batch upserts the windows it changed.
-
-    Windows older than the watermark no longer change, so their rows are final;
-    the table is keyed by ``(window_start, ns)``.
+    Events are first counted per page and then per namespace, so no state row holds
+    the ids of an hour's pages.
     """
+    content = edits.where(F.col("action").isin(*CONTENT_ACTIONS)).select("event_id", "event_ts", "ns", "page_id", "user_name")
+    once = content.withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    anonymous = F.col("user_name").isNull() | F.col("user_name").rlike(ANONYMOUS_EDITOR)
+    per_page = once.groupBy(F.window("event_ts", "1 hour").alias("w"), "ns", "page_id").agg(
+        F.count("*").alias("edits"), F.sum(anonymous.cast("long")).alias("anonymous")
+    )
+    per_hour = per_page.groupBy(F.window("w", "1 hour").alias("hour"), "ns").agg(
+        F.sum("edits").alias("edits"), F.count("*").alias("pages"), F.sum("anonymous").alias("anonymous")
+    )
+    return per_hour.select(F.col("hour.start").alias("window_start"), "ns", "edits", "pages", "anonymous")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read twice: the changed keys and the new rows
-        try:
-            previous = read_latest(batch.sparkSession, table, batch_id)
-            merged = batch
-            if previous is not None:
-                keep = previous.join(batch.select("window_start", "ns"), ["window_start", "ns"], "left_anti")
-                merged = keep.unionByName(batch)
-            write_version(merged, table, batch_id)
-        finally:
-            batch.unpersist()
 
-    on_time = edits.withWatermark("event_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    writer = hourly_counts(on_time).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(upsert).trigger(**(trigger or {"availableNow": True})).start()
+def _appended(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Append a stream to Parquet files; the file sink's log makes it exactly-once."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", path)
+    return writer.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
 
 
-def edit_records(edits: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
-    """New article revisions cleaned into corpus records, row by row (no state beyond dedup)."""
-    revs = edits.where(
-        F.col("action").isin(*CONTENT_ACTIONS)
-        & (F.col("ns") == "0")
-        & F.col("redirect").isNull()
-        & F.col("wikitext").isNotNull()
-        & (F.col("wikitext") != "")
-    ).select("event_id", "page_id", F.translate("title", " ", "_").alias("title"), F.col("wikitext").alias("text"))
-    return cleaning.annotate(revs, "text", link_prefix).select("event_id", "page_id", "title", "text", "links")
+def start_hourly_counts(edits: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each hour's counts once, when no event can still change them: 72 hours after the hour by the newest event."""
+    return _appended(hourly_counts(edits), path, checkpoint, trigger)
 
 
-def start_edit_records(edits: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append cleaned records to Parquet files at ``path``; the file sink's log makes it exactly-once.
+def edit_records(edits: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+    """New article revisions cleaned into corpus records, each event once: ``event_id, page_id, title, text, links``.
 
-    The ids of all events stay in the stream's state, so that a repetition is
+    In a stream, the ids of these events stay in the state, so that a repetition is
     recognised however late it arrives; keep that state in RocksDB for a long log.
     """
-    return (
-        edit_records(edits.dropDuplicates(["event_id"]))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    revisions = edits.where(F.col("action").isin(*CONTENT_ACTIONS) & is_article())
+    once = revisions.select("event_id", "page_id", F.translate("title", " ", "_").alias("title"), F.col("wikitext").alias("text"))
+    return cleaning.annotate(once.dropDuplicates(["event_id"]), "text", link_prefix).select("event_id", "page_id", "title", "text", "links")
 
 
-def start_page_state(
-    edits: DataFrame,
-    state_table: str,
-    checkpoint: str,
-    snapshot: DataFrame | None = None,
-    on_batch=None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Fold each batch of events into a versioned per-page state table.
+def start_edit_records(edits: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append cleaned records to Parquet files at ``path``."""
+    return _appended(edit_records(edits), path, checkpoint, trigger)
+
 
-    ``on_batch(spark, state, touched, batch_id)`` runs after each new state is
-    written, with the ids of the pages the batch touched.
+def start_page_state(edits: DataFrame, state_table: str, checkpoint: str, on_batch=None, trigger: dict | None = None) -> StreamingQuery:
+    """Fold each batch of events into a table with the last events of every page.
+
+    Only the buckets of touched pages are rewritten. ``on_batch(changed, version)``
+    runs after each batch with the new state of the touched pages.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, version = batch.sparkSession, batch_id + 1
         delta = events_to_state(batch).persist()  # read by the merge and for the touched page ids
         try:
-            previous = read_latest(spark, state_table, batch_id)
-            if previous is None:
-                previous = snapshot_state(snapshot) if snapshot is not None else None
-            state = delta if previous is None else merge_states(previous, delta)
-            write_version(state, state_table, batch_id)
+            touched = delta.select("page_id")
+            previous = read_pages(spark, state_table, below=version)
+            merged = delta if previous is None else merge_states(previous.join(touched, "page_id", "left_semi"), delta)
+            replace_pages(state_table, version, touched, merged)
             if on_batch is not None:
-                on_batch(spark, read_latest(spark, state_table, batch_id + 1), delta.select("page_id"), batch_id)
+                on_batch(read_pages(spark, state_table, below=version + 1).join(touched, "page_id", "left_semi"), version)
         finally:
             delta.unpersist()
 
-    return (
-        edits.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(fold)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    writer = edits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_redirect_table(
-    edits: DataFrame,
-    snapshot: DataFrame,
-    state_table: str,
-    redirect_out: str,
-    checkpoint: str,
-    link_prefix: str = DEFAULT_LINK_PREFIX,
-    trigger: dict | None = None,
+    edits: DataFrame, snapshot: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Maintain the redirect alias table of the current pages as events arrive."""
+    """Maintain the redirects of the current pages as events arrive; ``read_redirects`` gives them.
+
+    The table starts from a page snapshot and holds titles and redirects, no texts.
+    """
+    no_text = F.lit(None).cast("string")
+    if read_pages(snapshot.sparkSession, table) is None:
+        pages = snapshot_state(snapshot.withColumn("wikitext", no_text))
+        replace_pages(table, 0, pages.select("page_id"), pages)
+    return start_page_state(edits.withColumn("wikitext", no_text), table, checkpoint, trigger=trigger)
 
-    def publish(spark, state, touched, batch_id):
-        write_version(redirect_table(current_pages(state), link_prefix), redirect_out, batch_id)
 
-    return start_page_state(edits, state_table, checkpoint, snapshot, publish, trigger)
+def read_redirects(spark: SparkSession, table: str, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+    """The redirect alias table as of the last batch."""
+    return redirect_table(current_pages(read_pages(spark, table)), link_prefix)
 
 
 def start_corpus_from_edits(
     edits: DataFrame,
     state_table: str,
-    corpus_out: str,
+    corpus_table: str,
     checkpoint: str,
     link_prefix: str = DEFAULT_LINK_PREFIX,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep a corpus table (``page_id, title, text, links``) current: upsert touched pages, drop deleted ones.
+    """Keep a corpus table (``page_id, title, text, links``) current; ``versions.read_pages`` gives it.
 
-    Only pages touched by a batch are cleaned again; the other records are
-    carried over from the previous version.
+    Each batch cleans the pages it touches, replaces their records and drops those of
+    pages that are gone.
     """
 
-    def publish(spark, state, touched, batch_id):
-        changed = current_pages(state.join(touched, "page_id", "left_semi"))
-        fresh = changed.where(is_article()).select("page_id", "title", F.col("wikitext").alias("text"))
-        fresh = cleaning.annotate(fresh, "text", link_prefix).select("page_id", "title", "text", "links")
-        previous = read_latest(spark, corpus_out, batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, "page_id", "left_anti").unionByName(fresh)
-        write_version(fresh, corpus_out, batch_id)
-
-    return start_page_state(edits, state_table, checkpoint, None, publish, trigger)
-
-
-__all__ = [
-    "read_edit_stream",
-    "hourly_counts",
-    "start_hourly_counts",
-    "edit_records",
-    "start_edit_records",
-    "start_page_state",
-    "start_redirect_table",
-    "start_corpus_from_edits",
-]
+    def publish(changed: DataFrame, version: int) -> None:
+        articles = current_pages(changed).where(is_article()).select("page_id", "title", F.col("wikitext").alias("text"))
+        records = cleaning.annotate(articles, "text", link_prefix).select("page_id", "title", "text", "links")
+        replace_pages(corpus_table, version, changed.select("page_id"), records)
+
+    return start_page_state(edits, state_table, checkpoint, publish, trigger)

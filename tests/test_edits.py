@@ -137,13 +137,14 @@ def test_edit_jobs_match_sql(tables, sql, job):
     assert got == want
 
 
-def test_incremental_refresh_equals_full_rebuild(tables):
-    from linkcorpus.plans import corpus
-    from linkcorpus.plans.refresh import refresh_corpus
+def test_stored_corpus_updated_in_place_equals_full_rebuild(spark, tables, scratch_dir):
+    from linkcorpus.plans import corpus, refresh
+    from linkcorpus.streaming.versions import read_pages
 
     _, pages, events = tables
-    articles = corpus.build_articles(pages)
-    base = corpus.page_table_to_corpus(pages)
-    current, _, refreshed = refresh_corpus(pages, events, articles, base)
-    full = corpus.page_table_to_corpus(current)
-    assert sorted(refreshed.collect()) == sorted(full.collect())
+    articles, records = f"{scratch_dir}/articles", f"{scratch_dir}/corpus"
+    refresh.store_corpus(pages, articles, records)
+    assert sorted(read_pages(spark, records).collect()) == sorted(corpus.page_table_to_corpus(pages).collect())
+    for _ in range(2):  # an update that is repeated changes nothing more
+        current = refresh.update_stored_corpus(pages, events, articles, records, 1)
+    assert sorted(read_pages(spark, records).collect()) == sorted(corpus.page_table_to_corpus(current).collect())
