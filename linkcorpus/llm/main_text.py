@@ -38,17 +38,20 @@ EXTRA = (
 )
 FURNITURE, EXTRAS = (re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE) for words in (f"{LAYOUT}|{EXTRA}", EXTRA))
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An element's points reach so far outwards that half of the rest, again and again, is next to nothing.
+LEAST_SHARE = 1e-6
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "points", "furniture", "wraps", "extra", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "points", "furniture", "wraps", "extra", "length", "linked", "chars", "commas")
 
     def __init__(self, tag: str, parent: Element | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.parts: list[Element | str] = []
         self.points = 0.0
         self.wraps = self.extra = False
-        self.length = self.linked = 0
+        self.length = self.linked = self.chars = self.commas = 0
 
 
 class PageTree(HTMLParser):
@@ -80,13 +83,19 @@ class PageTree(HTMLParser):
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         inside = tag == "header" and not self._within(ARTICLE)
         never = (tag in SKIPPED and tag != "form") or inside or hidden
-        named = tag not in ARTICLE and bool(marks) and bool(FURNITURE.search(marks))
+        named = tag not in ARTICLE and bool(marks) and self._is_furniture(tag, marks)
         element = Element(tag, self.at, never or named or tag == "form")
         element.wraps = element.furniture and not never
         element.extra = element.wraps and named and bool(EXTRAS.search(marks))
         self.at.parts.append(element)
         self.at = element
 
+    def _is_furniture(self, tag: str, marks: str) -> bool:
+        """Whether names tell a part of the layout or an extra; a heading's or a marked word's layout names don't."""
+        if tag in INLINE and self._within(PARAGRAPHS):
+            return False
+        return bool((EXTRAS if tag in HEADINGS else FURNITURE).search(marks))
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -161,14 +170,22 @@ def _uncover_wrappers(root: Element) -> None:
 
 
 def _measure(elements: list[Element]) -> None:
-    """Count each element's characters, and those within links, without white space; ``elements`` has parents first."""
+    """Count each element's characters, and those within links, without white space; ``elements`` has parents first.
+
+    ``chars`` counts all characters of its text, and ``commas`` those among them.
+    """
     for element in reversed(elements):
+        element.chars = 0 if element.tag in INLINE else 2
         for part in element.parts:
             if isinstance(part, str):
                 element.length += len("".join(part.split()))
+                element.chars += len(part)
+                element.commas += part.count(",")
             elif not part.furniture:
                 element.length += part.length
                 element.linked += part.linked
+                element.chars += part.chars
+                element.commas += part.commas
         if element.tag == "a":
             element.linked = element.length
 
@@ -190,10 +207,9 @@ def article_text(html: str | None) -> str:
     for element in elements:
         if element.tag not in PARAGRAPHS or element.parent is None:
             continue
-        text = "".join(_text(element, []))
-        points = (min(3.0, len(text) / 100) + text.count(",") + (1 if len(text) >= 25 else 0)) * (1 - _density(element))
+        points = (min(3.0, element.chars / 100) + element.commas + (1 if element.chars >= 25 else 0)) * (1 - _density(element))
         around, share = element.parent, 1.0
-        while around is not None:
+        while around is not None and share > LEAST_SHARE:
             around.points += points * share
             around, share = around.parent, share / 2
     for element in elements:
@@ -210,7 +226,7 @@ def article_text(html: str | None) -> str:
             isinstance(near, Element)
             and not near.furniture
             and best.tag not in ARTICLE
-            and (near.points >= max(10.0, 0.2 * points[id(best)]) or near.tag in PARAGRAPHS)
+            and (near.points >= max(10.0, 0.2 * points[id(best)]) or near.tag in PARAGRAPHS or near.tag == best.tag == "section")
             and _density(near) < 0.3
         ):
             parts += ["\n", *_text(near, []), "\n"]
