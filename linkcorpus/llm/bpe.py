@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkcorpus.llm.memory import give_back
+
 # How byte-level vocabularies split a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -169,6 +171,7 @@ def _functions(df: DataFrame, tokenizer_file: str):
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
+        give_back()
         bpe = _tokenizer(spec)
         return texts.map(lambda t: bpe.encode(t or ""))
 

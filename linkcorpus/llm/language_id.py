@@ -18,9 +18,11 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkcorpus.llm.memory import give_back
+
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 _BITS = 48
 
 
@@ -146,7 +148,10 @@ def language(text: Column, words: dict[str, list[str]], spark) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = LanguageModel(shared.value)
         for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+            found = [model.predict(t) for t in texts]
+            del texts
+            give_back()
+            yield pd.DataFrame(found, columns=["lang", "score"])
 
     # Spark repeats deterministic functions in filters on their result; this one is worth evaluating once.
     return predict.asNondeterministic()(text)

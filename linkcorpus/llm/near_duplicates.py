@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linkcorpus.config import scratch_path
 from linkcorpus.llm.hashing import mix, shingles
+from linkcorpus.llm.memory import give_back
 
 REGISTERS, ROWS = 160, 5
 MANTISSA_BITS = 10
@@ -33,7 +34,7 @@ COLLISION = 0.4 / (1 << MANTISSA_BITS)
 # Least estimated similarity to its centre that makes a text part of a family.
 FAMILY = 0.5
 # Shingles of a family that one task compares at a time.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
@@ -73,6 +74,7 @@ def _estimates(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _sketches(size: int):
     def sketch(texts: pd.Series) -> pd.DataFrame:
+        give_back()
         rows = []
         for text in texts:
             found = shingles(text, size)
@@ -175,6 +177,7 @@ def _settle(size: int, percent: int):
     """Links within a block of a family that join all that belongs together, and which texts the centre doesn't reach."""
 
     def settle(block: pd.DataFrame) -> pd.DataFrame:
+        give_back()
         block = block.drop_duplicates("doc_id").sort_values(["central", "doc_id"], ascending=[False, True])
         ids = block["doc_id"].to_numpy()
         sets = [shingles(t, size) for t in block["text"]]
