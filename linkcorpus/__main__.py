@@ -29,12 +29,25 @@ def parser() -> argparse.ArgumentParser:
     table.add_argument("--quarantine")
     table.add_argument("--overwrite", action="store_true")
     table.add_argument("--glob")
+    corpus = sub.add_parser("page-corpus", help="convert a Parquet page table into gzipped JSON lines")
+    corpus.add_argument("src")
+    corpus.add_argument("dst")
+    corpus.add_argument("--no-redirect", dest="resolve", action="store_false")
+    corpus.add_argument("--overwrite", action="store_true")
+    corpus.add_argument("--link-prefix", default=DEFAULT_LINK_PREFIX)
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"linkcorpus {args.command}").getOrCreate()
+    if args.command == "page-corpus":
+        from linkcorpus.plans.corpus import build_articles, page_table_to_corpus
+        from linkcorpus.sources.corpus import write_corpus
+
+        convert = page_table_to_corpus if args.resolve else build_articles
+        write_corpus(convert(spark.read.parquet(args.src), args.link_prefix), args.dst, args.overwrite)
+        return 0
     mode = "permissive" if args.permissive else "failfast"
     if args.command == "process-dump":
         from linkcorpus.plans.dump import process_dump

@@ -21,11 +21,6 @@ def write_corpus(records: DataFrame, path: str, overwrite: bool = False) -> None
     )
 
 
-def append_corpus(records: DataFrame, path: str) -> None:
-    """Add records to a corpus folder (new part files only)."""
-    records.select("title", "text", "links").write.mode("append").option("compression", "gzip").json(path)
-
-
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a corpus folder back with its explicit schema."""
     return spark.read.schema(RECORD_SCHEMA).json(path)

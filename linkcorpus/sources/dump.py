@@ -144,23 +144,3 @@ def usable_pages(parsed: DataFrame, mode: str = FAILFAST, last_per_page: bool =
 def parse_dump(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
     """Scan and parse the dump files under ``path``, without the raw elements (spread over all cores when the files are few)."""
     return parse_elements(spread(scan_dump(spark, path, name_glob))).drop("xml")
-
-
-def read_pages(
-    spark: SparkSession,
-    path: str,
-    mode: str = FAILFAST,
-    name_glob: str | None = None,
-    quarantine_path: str | None = None,
-) -> DataFrame:
-    """Scan and parse dump files into pages, identical repeated elements once.
-
-    With a ``quarantine_path``, unusable elements are written there as Parquet
-    (``shard, offset, reason``) before the pages are returned. The result reads
-    the files more than once; the dump jobs use ``parse_dump`` with a persisted
-    parse instead.
-    """
-    parsed = parse_dump(spark, path, name_glob)
-    if quarantine_path:
-        quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
-    return usable_pages(parsed, mode)

@@ -7,7 +7,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkcorpus.functions.links import LINK_TYPE
 from linkcorpus.operators import infoboxes, links, phrases, related
