@@ -419,7 +419,6 @@ def corpus_refresh_from_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What the edit log changes in the resolved corpus."""
-
     return refresh.corpus_diff(*_before_and_after_edits(spark, folder))
 
 
