@@ -4,14 +4,19 @@
    hash in each bucket, kept as its number of leading zeros and a few mantissa
    bits. Texts with equal sets are one text from here on.
 2. Bands of the sketch are hashed. Texts that share a band are compared, by
-   their sketches, with the most central text of that band only, so a band of n
-   texts costs n comparisons. This groups texts into families.
-3. Families are settled on full sets. Texts linked to the family's centre need no
-   further comparison among themselves; each of the others is compared with
-   everything in its family. Large families are cut into blocks.
+   their sketches, with the most central text of that band, so a band of n texts
+   costs n comparisons. This groups texts into families.
+3. Texts that a centre rejects may still be copies of each other. They meet again
+   where they share two bands, and elect new centres among themselves until no
+   text is left. Texts neither close to a centre nor far from it do both.
+4. Families are settled on full sets. Texts linked to the family's centre need no
+   further comparison among themselves; each of the others is compared with the
+   texts of its family that share one of its rarest shingles, which all texts
+   similar enough do. Large families are cut into blocks.
 
 No link between texts of one family is missed, whatever its size. Two texts at
-the threshold fall into no common band with a probability of about 3 in a million.
+the threshold share no band with a probability of about 3 in a million, and
+fewer than two, which matters only if centres reject both, of 5 in 100,000.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcorpus.config import scratch_path
@@ -33,6 +38,8 @@ MANTISSA_BITS = 10
 COLLISION = 0.4 / (1 << MANTISSA_BITS)
 # Least estimated similarity to its centre that makes a text part of a family.
 FAMILY = 0.5
+# Estimated similarity to a centre from which on all copies of a text are in the centre's family too.
+COVERED = 0.8
 # Shingles of a family that one task compares at a time.
 BLOCK = 1_000_000
 
@@ -130,24 +137,64 @@ def connected(edges: DataFrame) -> DataFrame:
     return found.join(least, "to").select("node", "component")
 
 
-def _families(texts: DataFrame) -> DataFrame:
-    """Group texts around central ones: ``doc_id, family, central``, from ``doc_id, registers, bands``."""
-    banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
-    members = _saved(banded.join(shared, "band"), "bands")
-    central = members.groupBy("doc_id").agg(F.sum("texts").alias("central"))
-    first = F.max(F.struct("central", (-F.col("doc_id")).alias("id")))
-    centres = members.join(central, "doc_id").groupBy("band").agg((-first["id"]).alias("centre"))
-    pairs = members.join(centres, "band").where("doc_id != centre").select("doc_id", "centre").distinct()
+def _shared(entries: DataFrame) -> DataFrame:
+    """Entries ``doc_id, key`` whose key other texts have too, with their number as ``texts``."""
+    shared = entries.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    return entries.join(shared, "key")
+
+
+def _elect(entries: DataFrame, sketches: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the texts of each key with its most central ones.
 
+    Returns the similarities ``doc_id, centre, likeness``, and the entries whose
+    copies may have escaped. A key all of whose texts belong to its first centre has none.
+    """
+    order = Window.partitionBy("key").orderBy(F.desc("central"), "doc_id")
+    chosen = entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
+    met = entries.join(chosen.select("key", F.col("doc_id").alias("centre"), "place"), "key")
     compare = F.pandas_udf(_estimates, "double")
-    sketches = texts.select("doc_id", "registers")
-    close = (
-        pairs.join(sketches, "doc_id")
+    compared = _saved(
+        met.where("doc_id != centre")
+        .select("doc_id", "centre")
+        .distinct()
+        .join(sketches, "doc_id")
         .join(sketches.select(F.col("doc_id").alias("centre"), F.col("registers").alias("others")), "centre")
-        .where(compare("registers", "others") >= FAMILY)
-        .select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+        .select("doc_id", "centre", compare("registers", "others").alias("likeness")),
+        "compared",
+    )
+    likeness = F.coalesce("likeness", F.lit(1.0))
+    rated = (
+        met.join(compared, ["doc_id", "centre"], "left")
+        .groupBy("key", "doc_id", "central")
+        .agg(F.max(likeness).alias("nearest"), F.max(F.when(F.col("place") == 1, likeness)).alias("first"))
     )
+    rated = _saved(rated.where((F.col("nearest") < COVERED) | (F.col("first") < FAMILY)), "rated")
+    unsettled = rated.where(F.col("first") < FAMILY).select("key").distinct()
+    return compared, rated.where(F.col("nearest") < COVERED).join(unsettled, "key").select("doc_id", "key", "central")
+
+
+def _pairs_of_keys(entries: DataFrame) -> DataFrame:
+    """Replace the keys of each text by all pairs of them."""
+    keys = entries.groupBy("doc_id", "central").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    later = lambda at: F.slice("keys", at + 2, F.size("keys"))
+    pairs = F.flatten(F.transform("keys", lambda one, at: F.transform(later(at), lambda other: F.xxhash64(one, other))))
+    return keys.select("doc_id", F.explode(pairs).alias("key"), "central")
+
+
+def _families(texts: DataFrame) -> DataFrame:
+    """Group texts around central ones: ``doc_id, family, central``, from ``doc_id, registers, bands``."""
+    members = _saved(_shared(texts.select("doc_id", F.explode("bands").alias("key"))), "bands")
+    central = members.groupBy("doc_id").agg(F.sum("texts").alias("central"))
+    sketches = texts.select("doc_id", "registers")
+    compared, left = _elect(_saved(members.drop("texts").join(central, "doc_id"), "entries"), sketches, 1)
+    close, centres = compared, 1
+    entries = _saved(_shared(_pairs_of_keys(left)).drop("texts"), "entries")
+    while not entries.isEmpty():
+        # More centres each time, so that a key of many unlike texts takes few steps.
+        compared, left = _elect(entries, sketches, centres)
+        close, centres = close.union(compared), 4 * centres
+        entries = _saved(_shared(left).drop("texts"), "entries")
+    close = close.where(F.col("likeness") >= FAMILY).select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
     found = connected(_saved(close, "close"))
     return found.join(central, found["node"] == central["doc_id"]).select(
         "doc_id", F.col("component").alias("family"), "central"
@@ -155,22 +202,52 @@ def _families(texts: DataFrame) -> DataFrame:
 
 
 class _Sets:
-    """Shingle sets side by side, with the intersection of one with all others in a single pass."""
+    """Shingle sets side by side, searchable for those similar to a given one.
+
+    Shingles are ordered from rare to frequent. Two sets that are similar enough
+    share one of the first few of each, so only sets that do are compared in full.
+    """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sizes = np.array([len(s) for s in sets])
-        self.ends = np.cumsum(self.sizes)
-        self.values, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
         self.percent = percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.values, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.rank = np.empty(len(counts), np.int64)
+        self.rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        ranks = self.rank[codes]
+        self.ranks = ranks[np.lexsort((ranks, owner))]
+        rare = np.arange(len(owner)) - self.starts[owner] < self._rarest(self.sizes)[owner]
+        order = np.argsort(self.ranks[rare], kind="stable")
+        self.having = owner[rare][order]
+        self.ends = np.cumsum(np.bincount(self.ranks[rare], minlength=len(counts)))
+        self.marks = np.zeros(len(counts), np.int64)
+
+    def _rarest(self, size):
+        """How many of the rarest shingles of a set must hold one of every similar set's."""
+        return size - -(-self.percent * size // 100) + 1
 
     def linked(self, shingle_set: np.ndarray) -> np.ndarray:
-        """Which of the sets are similar enough to the given one."""
+        """Positions of the sets that are similar enough to the given one."""
+        size = len(shingle_set)
         at = np.searchsorted(self.values, shingle_set)
         at = at[self.values[np.minimum(at, len(self.values) - 1)] == shingle_set]
-        inside = np.zeros(len(self.values), np.int64)
-        inside[at] = 1
-        both = np.add.reduceat(inside[self.codes], self.ends - self.sizes)
-        return 100 * both >= self.percent * (self.sizes + len(shingle_set) - both)
+        known = np.sort(self.rank[at])
+        # Shingles that no set here has are the rarest of all.
+        rare = known[: max(0, self._rarest(size) - (size - len(known)))]
+        lists = [self.having[self.ends[r - 1] if r else 0 : self.ends[r]] for r in rare]
+        near = np.unique(np.concatenate(lists)) if lists else np.empty(0, np.int64)
+        sizes = self.sizes[near]
+        alike = 100 * np.minimum(sizes, size) >= self.percent * np.maximum(sizes, size)
+        near, sizes = near[alike], sizes[alike]
+        if not len(near):
+            return near
+        first = np.cumsum(sizes) - sizes
+        self.marks[known] = 1
+        both = np.add.reduceat(self.marks[self.ranks[np.arange(sizes.sum()) + np.repeat(self.starts[near] - first, sizes)]], first)
+        self.marks[known] = 0
+        return near[100 * both >= self.percent * (sizes + size - both)]
 
 
 def _settle(size: int, percent: int):
