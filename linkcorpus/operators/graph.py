@@ -93,33 +93,37 @@ def article_pagerank(
 def link_components(articles: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components of articles: ``page_id, component, size``.
 
-    Min-label propagation with pointer jumping: every round each article takes
-    the smallest label among itself and its neighbours, then the label of that
-    label, until no label changes.
+    The graph is contracted until no edge is left: every node merges into the
+    first of its neighbours and itself in an order drawn anew each time. Sizes and
+    smallest ids are summed up on the way. They return to the articles through the
+    same merges in reverse, so nothing is joined on the label of a giant component.
     """
-    e = article_edges(edges, articles)
-    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _checkpointed(und)
-    labels = _checkpointed(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))
-    while True:
-        neigh = und.join(labels.select(F.col("page_id").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("page_id")
-        ).agg(F.min("nl").alias("nmin"))
-        step = labels.join(neigh, "page_id", "left").select(
-            "page_id", F.least("label", F.coalesce("nmin", "label")).alias("label")
+    linked = article_edges(edges, articles)
+    linked = _checkpointed(linked.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    nodes = articles.select("page_id").distinct()
+    nodes = _checkpointed(nodes.select(F.col("page_id").alias("node"), F.col("page_id").alias("component"), F.lit(1).cast("long").alias("size")))
+    merges = []
+    while not linked.isEmpty():
+        drawn = lambda name, n=len(merges): F.struct(F.xxhash64(F.lit(n), name).alias("draw"), F.col(name).alias("to"))
+        both = linked.union(linked.select("dst", "src"))
+        first = both.groupBy("src").agg(F.min(drawn("dst")).alias("near")).select(
+            F.col("src").alias("node"), F.least("near", drawn("src"))["to"].alias("to")
+        )
+        merged = _checkpointed(nodes.join(first, "node", "left").withColumn("to", F.coalesce("to", "node")))
+        merges.append(merged.select("node", "to"))
+        nodes = merged.groupBy(F.col("to").alias("node")).agg(F.min("component").alias("component"), F.sum("size").alias("size"))
+        nodes = _checkpointed(nodes)
+        linked = (
+            linked.join(first.select(F.col("node").alias("src"), F.col("to").alias("a")), "src")
+            .join(first.select(F.col("node").alias("dst"), F.col("to").alias("b")), "dst")
+            .where("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
         )
-        jumped = step.join(
-            step.select(F.col("page_id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("page_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = _checkpointed(jumped)
-        changed = jumped.join(labels.select("page_id", F.col("label").alias("old")), "page_id").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("page_id", F.col("label").alias("component"), "size")
+        linked = _checkpointed(linked)
+    for merge in reversed(merges):
+        nodes = merge.join(nodes.withColumnRenamed("node", "to"), "to").select("node", "component", "size")
+    return nodes.withColumnRenamed("node", "page_id")
 
 
 def orphan_articles(articles: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,21 @@ def approx_distinct_targets(resolved: DataFrame, link_prefix: str = DEFAULT_LINK
 
 
 def approx_heavy_targets(resolved: DataFrame, share: float = 0.005) -> DataFrame:
-    """Targets holding at least ``share`` of all mentions, with their counts.
+    """Targets holding at least ``share`` of all mentions, with estimated counts: ``target, est_mentions``.
 
-    Counts are partially aggregated in every task (bounded memory per task,
-    spilling if needed) and only targets above the report threshold
-    (three quarters of ``share`` of all mentions) are returned. The total is
-    one number read on the driver before the counting job.
+    One pass over the mentions fills a frequent-items sketch in every task; the
+    sketches, each of bounded size, are merged. Estimates are off by at most a
+    fiftieth of ``share``. Targets below half of ``share`` are never reported.
     """
-    total = resolved.count()
-    counts = resolved.groupBy("target").agg(F.count(F.lit(1)).alias("est_mentions"))
-    return counts.where(F.col("est_mentions") >= F.lit(total * share * 0.75)).select("target", "est_mentions")
+    most = math.ceil(2 / share)
+    # The sketch's error is 3.5 mentions in as many as it has places, of which it fills three quarters.
+    tracked = math.ceil(0.75 * 3.5 * 50 / share)
+    found = resolved.agg(
+        F.expr(f"approx_top_k(target, {most}, {tracked})").alias("heavy"), F.count("target").alias("mentions")
+    )
+    return found.select(F.explode("heavy").alias("h"), "mentions").where(F.col("h.count") >= F.col("mentions") * (0.75 * share)).select(
+        F.col("h.item").alias("target"), F.col("h.count").alias("est_mentions")
+    )
 
 
 def article_length_quantiles(
