@@ -44,6 +44,9 @@ ENCODINGS = (
     _UPPER + _LOWER + _DIGITS + "+/-_",
 )
 
+# Letters that make up two thirds of ordinary text in most languages.
+_FREQUENT = "aeinorst"
+
 # Lengths are banded by powers of two from 16; scores are kept in this many steps.
 BANDS, STEPS = 12, 200
 SCANNED = "known array<struct<start:int,end:int,kind:string>>, opaque array<struct<start:int,end:int,band:int,step:int,digest:long>>"
@@ -53,13 +56,29 @@ def _both_sides(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _uniform(counts: np.ndarray, expected: np.ndarray) -> float:
+    """The p-value of a chi-squared test."""
+    chi2, df = float(((counts - expected) ** 2 / expected).sum()), len(counts) - 1
+    return 0.5 * math.erfc((((chi2 / df) ** (1 / 3)) - 1 + 2 / (9 * df)) / math.sqrt(4 / (9 * df)))
+
+
+def _sort_of(symbol: str) -> int:
+    """Digits and signs, then frequent and other letters of either case."""
+    return (1 + 2 * symbol.isupper() + (symbol.lower() in _FREQUENT)) if symbol.isalpha() else 0
+
+
+_SORTS = {a: np.array([_sort_of(c) for c in a]) for a in ENCODINGS}
+
+
 def randomness(string: str) -> float:
     """How well a string passes for uniformly random symbols of its encoding, from 0 to 1.
 
-    The least of three p-values, corrected for taking the least: chi-squared
-    uniformity of the symbols, number of runs above and below the middle of the
-    alphabet, and correlation of neighbours. Strings without both letters and
-    digits are words or numbers and score 0.
+    The least of four p-values, corrected for taking the least, so that random
+    strings score evenly from 0 to 1: chi-squared uniformity of the symbols and of
+    sorts of symbols (names have few digits and capitals, and many of the frequent
+    letters), number of runs above and below the middle of the alphabet, and
+    correlation of neighbours. Strings without both letters and digits are words
+    or numbers and score 0.
     """
     body = string.rstrip("=")
     if not (re.search("[0-9]", body) and re.search("[A-Za-z]", body)):
@@ -70,8 +89,9 @@ def randomness(string: str) -> float:
     values = np.array([alphabet.index(c) for c in body], float)
     n, size = len(values), len(alphabet)
     counts = np.bincount(values.astype(int), minlength=size)
-    chi2, df = float((counts**2).sum()) * size / n - n, size - 1
-    uniform = 0.5 * math.erfc((((chi2 / df) ** (1 / 3) if chi2 > 0 else 0.0) - 1 + 2 / (9 * df)) / math.sqrt(4 / (9 * df)))
+    uniform = _uniform(counts, np.full(size, n / size))
+    share = np.bincount(_SORTS[alphabet]) / size
+    sorts = _uniform(np.bincount(_SORTS[alphabet], counts)[share > 0], n * share[share > 0])
     high = values >= size / 2
     above = int(high.sum())
     below = n - above
@@ -82,7 +102,7 @@ def randomness(string: str) -> float:
     runs = _both_sides((1 + int((high[1:] != high[:-1]).sum()) - expected) / spread)
     centred = values - values.mean()
     serial = _both_sides(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9)) * math.sqrt(n))
-    return min(1.0, 3 * min(uniform, runs, serial))
+    return 1 - (1 - min(uniform, sorts, runs, serial)) ** 4
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -129,18 +149,22 @@ def least_steps(counts: dict[tuple[int, int], int], false_share: float) -> list[
     ``counts`` has the distinct strings per band and step. Scores are p-values of
     randomness. Strings are first rejected as ordinary by the Benjamini-Hochberg
     procedure, with at most ``false_share`` of the rejected being random; this
-    needs no least number of strings. Scores of random strings are uniform, so the
-    upper half of a band, and one more for the chance of small numbers, tells how
-    many there are; the cut rises until the rest above it is within ``false_share``.
+    needs no least number of strings. Scores of random strings are uniform, and
+    ordinary ones get rarer towards 1. So the top quarter of a band, with room for
+    chance, tells how many random strings there are. The cut rises up to the middle
+    until the rest above it is within ``false_share``; if it never is, what scores
+    high is the tail of the ordinary strings, and the band reports nothing.
     """
     cuts = []
     for band in range(BANDS):
         seen = np.array([counts.get((band, step), 0) for step in range(STEPS)], float)
         above = seen[::-1].cumsum()[::-1]
         rejected = np.flatnonzero(np.arange(1, STEPS + 1) / STEPS <= false_share * seen.cumsum() / max(1.0, seen.sum()))
-        random = 2 * (above[STEPS // 2] + 1) * (1 - np.arange(STEPS) / STEPS)
+        top = above[3 * STEPS // 4]
+        random = (4 * (top + math.sqrt(top)) + 2) * (1 - np.arange(STEPS) / STEPS)
         good = (above > 0) & (random >= (1 - false_share) * above)
         good[: max(1, rejected[-1] + 1 if len(rejected) else 0)] = False
+        good[STEPS // 2 + 1 :] = False
         cuts.append(int(good.argmax()) if good.any() else STEPS)
     return cuts
 

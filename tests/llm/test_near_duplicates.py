@@ -58,3 +58,15 @@ def test_texts_from_one_template_take_time_in_proportion():
     index = near_duplicates._Sets(sets, 80)
     assert all(index.linked(one).tolist() == [n] for n, one in enumerate(sets))
     assert time.process_time() - began < 3
+
+
+def test_copies_rejected_by_every_centre_form_a_family(spark):
+    """Two copies share three bands with texts that are more central and unlike them."""
+    rng = np.random.default_rng(3)
+    draw = lambda: rng.integers(0, 1 << 16, near_duplicates.REGISTERS).astype(np.uint16)
+    bands = near_duplicates.REGISTERS // near_duplicates.ROWS
+    copy = draw()
+    rows = [(n, copy.tobytes(), [1, 2, 3, *range(1000 * (n + 1), 1000 * (n + 1) + bands - 3)]) for n in (0, 1)]
+    rows += [(n, draw().tobytes(), [1, 2, 3, *range(100, 100 + bands - 3)]) for n in range(2, 8)]
+    texts = spark.createDataFrame(rows, "doc_id long, registers binary, bands array<long>")
+    assert {r.doc_id: r.family for r in near_duplicates._families(texts).collect()} == {0: 0, 1: 0}
