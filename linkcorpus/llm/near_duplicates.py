@@ -108,11 +108,12 @@ def connected(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph given as ``a, b``: ``node, component``, the smallest node reachable.
 
     Every node moves to the first of its neighbours and itself in a random
-    order, which merges nodes until no edge is left.
+    order, which merges nodes until no edge is left. An order serves two steps:
+    the first makes the first node of a star its centre, the second ends the star.
     """
     steps = []
     while not edges.isEmpty():
-        place = lambda c, n=len(steps): F.struct(F.xxhash64(F.lit(n), c).alias("h"), F.col(c).alias("to"))
+        place = lambda c, n=len(steps) // 2: F.struct(F.xxhash64(F.lit(n), c).alias("h"), F.col(c).alias("to"))
         both = edges.union(edges.select("b", "a"))
         moved = both.groupBy("a").agg(F.min(place("b")).alias("near")).select(
             F.col("a").alias("node"), F.least("near", place("a"))["to"].alias("to")
