@@ -5,6 +5,9 @@ are added up in the cells of an invertible Bloom lookup table. Subtracting the
 tables of two texts leaves the digests they don't share. Cells that hold a
 single digest give it away, which frees further cells, until all are recovered.
 If that gets stuck, the two tables are built again four times as large.
+
+A fingerprint is such a table, written as text. Two stored fingerprints are
+compared without their texts, or found too small for what has changed.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.llm.hashing import mix
@@ -50,6 +53,32 @@ class Sketches:
         self.count = np.zeros(self.cells, np.int64)
         self.total, self.check = np.zeros(self.cells, np.uint64), np.zeros(self.cells, np.uint64)
 
+    @classmethod
+    def of(cls, sets: list[np.ndarray], width: int) -> Sketches:
+        """The tables of texts given by their digests."""
+        tables = cls(len(sets), width)
+        digest = np.concatenate([*sets, np.empty(0, np.uint64)])
+        tables.add(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), digest, np.ones(len(digest), np.int64))
+        return tables
+
+    @classmethod
+    def read(cls, fingerprints: list[str]) -> Sketches:
+        """The tables of stored fingerprints, all of one size."""
+        cells = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), "<u8").reshape(-1, 3)
+        tables = cls(len(fingerprints), len(cells) // (len(fingerprints) * TABLES))
+        tables.count, tables.total, tables.check = cells[:, 0].astype(np.int64), cells[:, 1].copy(), cells[:, 2].copy()
+        return tables
+
+    def minus(self, other: Sketches) -> Sketches:
+        """Tables of what differs: with a count of 1 what only these hold, with -1 what only the others do."""
+        left = Sketches(self.cells // (TABLES * self.width), self.width)
+        left.count, left.total, left.check = self.count - other.count, self.total - other.total, self.check - other.check
+        return left
+
+    def sizes(self) -> np.ndarray:
+        """How many digests each text has."""
+        return self.count.reshape(-1, TABLES, self.width)[:, 0].sum(axis=1)
+
     def places(self, text: np.ndarray, digest: np.ndarray) -> np.ndarray:
         within = mix(digest[None, :] ^ _TABLE_SEEDS[:, None]) % np.uint64(self.width)
         return (text[None, :] * TABLES + np.arange(TABLES)[:, None]) * self.width + within.astype(np.int64)
@@ -87,37 +116,66 @@ class Sketches:
         return parts[0], parts[1], parts[2], stuck
 
 
-def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([*sets, np.empty(0, np.uint64)])
-
+def recovered(tables: Sketches) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    """For each pair of versions the digests that were removed and those that were added; None if the tables are too small."""
+    text, digest, sign, stuck = tables.peel()
+    order = np.argsort(text, kind="stable")
+    digest, sign, ends = digest[order], sign[order], np.searchsorted(text[order], np.arange(len(stuck) + 1))
+    parts = [(digest[ends[n] : ends[n + 1]], sign[ends[n] : ends[n + 1]]) for n in range(len(stuck))]
+    return [None if failed else (own[by > 0], own[by < 0]) for failed, (own, by) in zip(stuck, parts, strict=True)]
 
-def sketch(sets: list[np.ndarray]) -> list[str]:
-    """Fingerprints of texts given by their digests."""
-    tables = Sketches(len(sets), WIDTH)
-    text, digest = _flat(sets)
-    tables.add(text, digest, np.ones(len(digest), np.int64))
-    return tables.written()
 
-
-def differences(old: list[np.ndarray], new: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each pair of versions the digests that were removed and those that were added."""
+def differences(old: list[np.ndarray], new: list[np.ndarray], width: int = WIDTH) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The digests removed and added between the versions, from tables of at least the given width."""
     result: list = [None] * len(old)
-    left, width = np.arange(len(old)), WIDTH
-    while len(left):
-        tables = Sketches(len(left), width)
-        for versions, sign in ((old, 1), (new, -1)):
-            text, digest = _flat([versions[n] for n in left])
-            tables.add(text, digest, np.full(len(digest), sign))
-        text, digest, sign, stuck = tables.peel()
-        order = np.argsort(text, kind="stable")
-        digest, sign, ends = digest[order], sign[order], np.searchsorted(text[order], np.arange(len(left) + 1))
-        for n in np.flatnonzero(~stuck):
-            own = slice(ends[n], ends[n + 1])
-            result[left[n]] = digest[own][sign[own] > 0], digest[own][sign[own] < 0]
-        left, width = left[stuck], width * 4
+    left = list(range(len(old)))
+    while left:
+        found = recovered(Sketches.of([old[n] for n in left], width).minus(Sketches.of([new[n] for n in left], width)))
+        for n, change in zip(left, found, strict=True):
+            result[n] = change
+        left, width = [n for n in left if result[n] is None], width * 4
     return result
 
 
+def _likeness(pieces: int, change: tuple[np.ndarray, np.ndarray]) -> float:
+    """Twice the common pieces over all pieces of two texts."""
+    return float(pieces - len(change[0]) - len(change[1])) / pieces if pieces else 1.0
+
+
+def fingerprint(text: Column, width: int = WIDTH) -> Column:
+    """Fingerprint of a text, null being empty, to store and compare with ``changes`` later.
+
+    It holds 3 * ``width`` cells, which usually tell up to ``width`` changed pieces apart.
+    """
+
+    def written(texts: pd.Series) -> pd.Series:
+        return pd.Series([Sketches.of([digests(t)], width).written()[0] for t in texts], dtype=object)
+
+    return F.pandas_udf(written, "string")(text)
+
+
+def _changes(old: pd.Series, new: pd.Series) -> pd.DataFrame:
+    rows: list = [(None, None, None)] * len(old)
+    sizes = old.str.len().where(old.str.len() == new.str.len())
+    for _, same in sizes.dropna().groupby(sizes):
+        at = [old.index.get_loc(n) for n in same.index]
+        before, after = Sketches.read(old.iloc[at].tolist()), Sketches.read(new.iloc[at].tolist())
+        for n, pieces, change in zip(at, before.sizes() + after.sizes(), recovered(before.minus(after)), strict=True):
+            if change is not None:
+                rows[n] = (_likeness(pieces, change), *(part.view(np.int64) for part in change))
+    return pd.DataFrame(rows, columns=["likeness", "removed", "added"])
+
+
+def changes(old: Column, new: Column) -> Column:
+    """What differs between two stored fingerprints: ``struct<likeness, removed, added>``.
+
+    ``removed`` and ``added`` are digests of pieces. All three are null if more has
+    changed than the fingerprints can tell, so that larger ones are needed, if
+    their sizes differ, and if one is null.
+    """
+    return F.pandas_udf(_changes, "likeness double, removed array<long>, added array<long>")(old, new)
+
+
 def _compare(texts: pd.Series, *versions: pd.Series) -> pd.DataFrame:
     """Fingerprints of each text and its versions, and how alike they are."""
     out, start, size = [], 0, 0
@@ -127,12 +185,15 @@ def _compare(texts: pd.Series, *versions: pd.Series) -> pd.DataFrame:
         if size < TOGETHER and end < len(texts):
             continue
         sets = [[digests(t) for t in c.iloc[start:end]] for c in columns]
-        printed = [sketch(s) for s in sets]
-        alike = []
-        for other in sets[1:]:
-            changed = differences(sets[0], other)
-            both = [(len(a), len(a) + len(b)) for a, b in zip(sets[0], other, strict=True)]
-            alike.append([2 * (n - len(gone)) / total if total else 1.0 for (n, total), (gone, _) in zip(both, changed, strict=True)])
+        tables = [Sketches.of(s, WIDTH) for s in sets]
+        printed, alike = [t.written() for t in tables], []
+        for table, other in zip(tables[1:], sets[1:], strict=True):
+            found = recovered(tables[0].minus(table))
+            stuck = [n for n, change in enumerate(found) if change is None]
+            larger = differences([sets[0][n] for n in stuck], [other[n] for n in stuck], 4 * WIDTH)
+            for n, change in zip(stuck, larger, strict=True):
+                found[n] = change
+            alike.append(list(map(_likeness, tables[0].sizes() + table.sizes(), found)))
         for n in range(end - start):
             out.append(([p[n] for p in printed], [a[n] for a in alike]))
         start, size = end, 0
@@ -143,8 +204,8 @@ def compare_versions(docs: DataFrame, text: str, versions: list[str]) -> DataFra
     """Add ``fingerprints`` (of ``text``, then of each version) and ``likeness`` (of each version to ``text``).
 
     Likeness is the share of pieces that two texts have in common, from 0 to 1,
-    as twice the common ones over all. It comes from the recovered differences
-    and is exact. Equal texts have equal fingerprints and likeness 1. A null text
+    as twice the common ones over all. It comes from the fingerprints, or from
+    larger ones where those are too small for the differences, and is exact. Equal texts have equal fingerprints and likeness 1. A null text
     counts as empty; two empty texts are alike. Existing columns of those two
     names are replaced.
     """
