@@ -1,7 +1,8 @@
 """Format conversations of any known layout for training, with a loss mask.
 
-The layout of a record is recognised by a fingerprint of its nested field paths,
-which selects a declarative mapping to turns of ``role`` and ``text``. The
+Records are told apart by a fingerprint of all their nested field paths. Each
+distinct fingerprint is settled once: it selects a declarative mapping to turns
+of ``role`` and ``text``, which is joined back to its records. The
 template marks turns with ``<|...|>``; the same signs inside a text get a
 backslash, which reading back removes. Everything is built from Spark's own
 functions.
@@ -9,8 +10,6 @@ functions.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,14 +36,10 @@ LAYOUTS = {
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def fingerprint(paths) -> str:
-    """Digest of a set of field paths."""
-    return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
-
-
 # Layouts from the most specific: lists of turns hold whole conversations, and more fields say more than few.
 RANKED = sorted(LAYOUTS, key=lambda name: ("fields" in LAYOUTS[name], -len(LAYOUTS[name]["paths"])))
-FINGERPRINTS = {name: fingerprint(LAYOUTS[name]["paths"]) for name in RANKED}
+# Most records of a table may have one fingerprint, so each is dealt over this many parts of a join.
+PARTS = 64
 
 
 def schema_paths(schema: T.StructType) -> list[str]:
@@ -61,12 +56,12 @@ def schema_paths(schema: T.StructType) -> list[str]:
 def table_turns(table: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """Turns of a table whose columns follow a known layout: ``conv_id, turn, role, text``.
 
-    The most specific layout whose fingerprint is found among the table's columns
-    selects the mapping. Further columns don't matter; a table of unknown layout is
-    an error.
+    All rows of a table have the same field paths, so its schema selects the
+    mapping: that of the most specific layout found in it. Further columns don't
+    matter; a table of unknown layout is an error.
     """
     paths = schema_paths(table.schema)
-    known = [name for name in RANKED if fingerprint(set(paths).intersection(LAYOUTS[name]["paths"])) == FINGERPRINTS[name]]
+    known = [name for name in RANKED if set(paths).issuperset(LAYOUTS[name]["paths"])]
     if not known:
         raise ValueError(f"no known conversation layout has the fields {paths}")
     how = LAYOUTS[known[0]]
@@ -77,12 +72,8 @@ def table_turns(table: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     return table.select(conv_id, F.posexplode_outer(turns).alias("turn", "t")).select(conv_id, "turn", "t.role", "t.text")
 
 
-def _fingerprint(paths: Column) -> Column:
-    return F.sha2(F.array_join(F.array_sort(F.array_distinct(paths)), "\n"), 256)
-
-
 def _paths(record: Column) -> Column:
-    """Field paths of a parsed record: top-level names, and names within any object of the lists of turns."""
+    """Sorted field paths of a JSON record: top-level names, and names within any object of the lists of turns."""
     none = F.array().cast("array<string>")
 
     def within(name: str) -> Column:
@@ -90,28 +81,47 @@ def _paths(record: Column) -> Column:
         keys = F.flatten(F.transform(items, lambda item: F.coalesce(F.json_object_keys(item), none)))
         return F.transform(F.array_distinct(keys), lambda key: F.concat(F.lit(f"{name}[]."), key))
 
-    return F.concat(F.coalesce(F.json_object_keys(record), none), within("messages"), within("conversations"))
+    found = F.concat(F.coalesce(F.json_object_keys(record), none), within("messages"), within("conversations"))
+    return F.array_sort(F.array_distinct(found))
+
+
+def _fingerprint(paths: Column) -> Column:
+    return F.sha2(F.to_json(paths), 256)
+
+
+def _layout(paths: Column) -> Column:
+    """Name of the most specific layout whose paths are all there."""
+    missing = lambda name: F.array_except(F.array(*map(F.lit, LAYOUTS[name]["paths"])), paths)
+    return F.coalesce(*[F.when(F.size(missing(name)) == 0, F.lit(name)) for name in RANKED])
 
 
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id", record: str = "record") -> DataFrame:
     """Turns of JSON records of mixed layouts: ``conv_id, layout, turn, role, text``.
 
-    A record has the most specific layout whose fingerprint is found among its
-    field paths; further fields don't matter, even if other layouts use them. A record of no known layout, or that isn't JSON, gives
-    one row with null layout, turn, role and text, so that nothing disappears
-    unseen. Absent or null fields of a known layout are empty texts, except an
+    A record has the most specific layout found among its field paths; further
+    fields don't matter, even if other layouts use them. A record of no known
+    layout, or that isn't JSON, gives one row with null layout, turn, role and
+    text, so that nothing disappears unseen. Absent or null fields of a known layout are empty texts, except an
     empty ``input``, which gives no turn.
     """
-    layout = F.lit(None).cast("string")
-    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for name in reversed(RANKED):
-        how = LAYOUTS[name]
-        matches = _fingerprint(F.array_intersect(F.col("_paths"), F.array(*map(F.lit, how["paths"])))) == FINGERPRINTS[name]
-        layout = F.when(matches, F.lit(name)).otherwise(layout)
-        turns = F.when(matches, _mapped(F.col(record), how)).otherwise(turns)
-    found = records.select(F.col(conv_id).alias("conv_id"), F.col(record), _paths(F.col(record)).alias("_paths"))
-    return found.select("conv_id", layout.alias("layout"), F.posexplode_outer(turns).alias("turn", "t")).select(
-        "conv_id", "layout", "turn", "t.role", "t.text"
+    paths = _paths(F.col(record))
+    found = records.select(
+        F.col(conv_id).alias("conv_id"),
+        F.col(record).alias("record"),
+        _fingerprint(paths).alias("fingerprint"),
+        F.pmod(F.xxhash64(conv_id, record), F.lit(PARTS)).alias("part"),
+    )
+    shapes = records.select(paths.alias("paths")).distinct()
+    settled = shapes.select(
+        _fingerprint(F.col("paths")).alias("fingerprint"),
+        _layout(F.col("paths")).alias("layout"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"),
+    )
+    turns = F.coalesce(*[F.when(F.col("layout") == name, _mapped(F.col("record"), LAYOUTS[name])) for name in RANKED])
+    return (
+        found.join(settled, ["fingerprint", "part"])
+        .select("conv_id", "layout", F.posexplode_outer(turns).alias("turn", "t"))
+        .select("conv_id", "layout", "turn", "t.role", "t.text")
     )
 
 
