@@ -11,11 +11,10 @@ halfway never counts. Elements that occur in several shards are published once.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.config import DEFAULT_LINK_PREFIX, spread
@@ -43,11 +42,18 @@ def _finished(spark: SparkSession, dst: str) -> dict[str, str]:
     return {unquote(shard): batch for batch, shard in markers}
 
 
+def _shard_of(path: Column, shards: list[str]) -> Column:
+    """The shard that a file belongs to: the one named like the file itself, else like its folder."""
+    names = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
+    file, folder = F.element_at(names, -1), F.regexp_replace(F.element_at(names, -2), "^shard=", "")
+    return F.when(file.isin(shards), file).otherwise(folder)
+
+
 def _convert(spark: SparkSession, files: dict[str, str], out: str, mode: str, link_prefix: str) -> None:
     """Write the records of some shards, each with its shard and the hash of its page element."""
-    elements = [scan_dump(spark, path).withColumn("shard", F.lit(shard)) for shard, path in files.items()]
+    elements = scan_dump(spark, list(files.values()), shard=_shard_of(F.col("_metadata.file_path"), list(files)))
     # Persisted because the search for repeated elements and the articles both read it.
-    parsed = parse_elements(spread(reduce(DataFrame.unionByName, elements))).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_elements(spread(elements)).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pages = usable_pages(parsed, mode).where(is_article())
         articles = annotate(pages.select("shard", "xml_hash", "title", F.col("wikitext").alias("text")), "text", link_prefix)
@@ -72,6 +78,9 @@ def process_dump_resumable(
     ``missing`` are shard names in ``listed`` that have no input files.
     ``max_batches`` stops after that many batches (the rest is left for a
     later run). ``read_completed`` gives the corpus of the finished shards.
+
+    A run that stops loses the batch it was in, while every batch costs a job of
+    its own. Many small shards are best taken in a few large batches.
     """
     files = shard_files(spark, src)
     finished = _finished(spark, dst)
@@ -92,11 +101,13 @@ def process_dump_resumable(
 
 def read_completed(spark: SparkSession, dst: str) -> DataFrame:
     """The corpus records of completed shards only, those of repeated page elements once."""
-    shards: dict[str, list[str]] = {}
-    for shard, batch in _finished(spark, dst).items():
-        shards.setdefault(batch, []).append(shard)
-    if not shards:
+    finished = _finished(spark, dst)
+    if not finished:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    parts = [spark.read.parquet(f"{dst}/{batch}").where(F.col("shard").isin(names)) for batch, names in shards.items()]
-    records = drop_repeats(reduce(DataFrame.unionByName, parts), ["xml_hash"], ["shard", "xml_hash"])
+    written = spark.read.parquet(*[f"{dst}/{batch}" for batch in sorted(set(finished.values()))])
+    # A run that stopped between the markers of a batch leaves shards there that count elsewhere.
+    batch = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    kept = spark.createDataFrame(list(finished.items()), "shard string, batch string")
+    parts = written.withColumn("batch", batch).join(F.broadcast(kept), ["shard", "batch"], "left_semi")
+    records = drop_repeats(parts, ["xml_hash"], ["shard", "xml_hash"])
     return records.select("title", "text", "links")

@@ -8,7 +8,7 @@ built-in ``from_xml`` with an explicit schema; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.config import spread
@@ -22,10 +22,10 @@ FAILFAST = "failfast"
 PERMISSIVE = "permissive"
 
 
-def scan_dump(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
-    """One row per ``<page>`` element of the dump files under ``path``.
+def scan_dump(spark: SparkSession, path: str | list[str], name_glob: str | None = None, shard: Column | None = None) -> DataFrame:
+    """One row per ``<page>`` element of the dump files under ``path`` (one or several).
 
-    Columns: ``xml`` (from ``<page>`` through ``</page>``), ``shard`` (the Hive-style
+    Columns: ``xml`` (from ``<page>`` through ``</page>``), ``shard`` (as given, else the Hive-style
     ``shard=`` folder when the files are laid out that way, else the file name)
     and ``offset``, the element's position among the rows read (increasing
     within a file). Chunks without a page start (the site header, the closing
@@ -34,13 +34,14 @@ def scan_dump(spark: SparkSession, path: str, name_glob: str | None = None) -> D
     reader = spark.read.option("lineSep", "</page>")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    return elements_from_chunks(reader.text(path))
+    return elements_from_chunks(reader.text(path), shard)
 
 
-def elements_from_chunks(raw: DataFrame) -> DataFrame:
+def elements_from_chunks(raw: DataFrame, shard: Column | None = None) -> DataFrame:
     """Page elements from text records split at ``</page>`` (batch or streaming)."""
     start = F.instr("value", "<page>")
-    shard = F.col("shard") if "shard" in raw.columns else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    if shard is None:
+        shard = F.col("shard") if "shard" in raw.columns else F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
     return raw.where(start > 0).select(
         F.concat(F.expr("substring(value, instr(value, '<page>'))"), F.lit("</page>")).alias("xml"),
         shard.alias("shard"),

@@ -203,6 +203,15 @@ def test_resumed_run_publishes_an_element_of_two_shards_once(spark, scratch_dir)
     assert titles == sorted(EXPECTED_UNRESOLVED)
 
 
+def test_shards_of_one_batch_keep_their_names(spark, scratch_dir):
+    src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    write_dump(os.path.join(src, "shard=x y+z"), "part-0.xml", dump_text(PAGES[:3]))
+    write_dump(src, "b+c%20d.xml", dump_text(PAGES[3:]))
+    done = process_dump_resumable(spark, src, dst)["done"]
+    assert done == ["b+c%20d.xml", "x y+z"]
+    assert _as_dict(read_completed(spark, dst)) == EXPECTED_UNRESOLVED
+
+
 def test_dump_rows_parse_like_files(spark, data_dir):
     from linkcorpus.sources.tables import read_table
 
