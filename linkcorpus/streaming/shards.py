@@ -1,6 +1,6 @@
 """Converting dump shards as they land in a folder (Structured Streaming file source).
 
-Each micro-batch reads the newly arrived shard files split at ``</page>``,
+Each micro-batch reads the newly arrived shard files, up to a total size, split at ``</page>``,
 parses the page elements, drops elements identical to any seen before (a
 streaming de-duplication whose state is one hash per page), and writes the
 batch's articles and quarantined elements as gzipped JSON lines into folders
@@ -20,8 +20,17 @@ from linkcorpus.plans.corpus import build_articles
 from linkcorpus.sources.dump import parse_elements
 
 
-def read_shard_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    reader = spark.readStream.option("lineSep", "</page>").option("maxFilesPerTrigger", files_per_trigger)
+# Compressed files of this size in all keep a cluster busy for long enough to outweigh the fixed cost of a micro-batch.
+BATCH_BYTES = 1 << 30
+
+
+def read_shard_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """The page elements of shard files as they arrive, parsed, identical ones once.
+
+    A micro-batch takes all files that wait, up to ``BATCH_BYTES``, or a fixed number of them.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.option("lineSep", "</page>").option(*limit)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     raw = reader.schema("value string").text(folder).select("value", F.col("_metadata.file_path").alias("__file"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from linkcorpus.sources.tables import PAGE_EDITS, WIKI_PAGES
 from linkcorpus.streaming import edits as streams
+from linkcorpus.streaming.shards import read_shard_stream, start_shard_corpus
 from linkcorpus.streaming.versions import list_children, read_pages, replace_pages
 
 P = "https://en.wikipedia.org/wiki/"
@@ -52,6 +55,18 @@ def test_one_page_rewrites_one_bucket(spark, scratch_dir):
     assert read_pages(spark, lone).count() == 0
 
 
+def test_waiting_shards_are_converted_together(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    for n in range(3):
+        page = f"<page><title>T{n}</title><ns>0</ns><id>{n}</id><revision><text>see [[x]]</text></revision></page>"
+        with open(f"{scratch_dir}/in/{n}.xml", "w") as f:
+            f.write(f"<mediawiki>{page}</mediawiki>")
+    query = start_shard_corpus(read_shard_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/bad", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert len(glob.glob(f"{scratch_dir}/out/batch=*")) == 1
+    assert {r.title for r in spark.read.json(f"{scratch_dir}/out").collect()} == {"T0", "T1", "T2"}
+
+
 def test_redirects_follow_the_edits(spark, run, scratch_dir):
     snapshot = spark.createDataFrame(
         [(1, "NY", "0", "New York", None, 1, START), (2, "Old", "0", "Paris", None, 2, START), (3, "Town", "0", None, "text", 3, START)], WIKI_PAGES
