@@ -86,4 +86,5 @@ def replace_pages(table: str, version: int, touched: DataFrame, rows: DataFrame)
         rows = old.join(touched, "page_id", "left_anti").unionByName(rows)
     marks = spark.createDataFrame([(b,) for b in hit], "bucket int")
     whole = rows.withColumn("bucket", _bucket("page_id")).unionByName(marks, allowMissingColumns=True)
-    whole.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")
+    # Rows of a bucket are brought together, or every task would write a small file into every bucket.
+    whole.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")

@@ -7,6 +7,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkcorpus.sources.tables import PAGE_EDITS, WIKI_PAGES
 from linkcorpus.streaming import edits as streams
@@ -55,6 +56,13 @@ def test_one_page_rewrites_one_bucket(spark, scratch_dir):
     assert read_pages(spark, lone).count() == 0
 
 
+def test_a_bucket_is_written_as_one_file(spark, scratch_dir):
+    rows = spark.range(0, 2000, 1, 8).select(F.col("id").alias("page_id"), F.lit("a").alias("text"))
+    replace_pages(f"{scratch_dir}/t", 0, rows.select("page_id"), rows)
+    assert {len(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(f"{scratch_dir}/t/v=0/bucket=*")} == {1}
+    assert read_pages(spark, f"{scratch_dir}/t").count() == 2000
+
+
 def test_waiting_shards_are_converted_together(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/in")
     for n in range(3):
