@@ -35,15 +35,19 @@ def changed_redirect_sources(old: DataFrame, new: DataFrame) -> DataFrame:
 def _resolved_again(
     snapshot: DataFrame, current: DataFrame, touched: DataFrame, articles: DataFrame, link_prefix: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Ids of pages that were touched or mention a changed redirect, and the records of those that are articles."""
-    new_redirects = redirect_table(current, link_prefix)
+    """Ids of pages that were touched or mention a changed redirect, and the records of those that are articles.
+
+    The ids and the current redirects are read several times, so both are checkpointed.
+    """
+    checkpoint_dir(snapshot.sparkSession)
+    new_redirects = redirect_table(current, link_prefix).checkpoint()
     changed = changed_redirect_sources(redirect_table(snapshot, link_prefix), new_redirects)
     mentioning = (
         link_mentions(articles)
         .join(changed.withColumnRenamed("source", "target"), "target", "left_semi")
         .select("page_id")
     )
-    affected = touched.unionByName(mentioning).distinct()
+    affected = touched.unionByName(mentioning).distinct().checkpoint()
     return affected, resolve_articles(articles.join(affected, "page_id", "left_semi"), new_redirects, reuse="none")
 
 
@@ -71,8 +75,7 @@ def update_stored_corpus(
     replace_pages(articles_table, version, touched, build_articles(current.join(touched, "page_id", "left_semi"), link_prefix))
     articles = read_pages(spark, articles_table, below=version + 1)
     affected, records = _resolved_again(snapshot, current, touched, articles, link_prefix)
-    checkpoint_dir(spark)
-    replace_pages(corpus_table, version, affected.checkpoint(), records)
+    replace_pages(corpus_table, version, affected, records)
     return current
 
 

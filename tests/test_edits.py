@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timezone
 
@@ -148,3 +149,6 @@ def test_stored_corpus_updated_in_place_equals_full_rebuild(spark, tables, scrat
     for _ in range(2):  # an update that is repeated changes nothing more
         current = refresh.update_stored_corpus(pages, events, articles, records, 1)
     assert sorted(read_pages(spark, records).collect()) == sorted(corpus.page_table_to_corpus(current).collect())
+    # Neither the first version nor the update scatters a bucket over many files.
+    folders = glob.glob(f"{scratch_dir}/*/v=*/bucket=*")
+    assert {len(glob.glob(f"{folder}/*.parquet")) for folder in folders} == {1}
