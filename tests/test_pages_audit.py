@@ -163,6 +163,20 @@ def test_link_density_outliers(spark):
     assert all(row == pytest.approx((density[n], lower, upper)) for n, row in got.items())
 
 
+def test_link_density_reads_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(n):
+        seen.add(1)
+        return "[[a]] " + "word " * n
+
+    names = spark.createDataFrame([(0, True)], "ns_key int, is_content boolean")
+    pages = spark.range(0, 40, 1, 4).select(F.col("id").alias("page_id"), F.lit("0").alias("ns"), F.lit(None).cast("string").alias("redirect"), text.asNondeterministic()("id").alias("wikitext"))
+    audit.link_density_outliers(pages, names).collect()
+    assert seen.value == 40
+
+
 def test_snapshot_diff(spark):
     old = spark.createDataFrame(
         [(1, "A", "0", None, "x"), (2, "B", "0", None, "y"), (3, "C", "0", "D", None)],
