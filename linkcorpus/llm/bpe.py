@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.memory import give_back
+from linkcorpus.llm.memory import give_back, kept
 
 # How byte-level vocabularies split a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -153,16 +153,9 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-_loaded: dict[int, ByteBpe] = {}
-
-
 def _tokenizer(spec) -> ByteBpe:
-    """The tokenizer of a broadcast file; a worker process keeps the last one it used."""
-    key = hash(spec.value)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = ByteBpe(spec.value)
-    return _loaded[key]
+    """The tokenizer of a broadcast file, which a worker process keeps until it needs another model."""
+    return kept(("tokenizer", hash(spec.value)), lambda: ByteBpe(spec.value))
 
 
 def _functions(df: DataFrame, tokenizer_file: str):

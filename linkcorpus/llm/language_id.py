@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.memory import give_back
+from linkcorpus.llm.memory import drop_kept, give_back
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
@@ -146,6 +146,7 @@ def language(text: Column, words: dict[str, list[str]], spark) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        drop_kept()
         model = LanguageModel(shared.value)
         for texts in batches:
             found = [model.predict(t) for t in texts]

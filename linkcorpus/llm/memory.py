@@ -2,8 +2,28 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Callable, Hashable
+
 import pyarrow as pa
 
+_kept: dict = {}
+
+
+def kept(key: Hashable, make: Callable):
+    """The model that this worker keeps between tasks; it keeps one, so another key replaces it."""
+    if key not in _kept:
+        drop_kept()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def drop_kept() -> None:
+    """Free the model of earlier tasks, for a step that builds a large one of its own."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # a model may refer to itself
+
 
 def give_back() -> None:
     """Return to the system what Arrow still holds of batches that are done.
