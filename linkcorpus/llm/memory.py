@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import os
 from collections.abc import Callable, Hashable
 
 import pyarrow as pa
 
 _kept: dict = {}
 
+# Only glibc has it, and needs it: it keeps freed memory for later.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 
 def kept(key: Hashable, make: Callable):
     """The model that this worker keeps between tasks; it keeps one, so another key replaces it."""
@@ -23,11 +28,14 @@ def drop_kept() -> None:
     if _kept:
         _kept.clear()
         gc.collect()  # a model may refer to itself
+        give_back()
 
 
 def give_back() -> None:
-    """Return to the system what Arrow still holds of batches that are done.
+    """Return to the system what Arrow and the C library still hold of batches that are done.
 
     Otherwise a step that follows has that much less memory on the same executor.
     """
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)

@@ -13,12 +13,15 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkcorpus.llm.memory import give_back
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -124,16 +127,18 @@ def _digest(string: str) -> int:
     return int.from_bytes(hashlib.blake2b(string.encode(), digest_size=8).digest(), signed=True)
 
 
+def _scan_text(text: str) -> tuple[list, list]:
+    """Spans of the known forms, and ``start, end, band, step, digest`` of each long string outside them."""
+    known, opaque = known_spans(text), []
+    for m in OPAQUE.finditer(text):
+        if not any(start < m.end() and m.start() < end for start, end, _ in known):
+            score = randomness(m[0])
+            opaque.append((*m.span(), _band(len(m[0])), min(STEPS - 1, int(score * STEPS)), _digest(m[0])))
+    return known, opaque
+
+
 def _scan(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        known = known_spans(text or "")
-        opaque = []
-        for m in OPAQUE.finditer(text or ""):
-            if not any(start < m.end() and m.start() < end for start, end, _ in known):
-                score = randomness(m[0])
-                opaque.append((*m.span(), _band(len(m[0])), min(STEPS - 1, int(score * STEPS)), _digest(m[0])))
-        rows.append((known, opaque))
+    rows = [_scan_text(text or "") for text in texts]
     as_dicts = lambda spans, names: [dict(zip(names, s, strict=True)) for s in spans]
     return pd.DataFrame(
         {
@@ -178,27 +183,32 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     columns are not read. The cuts for ``random`` come from all documents; only
     the counts of distinct strings per length and score reach Spark's driver.
     """
-    return docs.select("doc_id", _spans(docs, false_share).alias("spans"))
+    scanned = _scanned()
+    least = F.array(*[F.lit(c) for c in _cuts(docs, false_share)])
+    added = F.transform(
+        F.filter(scanned["opaque"], lambda o: o["step"] >= F.element_at(least, o["band"] + 1)),
+        lambda o: F.struct(o["start"].alias("start"), o["end"].alias("end"), F.lit("random").alias("kind")),
+    )
+    spans = F.when(F.size(added) == 0, scanned["known"]).otherwise(F.array_sort(F.concat(scanned["known"], added), _by_start))
+    return docs.select("doc_id", spans.alias("spans"))
+
 
+def _scanned() -> Column:
+    return F.pandas_udf(_scan, SCANNED)(F.col("text"))
 
-def _spans(docs: DataFrame, false_share: float) -> Column:
-    scanned = F.pandas_udf(_scan, SCANNED)(F.col("text"))
+
+def _cuts(docs: DataFrame, false_share: float) -> list[int]:
+    """The lowest score per length band from which strings of these documents are reported."""
     counted = (
         docs.where(F.col("text").rlike(OPAQUE.pattern))
-        .select(F.explode(scanned["opaque"]).alias("o"))
+        .select(F.explode(_scanned()["opaque"]).alias("o"))
         .select("o.digest", "o.band", "o.step")
         .distinct()
         .groupBy("band", "step")
         .count()
         .collect()
     )
-    cuts = least_steps({(r["band"], r["step"]): r["count"] for r in counted}, false_share)
-    least = F.array(*[F.lit(c) for c in cuts])
-    added = F.transform(
-        F.filter(scanned["opaque"], lambda o: o["step"] >= F.element_at(least, o["band"] + 1)),
-        lambda o: F.struct(o["start"].alias("start"), o["end"].alias("end"), F.lit("random").alias("kind")),
-    )
-    return F.when(F.size(added) == 0, scanned["known"]).otherwise(F.array_sort(F.concat(scanned["known"], added), _by_start))
+    return least_steps({(r["band"], r["step"]): r["count"] for r in counted}, false_share)
 
 
 def _by_start(a: Column, b: Column) -> Column:
@@ -226,19 +236,34 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def _blank(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def blanked(text: str, found) -> str:
-        out, at = [], 0
-        for s in found:
-            if s["end"] > at:
-                out += [text[at : max(at, s["start"])], "[SECRET]" if s["start"] >= at else ""]
-                at = s["end"]
-        return "".join(out) + text[at:]
-
-    return pd.Series([t if t is None or not len(s) else blanked(t, s) for t, s in zip(texts, spans, strict=True)])
+def _redacted(text: str, cuts: list[int]) -> str:
+    known, opaque = _scan_text(text)
+    spans = [(start, end) for start, end, _ in known] + [(start, end) for start, end, band, step, _ in opaque if step >= cuts[band]]
+    out, at = [], 0
+    for start, end in sorted(spans, key=lambda s: s[0]):
+        if end > at:
+            out += [text[at : max(at, start)], "[SECRET]" if start >= at else ""]
+            at = end
+    return "".join(out) + text[at:]
 
 
 def redact_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
-    """``docs`` with each credential replaced by ``[SECRET]``; overlapping ones share one mark. Null texts stay null."""
-    blank = F.pandas_udf(_blank, "string")
-    return docs.withColumn("text", blank(F.col("text"), _spans(docs, false_share)))
+    """``docs`` with each credential replaced by ``[SECRET]``; overlapping ones share one mark. Null texts stay null.
+
+    Texts are scanned and rewritten in one pass. Two chained functions would need
+    two Python workers for each running task, and Spark keeps those, with their
+    memory, while the next steps run.
+    """
+    cuts = _cuts(docs, false_share)
+
+    @F.pandas_udf("string")
+    def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = pd.Series([t if t is None else _redacted(t, cuts) for t in texts])
+            del texts
+            give_back()
+            yield found
+            del found
+        give_back()
+
+    return docs.withColumn("text", redact(F.col("text")))

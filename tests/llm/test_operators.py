@@ -53,6 +53,23 @@ def test_secrets(spark, odd):
     assert secret_scan.secret_report(odd).where("spans = ''").count() == 5
 
 
+def test_secrets_are_redacted_in_one_python_step(spark):
+    # Made-up credentials, some of which overlap or touch, and made-up random strings.
+    rng = random.Random(4)
+    drawn = ["".join(rng.choices(secret_scan.ENCODINGS[5], k=40)) for _ in range(60)]
+    texts = [None, "", "é secret: AKIA" + "Q7" * 8 + " end", "0123456789abcdef" * 2 + "AKIA" + "Z9" * 9, *[f"a {s}, {s} b" for s in drawn]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = secret_scan.redact_secrets(rows)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    marked = {r.doc_id: r.text for r in clean.collect()}
+    assert marked[0] is None and marked[1] == "" and marked[2] == "é [SECRET] end"
+    for doc_id, spans in secret_scan.find_secrets(rows).where("text != ''").collect():
+        hidden = {at for s in spans for at in range(s.start, s.end)}
+        left = "".join(c for at, c in enumerate(texts[doc_id]) if at not in hidden)
+        assert marked[doc_id].replace("[SECRET]", "") == left
+    assert sum("[SECRET], [SECRET]" in (t or "") for t in marked.values()) > 40
+
+
 def test_random_strings_stand_out_from_ordinary_ones():
     rng = random.Random(1)
     alphabet = secret_scan.ENCODINGS[5]
