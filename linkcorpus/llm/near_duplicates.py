@@ -8,7 +8,9 @@
    costs n comparisons. This groups texts into families.
 3. Texts that a centre rejects may still be copies of each other. They meet again
    where they share two bands, and elect new centres among themselves until no
-   text is left. Texts neither close to a centre nor far from it do both.
+   text is left. Only texts of different families are compared, and bands that
+   one family has to itself are done, so a large family costs no more for a few
+   unlike texts in its bands.
 4. Families are settled on full sets. Texts linked to the family's centre need no
    further comparison among themselves; each of the others is compared with the
    texts of its family that share one of its rarest shingles, which all texts
@@ -22,6 +24,7 @@ fewer than two, which matters only if centres reject both, of 5 in 100,000.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -144,62 +147,75 @@ def _shared(entries: DataFrame) -> DataFrame:
     return entries.join(shared, "key")
 
 
+def _between_families(entries: DataFrame) -> DataFrame:
+    """Entries of the keys that several families share, with the number of their family's texts there as ``alike``."""
+    sizes = entries.groupBy("key", "family").agg(F.count("*").alias("alike"))
+    several = sizes.groupBy("key").agg(F.count("*").alias("families")).where("families > 1").select("key")
+    return entries.join(several, "key").join(sizes, ["key", "family"])
+
+
 def _elect(entries: DataFrame, sketches: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the texts of each key with its most central ones.
+    """Compare the texts of each key with centres of other families, which the smallest families provide first.
 
-    Returns the similarities ``doc_id, centre, likeness``, and the entries whose
-    copies may have escaped. A key all of whose texts belong to its first centre has none.
+    Returns the links ``a, b`` between families, and the entries whose copies may have escaped.
     """
-    order = Window.partitionBy("key").orderBy(F.desc("central"), "doc_id")
+    order = Window.partitionBy("key").orderBy("alike", F.desc("central"), "doc_id")
     chosen = entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-    met = entries.join(chosen.select("key", F.col("doc_id").alias("centre"), "place"), "key")
+    chosen = chosen.select("key", F.col("doc_id").alias("centre"), F.col("family").alias("other"))
+    met = entries.join(chosen, "key").where("family != other")
     compare = F.pandas_udf(_estimates, "double")
     compared = _saved(
-        met.where("doc_id != centre")
-        .select("doc_id", "centre")
+        met.select("doc_id", "family", "centre", "other")
         .distinct()
         .join(sketches, "doc_id")
         .join(sketches.select(F.col("doc_id").alias("centre"), F.col("registers").alias("others")), "centre")
-        .select("doc_id", "centre", compare("registers", "others").alias("likeness")),
+        .select("doc_id", "family", "centre", "other", compare("registers", "others").alias("likeness")),
         "compared",
     )
-    likeness = F.coalesce("likeness", F.lit(1.0))
-    rated = (
-        met.join(compared, ["doc_id", "centre"], "left")
-        .groupBy("key", "doc_id", "central")
-        .agg(F.max(likeness).alias("nearest"), F.max(F.when(F.col("place") == 1, likeness)).alias("first"))
-    )
-    rated = _saved(rated.where((F.col("nearest") < COVERED) | (F.col("first") < FAMILY)), "rated")
-    unsettled = rated.where(F.col("first") < FAMILY).select("key").distinct()
-    return compared, rated.where(F.col("nearest") < COVERED).join(unsettled, "key").select("doc_id", "key", "central")
+    covered = compared.where(F.col("likeness") >= COVERED).select("doc_id", "centre")
+    done = met.join(covered, ["doc_id", "centre"]).select("key", "doc_id").union(chosen.select("key", "centre"))
+    close = compared.where(F.col("likeness") >= FAMILY).select(F.col("family").alias("a"), F.col("other").alias("b"))
+    return close, entries.drop("alike").join(done, ["key", "doc_id"], "left_anti")
 
 
 def _pairs_of_keys(entries: DataFrame) -> DataFrame:
     """Replace the keys of each text by all pairs of them."""
-    keys = entries.groupBy("doc_id", "central").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    keys = entries.groupBy("doc_id", "central", "family").agg(F.array_sort(F.collect_set("key")).alias("keys"))
     later = lambda at: F.slice("keys", at + 2, F.size("keys"))
     pairs = F.flatten(F.transform("keys", lambda one, at: F.transform(later(at), lambda other: F.xxhash64(one, other))))
-    return keys.select("doc_id", F.explode(pairs).alias("key"), "central")
+    return keys.select("doc_id", F.explode(pairs).alias("key"), "central", "family")
+
+
+def _merged(texts: DataFrame, merger: DataFrame) -> DataFrame:
+    """Texts with their ``family`` replaced by the one that it became part of."""
+    merger = merger.select(F.col("node").alias("family"), "component")
+    return texts.join(merger, "family", "left").withColumn("family", F.coalesce("component", "family")).drop("component")
 
 
 def _families(texts: DataFrame) -> DataFrame:
     """Group texts around central ones: ``doc_id, family, central``, from ``doc_id, registers, bands``."""
     members = _saved(_shared(texts.select("doc_id", F.explode("bands").alias("key"))), "bands")
-    central = members.groupBy("doc_id").agg(F.sum("texts").alias("central"))
+    central = members.groupBy("doc_id").agg(F.sum("texts").alias("central")).withColumn("family", F.col("doc_id"))
     sketches = texts.select("doc_id", "registers")
-    compared, left = _elect(_saved(members.drop("texts").join(central, "doc_id"), "entries"), sketches, 1)
-    close, centres = compared, 1
-    entries = _saved(_shared(_pairs_of_keys(left)).drop("texts"), "entries")
+    entries = _saved(members.drop("texts").join(central, "doc_id").withColumn("alike", F.lit(1)), "entries")
+    mergers, centres = [], 1
     while not entries.isEmpty():
-        # More centres each time, so that a key of many unlike texts takes few steps.
-        compared, left = _elect(entries, sketches, centres)
-        close, centres = close.union(compared), 4 * centres
-        entries = _saved(_shared(left).drop("texts"), "entries")
-    close = close.where(F.col("likeness") >= FAMILY).select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-    found = connected(_saved(close, "close"))
-    return found.join(central, found["node"] == central["doc_id"]).select(
-        "doc_id", F.col("component").alias("family"), "central"
-    )
+        close, left = _elect(entries, sketches, centres)
+        merger = _saved(connected(close.distinct()), "merger")
+        left = _between_families(_merged(left, merger))
+        if not mergers:
+            left = _between_families(_pairs_of_keys(left))
+        else:
+            # More centres each time, so that a key of many unlike texts takes few steps.
+            centres *= 4
+        mergers.append(merger)
+        entries = _saved(left, "entries")
+    found = central
+    for merger in mergers:
+        found = _merged(found, merger)
+    # A text that is close to no other needs no family.
+    grown = reduce(DataFrame.union, [m.select(F.col("component").alias("family")) for m in mergers], central.select("family").limit(0))
+    return found.join(grown.distinct(), "family", "left_semi").select("doc_id", "family", "central")
 
 
 class _Sets:

@@ -70,3 +70,32 @@ def test_copies_rejected_by_every_centre_form_a_family(spark):
     rows += [(n, draw().tobytes(), [1, 2, 3, *range(100, 100 + bands - 3)]) for n in range(2, 8)]
     texts = spark.createDataFrame(rows, "doc_id long, registers binary, bands array<long>")
     assert {r.doc_id: r.family for r in near_duplicates._families(texts).collect()} == {0: 0, 1: 0}
+
+
+def test_comparisons_grow_with_a_family_not_with_its_square(spark, monkeypatch):
+    """Variants of one text, none of them close enough to cover another, share their bands with one unlike text."""
+    compared = []
+    saved = near_duplicates._saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        if name == "compared":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "_saved", counted)
+
+    def comparisons(size: int) -> int:
+        rng = np.random.default_rng(4)
+        draw = lambda: rng.integers(0, 1 << 16, near_duplicates.REGISTERS).astype(np.uint16)
+        base, rows = draw(), []
+        for n in range(size):
+            variant = np.where(rng.random(near_duplicates.REGISTERS) < 0.18, draw(), base)
+            rows.append((n, variant.tobytes(), [1, 2, 3]))
+        rows.append((size, draw().tobytes(), [1, 2, 3]))
+        compared.clear()
+        texts = spark.createDataFrame(rows, "doc_id long, registers binary, bands array<long>")
+        assert {r.doc_id: r.family for r in near_duplicates._families(texts).collect()} == dict.fromkeys(range(size), 0)
+        return sum(compared)
+
+    assert comparisons(160) < 3 * comparisons(80)
