@@ -173,10 +173,19 @@ def _functions(df: DataFrame, tokenizer_file: str):
         bpe = _tokenizer(spec)
         return ids.map(lambda i: bpe.decode(i or b""))
 
-    return encode, decode
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        give_back()
+        bpe = _tokenizer(spec)
+        ids = texts.map(lambda t: bpe.encode(t or ""))
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(bpe.decode)})
 
+    return encode, decode, encode_and_decode
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "doc_id") -> DataFrame:
+
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "doc_id", decoded: bool = False
+) -> DataFrame:
     """Token ids of every whole text: ``id, token_ids, n_tokens``.
 
     ``token_ids`` packs the ids as little-endian unsigned 32-bit integers, the
@@ -184,15 +193,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", i
     their own id; none are added. A null or empty text has no tokens. Repeated
     rows stay, and other columns of ``docs`` are not read. The tokenizer file is
     read on Spark's driver and sent to the workers.
+
+    With ``decoded``, the ids are decoded again in the same pass, as a column of
+    that name. ``decode_documents`` after this function would encode twice,
+    because Spark repeats a function inside one that reads its result.
     """
-    encode, _ = _functions(docs, tokenizer_file)
-    ids = docs.select(F.col(id), encode(F.col(text)).alias("token_ids"))
+    encode, _, encode_and_decode = _functions(docs, tokenizer_file)
+    if decoded:
+        ids = docs.select(F.col(id), encode_and_decode(F.col(text)).alias("both")).select(id, "both.*")
+    else:
+        ids = docs.select(F.col(id), encode(F.col(text)).alias("token_ids"))
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids`` with special tokens spelled out; null ids give an empty text."""
-    _, decode = _functions(encoded, tokenizer_file)
+    _, decode, _ = _functions(encoded, tokenizer_file)
     return encoded.withColumn("decoded", decode(F.col("token_ids")))
 
 
@@ -203,7 +219,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     (of the decoded text in UTF-8). A text that survives the round trip has the
     digest of the original, so a corpus can be verified without comparing texts.
     """
-    return decode_documents(encode_documents(docs, tokenizer_file), tokenizer_file).select(
+    return encode_documents(docs, tokenizer_file, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

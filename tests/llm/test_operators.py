@@ -43,6 +43,13 @@ def test_tokens_equal_the_tokenizer_library(spark, odd):
     assert counted == [len(library.encode(text or "", add_special_tokens=False).ids) for _, text, *_ in ODD]
 
 
+def test_round_trip_encodes_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    plan = bpe.round_trip(docs, jobs.tokenizer_file())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert len(re.findall(r"encode\w*\(text", plan)) == 1
+
+
 def test_secrets(spark, odd):
     # Made-up credentials.
     texts = ['token = "abc123"', "password: x1", "AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "no secrets in theseratherlongwords"]
